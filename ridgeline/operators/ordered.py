@@ -14,7 +14,13 @@ totals, edge values) is scanned across buckets and joined back.  The results
 equal the global window exactly, whatever the bucket boundaries are, including
 empty and one-row buckets.  Only the summary (a few rows per bucket) is ever
 ordered per series, so the hot series is spread over as many tasks as it has
-buckets.
+buckets.  A split scan reads its input twice (rows and summary), so its result
+is checkpointed to keep plans linear in the number of chained scans.
+
+``split_by_size`` routes series: those up to ``rows_per_bucket`` rows are
+processed whole (stacked windows that share one exchange), larger ones are
+split.  Jobs run their pipeline once per part and unite the results, which is
+exact because series are independent.
 """
 
 from __future__ import annotations
@@ -26,6 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridgeline.functions.columns import col
+from ridgeline.plans.lineage import checkpoint
 
 # Target rows per bucket when a series is split.  Large enough that moderate
 # series stay whole (one bucket), small enough that a hot series is spread
@@ -33,7 +40,6 @@ from ridgeline.functions.columns import col
 DEFAULT_ROWS_PER_BUCKET = 1_000_000
 
 _UNB = Window.unboundedPreceding
-_UNF = Window.unboundedFollowing
 
 
 @dataclass(frozen=True)
@@ -91,6 +97,41 @@ def assign_buckets(
     return out.select(*df.columns, name), SeriesLayout(tuple(by), name)
 
 
+def split_by_size(
+    df: DataFrame,
+    by: Sequence[str],
+    x: str,
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    name: str = "_bucket",
+) -> list[tuple[DataFrame, SeriesLayout]]:
+    """Route series to whole or split processing by their size.
+
+    Returns ``[(rows, layout), ...]``: series with at most ``rows_per_bucket``
+    rows keep a whole layout; larger ones get a bucket column and a split
+    layout.  The split part is only returned when such series exist (checked
+    with one aggregation over the key statistics).
+    """
+    by = list(by)
+    stats = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_bn"))
+    hot = checkpoint(stats.where(F.col("_bn") > rows_per_bucket).select(*by))
+    if hot.isEmpty():
+        return [(df, SeriesLayout(tuple(by)))]
+    if not by:
+        split, layout = assign_buckets(df, by, x, rows_per_bucket, name)
+        return [(split, layout)]
+    cool = df.join(hot, by, "left_anti")
+    split, layout = assign_buckets(df.join(hot, by, "left_semi"), by, x, rows_per_bucket, name)
+    return [(cool, SeriesLayout(tuple(by))), (split, layout)]
+
+
+def union_parts(parts: Sequence[DataFrame]) -> DataFrame:
+    """Unite per-part results by name; a split part's bucket column is null elsewhere."""
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p, allowMissingColumns=True)
+    return out
+
+
 # -- scan specifications ---------------------------------------------------
 
 
@@ -171,9 +212,9 @@ def scan(df: DataFrame, layout: SeriesLayout, order: str | Sequence[str], specs:
             base = base.withColumn(values[i], col(s.value))
     if layout.bucket is None:
         out = _scan_whole(base, layout, order, specs, values)
-    else:
-        out = _scan_split(base, layout, order, specs, values)
-    return out.select(*df.columns, *[s.out for s in specs])
+        return out.select(*df.columns, *[s.out for s in specs])
+    out = _scan_split(base, layout, order, specs, values)
+    return checkpoint(out.select(*df.columns, *[s.out for s in specs]))
 
 
 def _lead_ignore_nulls(name: str) -> Column:
