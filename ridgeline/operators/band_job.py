@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 
 from ridgeline.operators.bands import LABEL, band_candidates, band_slope, collapse_runs
-from ridgeline.operators.ordered import SeriesLayout
+from ridgeline.operators.ordered import SeriesLayout, union_parts
 from ridgeline.operators.pruning import PruneResult, prune_extrema
 
 
@@ -34,3 +34,11 @@ def annotate_band(series: DataFrame, layout: SeriesLayout, x: str = "x", hi: str
     """Every series row with a nullable ``extrema`` label of its confirmed turn."""
     final = band_extrema(series, layout, x, hi, low, min_distance, converge).extrema
     return series.join(final.select(*layout.by, x, LABEL), [*layout.by, x], "left")
+
+
+def band_extrema_parts(parts: list[tuple[DataFrame, SeriesLayout]], min_distance: float | str | Column = 0.0,
+                       converge: bool = False, x: str = "x", hi: str = "hi", low: str = "low") -> PruneResult:
+    """``band_extrema`` of every size-routed part (see ``split_by_size``), united."""
+    results = [band_extrema(df, layout, x, hi, low, min_distance=min_distance, converge=converge)
+               for df, layout in parts]
+    return PruneResult(union_parts([r.extrema for r in results]), union_parts([r.rounds for r in results]))

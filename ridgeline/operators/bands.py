@@ -42,8 +42,8 @@ def band_turning_points(slopes: DataFrame, layout: SeriesLayout, x: str = "x",
     s = scan(slopes, layout, x, [Next("_nh", diff_hi, 1), Next("_nl", diff_low, 1)])
     peak = (F.col(diff_low) > 0) & (F.col("_nl") < 0)
     trough = (F.col(diff_hi) < 0) & (F.col("_nh") > 0)
-    return _explode_labels(s.drop("_nh", "_nl").withColumn("_pk", peak).withColumn("_tr", trough),
-                           F.col("_pk"), F.col("_tr")).drop("_pk", "_tr")
+    s = s.withColumn("_pk", F.coalesce(peak, F.lit(False))).withColumn("_tr", F.coalesce(trough, F.lit(False)))
+    return _explode_labels(s.drop("_nh", "_nl"), F.col("_pk"), F.col("_tr")).drop("_pk", "_tr")
 
 
 def _candidate_flags(slopes: DataFrame, layout: SeriesLayout, x: str, diff_hi: str, diff_low: str) -> DataFrame:
@@ -111,7 +111,7 @@ def collapse_runs(candidates: DataFrame, layout: SeriesLayout, x: str = "x", hi:
     so a very long run never has to sit in one task.
     """
     runs = _run_summaries(candidates, layout, x, hi, low)
-    return _survivors(runs, candidates.columns)
+    return _survivors(runs, candidates.columns, x)
 
 
 def _run_summaries(candidates: DataFrame, layout: SeriesLayout, x: str, hi: str, low: str) -> DataFrame:

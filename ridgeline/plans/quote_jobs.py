@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 
 from ridgeline.functions.columns import MAXIMA, MINIMA, band_value, epoch_seconds
 from ridgeline.operators import bands, pruning
-from ridgeline.operators.band_job import band_extrema, starting_candidates
+from ridgeline.operators.band_job import band_extrema, band_extrema_parts, starting_candidates
 from ridgeline.operators.ordered import (
     DEFAULT_ROWS_PER_BUCKET, FillForward, Prev, SeriesLayout, scan, split_by_size, union_parts,
 )
-from ridgeline.operators.pruning import PruneResult
 from ridgeline.operators.points import annotate_series
 from ridgeline.sources.quotes import (
     band_series, clean_quotes, judged_quotes, quarantined_quotes, read_table,
@@ -152,12 +151,6 @@ def prune_once(spark: SparkSession, tables: str) -> DataFrame:
     return _on_start(spark, tables, pruning.prune_once, CANDIDATE_COLUMNS)
 
 
-def band_extrema_parts(parts, min_distance=0.0, converge=False) -> PruneResult:
-    """Final turns and round counts of every part, united."""
-    results = [band_extrema(df, layout, min_distance=min_distance, converge=converge) for df, layout in parts]
-    return PruneResult(union_parts([r.extrema for r in results]), union_parts([r.rounds for r in results]))
-
-
 def _final(spark, tables, min_distance=0.0, converge=False):
     series = tick_series(spark, tables)
     if isinstance(min_distance, str):
@@ -279,3 +272,119 @@ def minute_bands_from_ticks(spark: SparkSession, tables: str) -> DataFrame:
     final = band_extrema_parts(split_by_size(minutes, ["instrument"], "x")).extrema
     out = minutes.join(final.select("instrument", "x", "extrema"), ["instrument", "x"], "left")
     return out.select("instrument", "minute_start", "hi", "low", F.col("n_quotes").cast("long"), "extrema")
+
+
+# -- Reference SQL (DuckDB, tables registered as views by name) -------------
+# Plain statements of what the queries above return, used by the tests.
+
+_CLEAN_QUOTES_CTE = r"""
+q AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY tick_id) AS _r FROM quote_ticks) WHERE _r = 1),
+j AS (SELECT q.*, i.instrument AS code
+      FROM q LEFT JOIN instruments i
+        ON upper(regexp_replace(q.instrument, '^\s+|\s+$', '', 'g')) = i.instrument),
+judged AS (SELECT *, CASE
+      WHEN code IS NULL THEN 'unknown_instrument'
+      WHEN ts IS NULL THEN 'missing_ts'
+      WHEN bid IS NULL OR ask IS NULL OR isnan(bid) OR isnan(ask) THEN 'missing_price'
+      WHEN bid <= 0 OR ask <= 0 THEN 'nonpositive_price'
+      WHEN bid > ask THEN 'crossed' END AS reason FROM j),
+clean AS (SELECT tick_id, code AS instrument, venue, ts, received_at, bid, ask, bid_size, ask_size,
+                 condition, source_file FROM judged WHERE reason IS NULL),
+series AS (SELECT c.instrument, c.ts, c.tick_id, epoch_us(c.ts) / 1e6 AS x, c.ask AS hi, c.bid AS low
+           FROM (SELECT instrument, ts, max(tick_id) AS tick_id FROM clean GROUP BY instrument, ts) k
+           JOIN clean c ON c.tick_id = k.tick_id),
+slopes AS (SELECT *, (hi - lag(hi) OVER w) / (x - lag(x) OVER w) AS diff_hi,
+                     (low - lag(low) OVER w) / (x - lag(x) OVER w) AS diff_low
+           FROM series WINDOW w AS (PARTITION BY instrument ORDER BY x)
+           QUALIFY lag(x) OVER w IS NOT NULL),
+troughs AS (SELECT instrument, ts, x, hi, low, 'minima' AS extrema FROM (
+              SELECT *, lead(diff_hi) OVER (PARTITION BY instrument ORDER BY x) AS nd
+              FROM slopes WHERE diff_hi <> 0) WHERE diff_hi < 0 AND nd > 0),
+peaks AS (SELECT instrument, ts, x, hi, low, 'maxima' AS extrema FROM (
+            SELECT *, lead(diff_low) OVER (PARTITION BY instrument ORDER BY x) AS nd
+            FROM slopes WHERE diff_low <> 0) WHERE diff_low > 0 AND nd < 0),
+first_order AS (SELECT * FROM troughs UNION ALL SELECT * FROM peaks)
+"""
+
+CLEAN_QUOTE_TICKS_SQL = f"WITH {_CLEAN_QUOTES_CTE} SELECT * FROM clean"
+
+QUARANTINE_QUOTE_TICKS_SQL = f"""WITH {_CLEAN_QUOTES_CTE}
+SELECT tick_id, instrument, ts, bid, ask, reason FROM judged WHERE reason IS NOT NULL"""
+
+TICK_BAND_SERIES_SQL = f"WITH {_CLEAN_QUOTES_CTE} SELECT * FROM series"
+
+BAND_SLOPE_TICKS_SQL = f"""WITH {_CLEAN_QUOTES_CTE}
+SELECT instrument, ts, x, hi, low, diff_hi, diff_low FROM slopes"""
+
+BAND_TURNING_POINTS_SQL = f"""WITH {_CLEAN_QUOTES_CTE},
+n AS (SELECT *, lead(diff_hi) OVER w AS nh, lead(diff_low) OVER w AS nl
+      FROM slopes WINDOW w AS (PARTITION BY instrument ORDER BY x))
+SELECT instrument, ts, x, hi, low, 'maxima' AS extrema FROM n WHERE diff_low > 0 AND nl < 0
+UNION ALL
+SELECT instrument, ts, x, hi, low, 'minima' AS extrema FROM n WHERE diff_hi < 0 AND nh > 0"""
+
+TROUGH_CANDIDATES_SQL = f"WITH {_CLEAN_QUOTES_CTE} SELECT * FROM troughs"
+
+PEAK_CANDIDATES_SQL = f"WITH {_CLEAN_QUOTES_CTE} SELECT * FROM peaks"
+
+FIRST_ORDER_CANDIDATES_SQL = f"WITH {_CLEAN_QUOTES_CTE} SELECT * FROM first_order"
+
+SECOND_ORDER_CANDIDATES_SQL = f"""WITH {_CLEAN_QUOTES_CTE},
+s AS (SELECT *, (hi - lag(hi) OVER w) / (x - lag(x) OVER w) AS dh,
+                (low - lag(low) OVER w) / (x - lag(x) OVER w) AS dl
+      FROM first_order WINDOW w AS (PARTITION BY instrument, extrema ORDER BY x)
+      QUALIFY lag(x) OVER w IS NOT NULL),
+t AS (SELECT *, lead(dh) OVER (PARTITION BY instrument ORDER BY x) AS nd
+      FROM s WHERE extrema = 'minima' AND dh <> 0),
+p AS (SELECT *, lead(dl) OVER (PARTITION BY instrument ORDER BY x) AS nd
+      FROM s WHERE extrema = 'maxima' AND dl <> 0)
+SELECT instrument, ts, x, hi, low, extrema FROM t WHERE dh < 0 AND nd > 0
+UNION ALL
+SELECT instrument, ts, x, hi, low, extrema FROM p WHERE dl > 0 AND nd < 0"""
+
+COLLAPSE_RUNS_SQL = f"""WITH {_CLEAN_QUOTES_CTE},
+c AS (SELECT *, CASE WHEN lag(extrema) OVER w IS NULL OR lag(extrema) OVER w = extrema THEN 0 ELSE 1 END AS chg
+      FROM first_order WINDOW w AS (PARTITION BY instrument ORDER BY x, extrema)),
+r AS (SELECT *, sum(chg) OVER (PARTITION BY instrument ORDER BY x
+                               RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run,
+             CASE WHEN extrema = 'maxima' THEN low ELSE hi END AS v FROM c),
+m AS (SELECT *, max(v) OVER (PARTITION BY instrument, run) AS vmax,
+                min(v) OVER (PARTITION BY instrument, run) AS vmin FROM r)
+SELECT instrument, ts, x, hi, low, extrema FROM m
+WHERE (extrema = 'maxima' AND v = vmax) OR (extrema = 'minima' AND v = vmin)
+QUALIFY row_number() OVER (PARTITION BY instrument, run ORDER BY x, extrema) = 1"""
+
+FIRST_EXTREMUM_SQL = f"""WITH {_CLEAN_QUOTES_CTE},
+o AS (SELECT *, row_number() OVER w AS pos, count(*) OVER (PARTITION BY instrument) AS n,
+             lead(extrema) OVER w AS ne, lead(hi) OVER w AS nh, lead(low) OVER w AS nl
+      FROM first_order WINDOW w AS (PARTITION BY instrument ORDER BY x, extrema))
+SELECT instrument, ts, x, hi, low,
+       CASE WHEN ne <> extrema THEN extrema
+            WHEN extrema = 'maxima' AND low >= nl THEN extrema
+            WHEN extrema = 'minima' AND hi <= nh THEN extrema END AS extrema
+FROM o WHERE pos = 1 AND n >= 2"""
+
+LAST_EXTREMUM_SQL = f"""WITH {_CLEAN_QUOTES_CTE},
+o AS (SELECT *, row_number() OVER w AS pos, count(*) OVER (PARTITION BY instrument) AS n,
+             lag(extrema) OVER w AS pe, lag(hi) OVER w AS ph, lag(low) OVER w AS pl
+      FROM first_order WINDOW w AS (PARTITION BY instrument ORDER BY x, extrema))
+SELECT instrument, ts, x, hi, low,
+       CASE WHEN pe <> extrema THEN extrema
+            WHEN extrema = 'maxima' AND low > pl THEN extrema
+            WHEN extrema = 'minima' AND hi < ph THEN extrema END AS extrema
+FROM o WHERE pos = n AND n >= 2"""
+
+ANNOTATE_MID_PRICES_SQL = f"""WITH {_CLEAN_QUOTES_CTE},
+m AS (SELECT instrument, ts, x, (hi + low) / 2 AS mid FROM series),
+d AS (SELECT *, (mid - lag(mid) OVER w) / (x - lag(x) OVER w) AS diff
+      FROM m WINDOW w AS (PARTITION BY instrument ORDER BY x)),
+s AS (SELECT *, CASE WHEN diff > 0 THEN 1 WHEN diff < 0 THEN -1 END AS sg FROM d),
+ab AS (SELECT *, last_value(sg IGNORE NULLS) OVER (PARTITION BY instrument ORDER BY x
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS a,
+                 first_value(sg IGNORE NULLS) OVER (PARTITION BY instrument ORDER BY x
+                   ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS b FROM s),
+l AS (SELECT *, CASE WHEN a > 0 AND b < 0 THEN 'maxima' WHEN a < 0 AND b > 0 THEN 'minima' END AS extrema FROM ab)
+SELECT instrument, ts, mid, extrema,
+       CASE WHEN extrema IS NOT NULL THEN sum(CASE WHEN extrema IS NOT NULL AND sg IS NOT NULL THEN 1 ELSE 0 END)
+            OVER (PARTITION BY instrument ORDER BY x ROWS UNBOUNDED PRECEDING) - 1 END AS extrema_index
+FROM l"""
