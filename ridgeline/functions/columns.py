@@ -18,14 +18,24 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def epoch_seconds(ts: str | Column) -> Column:
+def epoch_seconds(ts: str | Column, wall_clock: bool = False) -> Column:
     """Seconds since 1970-01-01 UTC as a double, microseconds as the fraction.
 
-    Works for ``timestamp`` and ``timestamp_ntz`` (the latter is read as UTC
-    wall time) without going through the session time zone twice.
+    ``ts`` is a ``timestamp``; with ``wall_clock=True`` it is a
+    ``timestamp_ntz`` whose wall time is read as UTC, independent of the
+    session time zone.
     """
     c = col(ts)
-    return (F.unix_micros(c.cast("timestamp")) / F.lit(1_000_000.0)).cast("double")
+    if wall_clock:
+        micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
+    else:
+        micros = F.unix_micros(c)
+    return (micros / F.lit(1_000_000.0)).cast("double")
+
+
+def epoch_seconds_of(df, name: str) -> Column:
+    """``epoch_seconds`` of column ``name`` of ``df``, chosen by its timestamp type."""
+    return epoch_seconds(name, wall_clock=dict(df.dtypes)[name] == "timestamp_ntz")
 
 
 def is_number(c: str | Column) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.functions.columns import epoch_seconds
+from ridgeline.functions.columns import epoch_seconds_of
 from ridgeline.operators.band_job import band_extrema_parts
 from ridgeline.operators.ordered import split_by_size, union_parts
 from ridgeline.operators.points import annotate_series
@@ -44,7 +44,8 @@ def _attach(rows: DataFrame, labels: DataFrame, keys: list[str]) -> DataFrame:
 
 def user_value_turns(spark: SparkSession, tables: str) -> DataFrame:
     """Every event with the peak or trough label of its user's value series over time."""
-    rows = _events(spark, tables).withColumn("_x", epoch_seconds("ts"))
+    events = _events(spark, tables)
+    rows = events.withColumn("_x", epoch_seconds_of(events, "ts"))
     keyed = rows.where(F.col("user_id").isNotNull())
     labels = _point_labels(keyed, ["user_id"], "_x", "value")
     return _attach(rows, labels, ["user_id", "_x"]).select(
