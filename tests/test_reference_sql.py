@@ -40,8 +40,11 @@ CASES = {
 }
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, data_dir, name):
+def test_query_matches_reference_sql(spark, data_dir, name, folder):
+    tables = os.path.join(data_dir, folder)
+    if not os.path.isdir(tables):
+        pytest.skip(f"no {folder} tables")
     fn, sql = CASES[name]
-    tables = os.path.join(data_dir, "sf0.01")
     compare(fn(spark, tables), tables, sql)
