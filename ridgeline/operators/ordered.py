@@ -113,9 +113,10 @@ def split_by_size(
     """
     by = list(by)
     stats = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_bn"))
-    hot = checkpoint(stats.where(F.col("_bn") > rows_per_bucket).select(*by))
+    hot = stats.where(F.col("_bn") > rows_per_bucket).select(*by)
     if hot.isEmpty():
         return [(df, SeriesLayout(tuple(by)))]
+    hot = checkpoint(hot)
     if not by:
         split, layout = assign_buckets(df, by, x, rows_per_bucket, name)
         return [(split, layout)]

@@ -19,28 +19,33 @@ from ridgeline.operators.ordered import (
     DEFAULT_ROWS_PER_BUCKET, FillForward, Prev, SeriesLayout, scan, split_by_size, union_parts,
 )
 from ridgeline.operators.points import annotate_series
+from ridgeline.plans.lineage import checkpoint
 from ridgeline.sources.quotes import (
-    band_series, clean_quotes, judged_quotes, quarantined_quotes, read_table,
+    SERIES_COLUMNS, band_series, clean_quotes, judged_quotes, quarantined_quotes, read_table,
 )
 
 BAND_COLUMNS = ["instrument", "ts", "x", "hi", "low"]
 CANDIDATE_COLUMNS = ["instrument", "ts", "x", "hi", "low", "extrema"]
 
 
-def _judged(spark: SparkSession, tables: str) -> DataFrame:
-    return judged_quotes(read_table(spark, tables, "quote_ticks"), read_table(spark, tables, "instruments"))
+def _judged(spark: SparkSession, tables: str, columns: list[str] | None = None) -> DataFrame:
+    return judged_quotes(read_table(spark, tables, "quote_ticks"), read_table(spark, tables, "instruments"), columns)
 
 
 def tick_series(spark: SparkSession, tables: str) -> DataFrame:
     """Per-instrument band series of clean quotes."""
-    return band_series(clean_quotes(_judged(spark, tables)))
+    return band_series(clean_quotes(_judged(spark, tables, SERIES_COLUMNS)))
 
 
 def tick_parts(spark: SparkSession, tables: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
                series: DataFrame | None = None) -> list[tuple[DataFrame, SeriesLayout]]:
-    """The band series routed into whole and split parts by instrument size."""
+    """The band series routed into whole and split parts by instrument size.
+
+    The series is checkpointed first: the size check, the pipeline and the
+    final joins all read it, and it is much smaller than the quote log.
+    """
     series = tick_series(spark, tables) if series is None else series
-    return split_by_size(series, ["instrument"], "x", rows_per_bucket)
+    return split_by_size(checkpoint(series), ["instrument"], "x", rows_per_bucket)
 
 
 def _each(parts, fn) -> DataFrame:
@@ -180,7 +185,7 @@ def attach_extrema(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _annotated_quotes(spark, tables, min_distance=0.0):
-    judged = _judged(spark, tables)
+    judged = _judged(spark, tables, SERIES_COLUMNS)
     series, _, result = _final(spark, tables, min_distance)
     labels = result.extrema.select("tick_id", "extrema")
     out = judged.select("tick_id", F.col("code").alias("instrument"), "ts", "bid", "ask")
@@ -265,7 +270,7 @@ def annotate_mid_prices(spark: SparkSession, tables: str) -> DataFrame:
 
 def minute_bands_from_ticks(spark: SparkSession, tables: str) -> DataFrame:
     """One-minute bid/ask bands per instrument, labelled with confirmed turns."""
-    clean = clean_quotes(_judged(spark, tables))
+    clean = clean_quotes(_judged(spark, tables, SERIES_COLUMNS))
     minutes = clean.groupBy("instrument", F.date_trunc("minute", "ts").alias("minute_start")).agg(
         F.max("ask").alias("hi"), F.min("bid").alias("low"), F.count(F.lit(1)).alias("n_quotes"))
     minutes = minutes.withColumn("x", epoch_seconds("minute_start"))

@@ -31,14 +31,18 @@ def normalise_code(c: str | Column) -> Column:
     return F.upper(F.regexp_replace(v, r"^\s+|\s+$", ""))
 
 
-def judged_quotes(quotes: DataFrame, instruments: DataFrame) -> DataFrame:
+def judged_quotes(quotes: DataFrame, instruments: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per distinct tick_id with the normalised code and the first failing reason.
 
     ``code`` is the matched instruments code (null when unmatched) and
     ``reason`` is null for a valid quote.  Copies of a tick_id are identical,
-    so any one of them stands for all.
+    so any one of them stands for all.  With ``columns`` only those columns
+    are kept, and copies are removed with a hash-based ``distinct``.
     """
-    distinct = quotes.dropDuplicates(["tick_id"])
+    if columns:
+        distinct = quotes.select(*columns).distinct()
+    else:
+        distinct = quotes.dropDuplicates(["tick_id"])
     codes = instruments.select(F.col("instrument").alias("code"))
     judged = distinct.join(codes, normalise_code("instrument") == F.col("code"), "left")
     bid, ask = F.col("bid"), F.col("ask")
@@ -51,10 +55,13 @@ def judged_quotes(quotes: DataFrame, instruments: DataFrame) -> DataFrame:
     return judged.withColumn("reason", reason)
 
 
+SERIES_COLUMNS = ["tick_id", "instrument", "ts", "bid", "ask"]
+
+
 def clean_quotes(judged: DataFrame) -> DataFrame:
     """Valid quotes, with the instrument replaced by its matched code."""
     ok = judged.where(F.col("reason").isNull()).withColumn("instrument", F.col("code"))
-    return ok.select(*QUOTE_COLUMNS)
+    return ok.select(*[c for c in QUOTE_COLUMNS if c in judged.columns])
 
 
 def quarantined_quotes(judged: DataFrame) -> DataFrame:
@@ -68,7 +75,5 @@ def band_series(clean: DataFrame) -> DataFrame:
     ``x`` is ts in epoch seconds, ``hi`` the ask and ``low`` the bid.
     """
     latest = clean.groupBy("instrument", "ts").agg(
-        F.max(F.struct("tick_id", "bid", "ask")).alias("_q"))
-    return latest.select(
-        "instrument", "ts", F.col("_q.tick_id").alias("tick_id"), epoch_seconds("ts").alias("x"),
-        F.col("_q.ask").alias("hi"), F.col("_q.bid").alias("low"))
+        F.max("tick_id").alias("tick_id"), F.max_by("ask", "tick_id").alias("hi"), F.max_by("bid", "tick_id").alias("low"))
+    return latest.select("instrument", "ts", "tick_id", epoch_seconds("ts").alias("x"), "hi", "low")
