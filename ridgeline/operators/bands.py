@@ -178,23 +178,26 @@ def last_extremum(candidates: DataFrame, layout: SeriesLayout, x: str = "x", hi:
 
 
 def rolling_candidates(candidates: DataFrame, layout: SeriesLayout, x: str = "x", hi: str = "hi",
-                       low: str = "low") -> DataFrame:
+                       low: str = "low", distinct: bool = True) -> DataFrame:
     """Resolve two-label rows both ways, collapse and prune each version once, unite them.
 
     Version "U" keeps only the peak at an x with both labels and version "L"
     only the trough.  Each version is collapsed and pruned once with distance
-    0; the distinct union of both is returned.
+    0; the distinct union of both is returned (``distinct=False`` leaves
+    copies for a caller that removes them anyway).  Versions are made with
+    ``explode``, so rows keep their series partitioning.
     """
     from ridgeline.operators.pruning import prune_once
 
     s = scan(candidates, layout, [x, LABEL], [Prev("_px", x, 1), Next("_nx", x, 1)])
-    upper = s.where(~((F.col(LABEL) == MINIMA) & (F.col("_px") == F.col(x))).eqNullSafe(True)).withColumn("_version", F.lit("U"))
-    lower = s.where(~((F.col(LABEL) == MAXIMA) & (F.col("_nx") == F.col(x))).eqNullSafe(True)).withColumn("_version", F.lit("L"))
-    versions = upper.unionByName(lower).drop("_px", "_nx")
+    shared_x = F.coalesce((F.col("_px") == F.col(x)) | (F.col("_nx") == F.col(x)), F.lit(False))
+    only = F.when(F.col(LABEL) == MAXIMA, F.lit("U")).otherwise(F.lit("L"))
+    versions = F.when(shared_x, F.array(only)).otherwise(F.array(F.lit("U"), F.lit("L")))
+    s = s.withColumn("_version", F.explode(versions)).drop("_px", "_nx")
     per_version = layout.extend("_version")
-    collapsed = collapse_runs(versions, per_version, x, hi, low)
-    pruned = prune_once(collapsed, per_version, x, hi, low, 0.0)
-    return pruned.drop("_version").dropDuplicates([*layout.by, x, LABEL])
+    collapsed = collapse_runs(s, per_version, x, hi, low)
+    pruned = prune_once(collapsed, per_version, x, hi, low, 0.0).drop("_version")
+    return pruned.dropDuplicates([*layout.by, x, LABEL]) if distinct else pruned
 
 
 def band_candidates(slopes: DataFrame, layout: SeriesLayout, x: str = "x", hi: str = "hi", low: str = "low",
@@ -202,8 +205,12 @@ def band_candidates(slopes: DataFrame, layout: SeriesLayout, x: str = "x", hi: s
     """Distinct union of second-order and rolling candidates, from band slopes."""
     first = first_order_candidates(slopes, layout, x, diff_hi, diff_low)
     second = second_order_candidates(first, layout, x, hi, low)
-    rolling = rolling_candidates(first, layout, x, hi, low)
-    return second.unionByName(rolling).dropDuplicates([*layout.by, x, LABEL])
+    rolling = rolling_candidates(first, layout, x, hi, low, distinct=False)
+    both = second.unionByName(rolling)
+    if layout.by:
+        # One exchange on the series key serves the dedupe and the windows after it.
+        both = both.repartition(*layout.keys)
+    return both.dropDuplicates([*layout.keys, x, LABEL])
 
 
 def attach_extrema(series: DataFrame, extrema: DataFrame, by: list[str] | tuple[str, ...], x: str = "x") -> DataFrame:

@@ -103,3 +103,10 @@ def write_series_csv_job(spark: SparkSession, tables: str) -> DataFrame:
     """Annotated point series written one CSV per series, read back with line numbers."""
     annotated = point_jobs.annotate_series_points(spark, tables)
     return write_annotated_series(annotated, work_dir(spark, "series-csv"))
+
+
+def read_series_csv_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Annotated point files written by the point CSV job, read back with a header and inferred types."""
+    output = work_dir(spark, "point-csv")
+    point_csv_job(spark, f"{tables.rstrip('/')}/csv_lines.parquet", output)
+    return read_series_csv(spark, output, header=True)
