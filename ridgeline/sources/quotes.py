@@ -69,11 +69,12 @@ def quarantined_quotes(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("reason").isNotNull()).select("tick_id", "instrument", "ts", "bid", "ask", "reason")
 
 
-def band_series(clean: DataFrame) -> DataFrame:
+def band_series(clean: DataFrame, by: tuple[str, ...] = ("instrument",)) -> DataFrame:
     """One band point per (instrument, ts): the latest tick_id stamped at that time.
 
-    ``x`` is ts in epoch seconds, ``hi`` the ask and ``low`` the bid.
+    ``x`` is ts in epoch seconds, ``hi`` the ask and ``low`` the bid.  ``by``
+    names the series key (the instrument, plus any grouping of its own).
     """
-    latest = clean.groupBy("instrument", "ts").agg(
+    latest = clean.groupBy(*by, "ts").agg(
         F.max("tick_id").alias("tick_id"), F.max_by("ask", "tick_id").alias("hi"), F.max_by("bid", "tick_id").alias("low"))
-    return latest.select("instrument", "ts", "tick_id", epoch_seconds("ts").alias("x"), "hi", "low")
+    return latest.select(*by, "ts", "tick_id", epoch_seconds("ts").alias("x"), "hi", "low")
