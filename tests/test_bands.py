@@ -182,3 +182,38 @@ def test_min_swing_zero_equals_plain_job(spark, data_dir):
     a = {r["tick_id"]: r["extrema"] for r in plain.where("extrema is not null").collect()}
     b = {r["tick_id"]: r["extrema"] for r in labelled.collect()}
     assert a == b
+
+
+def _random_bands(seed, n_series=6):
+    import random
+
+    rnd = random.Random(seed)
+    rows = []
+    for k in range(n_series):
+        n = rnd.choice([0, 1, 2, 3, 5, rnd.randint(6, 60)])
+        mid = 0
+        for i in range(n):
+            mid += rnd.choice([-2, -1, 0, 0, 1, 2])
+            spread = rnd.choice([0, 1, 1, 2, 3])
+            rows.append((f"k{k}", float(i * 2 + rnd.choice([0, 1])), float(mid + spread), float(mid - spread)))
+    return rows
+
+
+@pytest.mark.parametrize("seed", [11, 12, 13])
+def test_random_small_bands_match_model(spark, seed):
+    rows = _random_bands(seed)
+    df = spark.createDataFrame(rows, "k string, x double, hi double, low double")
+    by_key = {}
+    for k, x, hi, low in rows:
+        by_key.setdefault(k, []).append({"x": x, "hi": hi, "low": low})
+    for d, converge in [(0.0, False), (1.0, False), (0.0, True)]:
+        expected = {}
+        for key, series in by_key.items():
+            labels, _ = model.band_labels(series, d, converge)
+            expected.update({(key, x): e for x, e in labels.items()})
+        for rows_per_bucket in (1_000_000, 7):
+            parts = split_by_size(df, ["k"], "x", rows_per_bucket)
+            final = union_parts([band_extrema(p, layout, min_distance=d, converge=converge).extrema
+                                 for p, layout in parts])
+            got = {(r["k"], r["x"]): r["extrema"] for r in final.collect()}
+            assert got == expected, (d, converge, rows_per_bucket)
