@@ -1,0 +1 @@
+"""DataFrame operators: ordered primitives, point series, band series and pruning."""

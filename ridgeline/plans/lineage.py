@@ -1,9 +1,12 @@
 """Lineage cutting and shared work folders.
 
-Iterative jobs cut their lineage with reliable checkpoints, which survive the
-loss of an executor.  The folder comes from the session (``spark.checkpoint.dir``
-or ``SparkContext.setCheckpointDir``); the library never invents one, because a
-machine-local folder would not be visible to the rest of a cluster.
+Iterative jobs cut their lineage by writing intermediate results as Parquet
+tables in the session's checkpoint folder and reading them back; such a table
+survives the loss of an executor.  (Spark's own eager ``Dataset.checkpoint``
+computes its input twice unless it is also cached; a written table is
+computed once.)  The folder comes from the session (``spark.checkpoint.dir``
+or ``SparkContext.setCheckpointDir``); the library never invents one, because
+a machine-local folder would not be visible to the rest of a cluster.
 """
 
 from __future__ import annotations
@@ -24,9 +27,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the checkpoint folder and return it with its lineage cut."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` as a table in the checkpoint folder and return it read back, lineage cut."""
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/ridgeline-tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
