@@ -45,6 +45,29 @@ def annotate_bar_bands(spark: SparkSession, tables: str) -> DataFrame:
     return label_bar_bands(latest_bar_revisions(spark, tables))
 
 
+def bar_swing_legs(spark: SparkSession, tables: str) -> DataFrame:
+    """Swing legs between consecutive confirmed band turns of each instrument and interval's bars.
+
+    A turn's price is the bar's low for a peak and its high for a trough; a
+    leg joins consecutive turns of one series, with the price move and the
+    duration in seconds.
+    """
+    from ridgeline.plans.swing_jobs import legs_of
+
+    bars = latest_bar_revisions(spark, tables)
+    usable = is_number("high") & is_number("low") & (F.col("high") >= F.col("low"))
+    series = bars.where(usable).select(
+        *SERIES_KEY, F.col("bar_start").alias("ts"), epoch_seconds("bar_start").alias("x"),
+        F.col("high").alias("hi"), F.col("low").alias("low"))
+    legs = []
+    for df, layout in split_by_size(series, SERIES_KEY, "x"):
+        final = band_extrema_parts([(df, layout)]).extrema
+        turns = df.join(final.select(*SERIES_KEY, "x", "extrema"), [*SERIES_KEY, "x"]).withColumn(
+            "price", F.when(F.col("extrema") == "maxima", F.col("low")).otherwise(F.col("hi")))
+        legs.append(legs_of(turns, layout))
+    return union_parts(legs)
+
+
 def annotate_bar_closes(spark: SparkSession, tables: str) -> DataFrame:
     """Every latest bar with the peak or trough plateau label of its closing prices."""
     bars = latest_bar_revisions(spark, tables)
