@@ -60,3 +60,62 @@ def test_write_series_round_trip(spark, scratch):
                    ("s1", 4, None, 2.0, None), ("s2", 1, 0.1, -1.0, "minima")]
     again = write_annotated_series(df.where(F.col("series_id") == "s2"), scratch + "/out")
     assert again.count() == 1
+
+
+def _land(spark, scratch, files):
+    """Write made-up landed files as a lines table and return its path."""
+    rows = [(f, i, line) for f, lines in files.items() for i, line in enumerate(lines, start=1)]
+    path = scratch + "/lines"
+    spark.createDataFrame(rows, "file_name string, line_no long, line string").write.parquet(path)
+    return path
+
+
+def test_band_csv_job_labels_and_files(spark, scratch):
+    import glob
+
+    import band_model as model
+    from ridgeline.plans.csv_jobs import band_csv_job
+
+    # made-up band files: a wavy series with a repeated line, a conflicting x and a bad line
+    values = [(10, 8), (12, 10), (15, 13), (11, 9), (7, 5), (9, 7), (14, 12), (16, 14), (13, 11), (8, 6), (10, 8)]
+    lines = ["x,hi,low"] + [f"{i},{h},{lo}" for i, (h, lo) in enumerate(values)] + ["3,11,9", "5,99,1", "5,9,7", "x,y"]
+    files = {"in/band_a.csv": lines, "in/band_b.csv": [f"{i},{h},{lo}" for i, (h, lo) in enumerate(reversed(values))]}
+    out = scratch + "/out"
+    result = band_csv_job(spark, _land(spark, scratch, files), out)
+    for name in files:
+        series = {}
+        for r in result.where(F.col("file_name") == name).collect():
+            if r["x"] is not None:
+                series.setdefault(r["x"], set()).add((r["hi"], r["low"]))
+        points = [{"x": x, "hi": v[0], "low": v[1]} for x, s in series.items() if len(s) == 1 for v in s]
+        expected, _ = model.band_labels(points)
+        got = {r["x"]: r["extrema"] for r in result.where(F.col("file_name") == name).collect()
+               if r["x"] is not None and len(series[r["x"]]) == 1}
+        assert got == {p["x"]: expected.get(p["x"]) for p in points}
+        bad = result.where((F.col("file_name") == name) & F.col("x").isNull()).count()
+        assert bad == (1 if name == "in/band_a.csv" else 0)
+        written = glob.glob(f"{out}/file_name={name.replace('/', '%2F')}/*.csv")
+        assert len(written) == 1
+        with open(written[0]) as fh:
+            text = fh.read().splitlines()
+        assert text[0] == "x,hi,low,extrema"
+        xs = [float(t.split(",")[0]) for t in text[1:] if t.split(",")[0]]
+        assert xs == sorted(xs)
+    again = band_csv_job(spark, _land(spark, scratch + "/2", files), out)
+    assert again.count() == result.count()
+
+
+def test_point_csv_job_matches_point_pipeline(spark, scratch):
+    from ridgeline.operators import points
+    from ridgeline.operators.ordered import SeriesLayout
+    from ridgeline.plans.csv_jobs import point_csv_job
+
+    # made-up point file, unsorted, with a plateau and a repeated line
+    ys = [0, 1, 2, 2, 2, 1, 0, 0, 1, 3, 2]
+    lines = [f"{x * 0.5},{y}" for x, y in reversed(list(enumerate(ys)))] + ["1.5,2"]
+    result = point_csv_job(spark, _land(spark, scratch, {"in/point_a.csv": lines}), scratch + "/out")
+    df = spark.createDataFrame([("a", x * 0.5, float(y)) for x, y in enumerate(ys)], "k string, x double, y double")
+    expected = {r["x"]: (r["extrema"], r["extrema_index"]) for r in points.annotate_series(df, SeriesLayout(("k",))).collect()}
+    got = {r["x"]: (r["extrema"], r["extrema_index"]) for r in result.collect()}
+    assert got == expected
+    assert result.count() == len(lines)
