@@ -3,9 +3,11 @@
 Messages are validated as in the batch jobs, and redelivered copies are
 suppressed with ``dropDuplicates("tick_id")``: the seen ids live in the state
 store, so a copy is dropped however late it arrives (use the RocksDB state
-store provider for large id sets).  Every sink write is keyed by the
-micro-batch id, so a batch replayed after a restart overwrites its own output
-instead of adding to it, and progress resumes from the checkpoint folder.
+store provider for large id sets).  Each micro-batch writes into fresh folders
+and then logs them under its batch id; readers take one logged folder per
+batch id, so a batch replayed after a restart is neither lost nor counted
+twice, nothing is overwritten, and progress resumes from the checkpoint
+folder.
 
 Turn streams keep the accepted quotes as their per-instrument state and, for
 each micro-batch, relabel only the instruments it touched over everything
@@ -15,6 +17,8 @@ that a late quote changes are revised or withdrawn.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -43,11 +47,28 @@ def quote_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) ->
     return stream.dropDuplicates(["tick_id"])
 
 
-def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def _write_batch(df: DataFrame, path: str, batch_id: int) -> str:
+    folder = f"{path}/b{batch_id}-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return folder
+
+
+def _log_batch(spark: SparkSession, path: str, batch_id: int, folders: dict[str, str]) -> None:
+    rows = [(batch_id, name, folder) for name, folder in folders.items()]
+    spark.createDataFrame(rows, "batch long, output string, folder string").write.mode("append").parquet(
+        f"{path}/_batches")
+
+
+def _read_batches(spark: SparkSession, path: str, output: str, schema: str) -> DataFrame:
+    """One logged folder per batch id of ``output``; a replayed batch wrote the same rows twice."""
     try:
-        return spark.read.schema(schema).parquet(f"{path}/batch=*")
+        log = spark.read.parquet(f"{path}/_batches").where(F.col("output") == output)
     except AnalysisException:
         return spark.createDataFrame([], schema)
+    folders = [r["folder"] for r in log.groupBy("batch").agg(F.max("folder").alias("folder")).collect()]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*folders)
 
 
 def start_quarantine(spark: SparkSession, landing: str, instruments: DataFrame, output: str, checkpoint: str,
@@ -57,8 +78,9 @@ def start_quarantine(spark: SparkSession, landing: str, instruments: DataFrame,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         judged = judged_quotes(batch, instruments).persist()
-        clean_quotes(judged).write.mode("overwrite").parquet(f"{out}/clean/batch={batch_id}")
-        quarantined_quotes(judged).write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
+        folders = {"clean": _write_batch(clean_quotes(judged), f"{out}/clean", batch_id),
+                   "quarantine": _write_batch(quarantined_quotes(judged), f"{out}/quarantine", batch_id)}
+        _log_batch(spark, out, batch_id, folders)
         judged.unpersist()
 
     writer = quote_stream(spark, landing, files_per_batch).writeStream.foreachBatch(write).option(
@@ -69,13 +91,13 @@ def start_quarantine(spark: SparkSession, landing: str, instruments: DataFrame,
 
 def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
     """Everything the quarantine stream has rejected so far."""
-    return _read_batches(spark, f"{output.rstrip('/')}/quarantine",
+    return _read_batches(spark, output.rstrip("/"), "quarantine",
                          "tick_id bigint, instrument string, ts timestamp, bid double, ask double, reason string")
 
 
 def read_clean(spark: SparkSession, output: str) -> DataFrame:
     """Everything the quarantine stream has accepted so far."""
-    return _read_batches(spark, f"{output.rstrip('/')}/clean", QUOTE_SCHEMA)
+    return _read_batches(spark, output.rstrip("/"), "clean", QUOTE_SCHEMA)
 
 
 def _band_rows(clean: DataFrame) -> DataFrame:
@@ -121,9 +143,10 @@ def start_turns(spark: SparkSession, landing: str, instruments: DataFrame, outpu
         if str(batch_id) in table.applied():
             return
         clean = clean_quotes(judged_quotes(batch, instruments))
-        clean.write.mode("overwrite").parquet(f"{out}/quotes/batch={batch_id}")
-        so_far = spark.read.schema(QUOTE_SCHEMA).parquet(f"{out}/quotes/batch=*").select(*QUOTE_COLUMNS)
-        touched = spark.read.parquet(f"{out}/quotes/batch={batch_id}").select("instrument").distinct()
+        folder = _write_batch(clean, f"{out}/quotes", batch_id)
+        _log_batch(spark, out, batch_id, {"quotes": folder})
+        so_far = _read_batches(spark, out, "quotes", QUOTE_SCHEMA).select(*QUOTE_COLUMNS)
+        touched = spark.read.schema(QUOTE_SCHEMA).parquet(folder).select("instrument").distinct()
         fresh = turn_rows(so_far.join(touched, "instrument", "left_semi"), kind)
         kept = table.current(schema).join(touched, "instrument", "left_anti")
         table.commit(kept.unionByName(fresh), str(batch_id))
