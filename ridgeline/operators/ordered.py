@@ -8,7 +8,8 @@ split its partition, though, so one hot series (or a series with no key at all)
 would be sorted in a single task.
 
 ``scan`` therefore supports a second, split layout.  The series carries a bucket
-column that is monotone in ``x`` (see ``assign_buckets``); windows run within
+column that is monotone in ``x`` (see ``assign_buckets``, which cuts buckets
+of about equal row counts by range partitioning); windows run within
 ``(*by, bucket)`` and a small per-bucket summary table (first and last rows,
 totals, edge values) is scanned across buckets and joined back.  The results
 equal the global window exactly, whatever the bucket boundaries are, including
@@ -72,29 +73,29 @@ def assign_buckets(
     x: str,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     name: str = "_bucket",
+    rows: int | None = None,
 ) -> tuple[DataFrame, SeriesLayout]:
-    """Attach a bucket column monotone in ``x`` within each series.
-
-    Each series is cut into ``ceil(rows / rows_per_bucket)`` equal-width ranges
-    of x.  The per-series statistics are one row per key and are computed with
-    a partial aggregation; the join back is planned by Spark (broadcast when its
-    measured size is small, a skew-aware shuffle join otherwise).
+    """Attach a bucket column of about ``rows_per_bucket`` rows, monotone in ``x`` within each series.
+
+    The rows are range-partitioned on ``(*by, x)`` into ``ceil(rows /
+    rows_per_bucket)`` partitions.  Spark samples the keys to place the range
+    boundaries, so partitions hold about equally many rows however bursty a
+    series is in x (equal depth, not equal width), and rows with equal
+    ``(*by, x)`` share a partition.  The partition id is the bucket: within a
+    series it never decreases as x grows, and a series with many rows spreads
+    over many buckets.  Null x sorts first, as in an ascending window.
+
+    The result is written as a table, so every row's bucket is fixed once even
+    if later stages are recomputed.  ``rows`` is the row count of ``df`` when
+    the caller already knows it.
     """
     by = list(by)
-    stats = df.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("_bn"), F.min(x).alias("_blo"), F.max(x).alias("_bhi")
-    )
-    stats = stats.select(
-        *by,
-        "_blo",
-        ((F.col("_bhi") - F.col("_blo")) / F.ceil(F.col("_bn") / F.lit(rows_per_bucket))).alias("_bw"),
-    )
-    joined = df.join(stats, by, "left") if by else df.crossJoin(stats)
-    bucket = F.when(
-        F.col("_bw") > 0, F.floor((F.col(x) - F.col("_blo")) / F.col("_bw"))
-    ).otherwise(F.lit(0))
-    out = joined.withColumn(name, F.coalesce(bucket, F.lit(0)).cast("long"))
-    return out.select(*df.columns, name), SeriesLayout(tuple(by), name)
+    if rows is None:
+        rows = df.count()
+    parts = max(1, -(-rows // rows_per_bucket))
+    ranged = df.repartitionByRange(parts, *[F.col(c).asc_nulls_first() for c in [*by, x]])
+    out = ranged.select(*df.columns, F.spark_partition_id().cast("long").alias(name))
+    return checkpoint(out), SeriesLayout(tuple(by), name)
 
 
 def split_by_size(
@@ -113,15 +114,16 @@ def split_by_size(
     """
     by = list(by)
     stats = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_bn"))
-    hot = stats.where(F.col("_bn") > rows_per_bucket).select(*by)
-    if hot.isEmpty():
+    hot = checkpoint(stats.where(F.col("_bn") > rows_per_bucket))
+    hot_rows = hot.agg(F.sum("_bn")).first()[0]
+    if not hot_rows:
         return [(df, SeriesLayout(tuple(by)))]
-    hot = checkpoint(hot)
     if not by:
-        split, layout = assign_buckets(df, by, x, rows_per_bucket, name)
+        split, layout = assign_buckets(df, by, x, rows_per_bucket, name, rows=hot_rows)
         return [(split, layout)]
+    hot = hot.select(*by)
     cool = df.join(hot, by, "left_anti")
-    split, layout = assign_buckets(df.join(hot, by, "left_semi"), by, x, rows_per_bucket, name)
+    split, layout = assign_buckets(df.join(hot, by, "left_semi"), by, x, rows_per_bucket, name, rows=hot_rows)
     return [(cool, SeriesLayout(tuple(by))), (split, layout)]
 
 

@@ -56,3 +56,24 @@ def test_unkeyed_series(spark):
     split_df, layout = assign_buckets(df, [], "x", 3)
     split = scan(split_df, layout, "x", specs()).drop(layout.bucket)
     assert sorted(map(tuple, whole.collect()), key=repr) == sorted(map(tuple, split.collect()), key=repr)
+
+
+def test_buckets_have_equal_depth_on_a_bursty_series(spark):
+    # 1900 rows crowd into x < 1 and 100 rows spread to x = 1e6: equal-width
+    # ranges would put almost everything into the first bucket.
+    rows = [("hot", i / 2000.0) for i in range(1900)] + [("hot", 1e4 * i) for i in range(1, 101)]
+    rows += [("cool", float(i)) for i in range(30)] + [("hot", None), ("hot", 0.5), ("hot", 0.5)]
+    df = spark.createDataFrame(rows, "k string, x double")
+    split, layout = assign_buckets(df, ["k"], "x", 200)
+    got = split.collect()
+    assert len(got) == len(rows)
+    sizes = {}
+    for r in got:
+        sizes[(r["k"], r[layout.bucket])] = sizes.get((r["k"], r[layout.bucket]), 0) + 1
+    assert len([s for (k, _), s in sizes.items() if k == "hot"]) >= 5
+    assert max(sizes.values()) <= 600
+    for k in ("hot", "cool"):
+        pairs = sorted(((r["x"] is not None, r["x"] or 0.0), r[layout.bucket]) for r in got if r["k"] == k)
+        buckets = [b for _, b in pairs]
+        assert buckets == sorted(buckets)
+    assert len({r[layout.bucket] for r in got if r["x"] == 0.5}) == 1
