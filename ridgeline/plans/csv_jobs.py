@@ -17,7 +17,7 @@ from ridgeline.operators.band_job import band_extrema_parts
 from ridgeline.operators.ordered import RunningSum, scan, split_by_size, union_parts
 from ridgeline.operators.points import annotate_series
 from ridgeline.plans import point_jobs
-from ridgeline.plans.lineage import checkpoint, work_dir
+from ridgeline.plans.lineage import checkpoint, scratch_tables, work_dir
 from ridgeline.sources.csv_text import infer_schema, parse_series, read_series_csv, write_series_csv
 from ridgeline.sources.quotes import read_table
 from ridgeline.sources.series import detection_points
@@ -45,10 +45,12 @@ def band_csv_job(spark: SparkSession, lines_path: str, output_path: str, header:
     parsed = parse_series(spark.read.parquet(lines_path), header, x).where(F.col("file_name").contains("/band_"))
     parsed = parsed.select("file_name", "line_no", F.col("x").alias(x), F.col("hi").alias(hi),
                            F.col("low").alias(low), "status")
-    series = detection_points(parsed.where(F.col("status") == "ok"), ["file_name"], x, [hi, low])
-    final = band_extrema_parts(split_by_size(series, ["file_name"], x), x=x, hi=hi, low=low).extrema
-    labelled = parsed.join(final.select("file_name", x, "extrema"), ["file_name", x], "left")
-    result = checkpoint(labelled.select("file_name", F.col("line_no").cast("long"), x, hi, low, "extrema"))
+    with scratch_tables(spark):
+        series = detection_points(parsed.where(F.col("status") == "ok"), ["file_name"], x, [hi, low])
+        final = band_extrema_parts(split_by_size(series, ["file_name"], x), x=x, hi=hi, low=low).extrema
+        labelled = parsed.join(final.select("file_name", x, "extrema"), ["file_name", x], "left")
+        result = checkpoint(labelled.select("file_name", F.col("line_no").cast("long"), x, hi, low, "extrema"),
+                            keep=True)
     write_series_csv(result, output_path, "file_name", [F.col(x).asc_nulls_last(), "line_no"], [x, hi, low, "extrema"])
     return result
 
@@ -59,12 +61,13 @@ def point_csv_job(spark: SparkSession, lines_path: str, output_path: str, header
     x, y = columns
     parsed = parse_series(spark.read.parquet(lines_path), header, x).where(F.col("file_name").contains("/point_"))
     parsed = parsed.select("file_name", "line_no", F.col("x").alias(x), F.col("y").alias(y), "status")
-    series = detection_points(parsed.where(F.col("status") == "ok"), ["file_name"], x, [y])
-    labels = union_parts([annotate_series(df, layout, x, y).select("file_name", x, "extrema", "extrema_index")
-                          for df, layout in split_by_size(series, ["file_name"], x)])
-    labelled = parsed.join(labels, ["file_name", x], "left")
-    result = checkpoint(labelled.select("file_name", F.col("line_no").cast("long"), x, y, "extrema",
-                                        F.col("extrema_index").cast("long")))
+    with scratch_tables(spark):
+        series = detection_points(parsed.where(F.col("status") == "ok"), ["file_name"], x, [y])
+        labels = union_parts([annotate_series(df, layout, x, y).select("file_name", x, "extrema", "extrema_index")
+                              for df, layout in split_by_size(series, ["file_name"], x)])
+        labelled = parsed.join(labels, ["file_name", x], "left")
+        result = checkpoint(labelled.select("file_name", F.col("line_no").cast("long"), x, y, "extrema",
+                                            F.col("extrema_index").cast("long")), keep=True)
     write_series_csv(result, output_path, "file_name", [F.col(x).asc_nulls_last(), "line_no"],
                      [x, y, "extrema", "extrema_index"])
     return result

@@ -7,11 +7,18 @@ computes its input twice unless it is also cached; a written table is
 computed once.)  The folder comes from the session (``spark.checkpoint.dir``
 or ``SparkContext.setCheckpointDir``); the library never invents one, because
 a machine-local folder would not be visible to the rest of a cluster.
+
+At scale an intermediate table can be a full copy of a series.  Jobs that
+commit their result elsewhere (a table version, a CSV output) run each step
+inside ``scratch_tables``, which removes the tables ``checkpoint`` wrote in
+that step once the step ends; the library never removes anything else.
 """
 
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
+from typing import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,14 +33,45 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Write ``df`` as a table in the checkpoint folder and return it read back, lineage cut."""
+# Open ``scratch_tables`` blocks of this driver, innermost last; each holds the
+# table folders written inside it.
+_scratch: list[list[str]] = []
+
+
+def checkpoint(df: DataFrame, keep: bool = False) -> DataFrame:
+    """Write ``df`` as a table in the checkpoint folder and return it read back, lineage cut.
+
+    Inside a ``scratch_tables`` block the table is removed when the block ends,
+    unless ``keep`` is set (for a result that outlives the block).
+    """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/ridgeline-tables/{uuid.uuid4().hex}"
     df.write.parquet(path)
+    if _scratch and not keep:
+        _scratch[-1].append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables ``checkpoint`` writes inside the block when it ends.
+
+    Use it around a step whose result has been written elsewhere by the end of
+    the block: DataFrames read from the removed tables must not be used after.
+    """
+    written: list[str] = []
+    _scratch.append(written)
+    try:
+        yield
+    finally:
+        _scratch.remove(written)
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for path in written:
+            folder = jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(conf).delete(folder, True)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder name under the checkpoint folder for tables a job keeps between steps."""
     return f"{checkpoint_dir(spark).rstrip('/')}/ridgeline-work/{name}-{uuid.uuid4().hex}"
