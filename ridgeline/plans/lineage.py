@@ -16,6 +16,7 @@ that step once the step ends; the library never removes anything else.
 
 from __future__ import annotations
 
+import threading
 import uuid
 from contextlib import contextmanager
 from typing import Iterator
@@ -33,9 +34,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
-# Open ``scratch_tables`` blocks of this driver, innermost last; each holds the
-# table folders written inside it.
-_scratch: list[list[str]] = []
+# Open ``scratch_tables`` blocks of each driver thread, innermost last; each
+# holds the table folders written inside it.  Per thread, so jobs submitted
+# from several threads never remove each other's tables.
+_local = threading.local()
+
+
+def _blocks() -> list[list[str]]:
+    if not hasattr(_local, "blocks"):
+        _local.blocks = []
+    return _local.blocks
 
 
 def checkpoint(df: DataFrame, keep: bool = False) -> DataFrame:
@@ -47,8 +55,9 @@ def checkpoint(df: DataFrame, keep: bool = False) -> DataFrame:
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/ridgeline-tables/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    if _scratch and not keep:
-        _scratch[-1].append(path)
+    blocks = _blocks()
+    if blocks and not keep:
+        blocks[-1].append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -60,11 +69,12 @@ def scratch_tables(spark: SparkSession) -> Iterator[None]:
     the block: DataFrames read from the removed tables must not be used after.
     """
     written: list[str] = []
-    _scratch.append(written)
+    blocks = _blocks()
+    blocks.append(written)
     try:
         yield
     finally:
-        _scratch.remove(written)
+        blocks.pop()
         jvm = spark.sparkContext._jvm
         conf = spark.sparkContext._jsc.hadoopConfiguration()
         for path in written:
