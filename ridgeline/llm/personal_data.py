@@ -28,7 +28,7 @@ STRICT = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 LOOSE = {
-    "email": r"[A-Za-z0-9._%+-]++ ?(?:\(at\)|\[at\]|@) ?[A-Za-z0-9-]++(?: ?(?:\(dot\)|\[dot\]|\.) ?[A-Za-z0-9-]++)++",
+    "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++ ?(?:\(at\)|\[at\]|@) ?[A-Za-z0-9-]++(?: ?(?:\(dot\)|\[dot\]|\.) ?[A-Za-z0-9-]++)++",
     "phone": r"(?<![0-9])(?:\([0-9]{2,4}\)|[0-9]{2,4})[ .-][0-9]{3,4}[ .-][0-9]{3,4}(?![0-9])",
 }
 CONTEXT_CHARS = 16
@@ -177,7 +177,7 @@ def find_personal_data(documents: DataFrame, text: str = "text") -> DataFrame:
     more = F.filter(
         "all",
         lambda s: ~s["base"]
-        & ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])),
+        & ~F.exists("all", lambda b: b["base"] & (b["start"] < s["end"]) & (s["start"] < b["end"])),
     )
     both = F.when(F.size(more) > 0, F.sort_array(F.concat(base, more))).otherwise(base)
     spans = F.transform(both, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["base"].alias("base")))
