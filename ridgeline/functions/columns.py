@@ -27,12 +27,23 @@ def epoch_seconds(ts: str | Column, wall_clock: bool = False) -> Column:
     """
     c = col(ts)
     if wall_clock:
-        micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
+        # From the parts of the wall time: timestamp arithmetic would pass through the session zone and its clock changes.
+        day = F.unix_date(c.cast("date")).cast("long")
+        whole = (day * 24 + F.hour(c)) * 3600 + F.minute(c) * 60
+        micros = whole * 1_000_000 + (F.date_part(F.lit("SECOND"), c) * 1_000_000).cast("long")
     else:
         micros = F.unix_micros(c)
     return (micros / F.lit(1_000_000.0)).cast("double")
 
 
+def axis_number(df, name: str) -> Column:
+    """Column ``name`` of ``df`` as a number: days for a date, seconds for a timestamp, else the column itself."""
+    kind = dict(df.dtypes)[name]
+    if kind == "date":
+        return F.unix_date(name)
+    return epoch_seconds_of(df, name) if kind.startswith("timestamp") else F.col(name)
+
+
 def epoch_seconds_of(df, name: str) -> Column:
     """``epoch_seconds`` of column ``name`` of ``df``, chosen by its timestamp type."""
     return epoch_seconds(name, wall_clock=dict(df.dtypes)[name] == "timestamp_ntz")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 
+from ridgeline.functions.columns import axis_number, is_number
 from ridgeline.operators.bands import LABEL, band_candidates, band_slope, collapse_runs
 from ridgeline.operators.ordered import SeriesLayout, union_parts
 from ridgeline.operators.pruning import PruneResult, prune_extrema
@@ -18,7 +19,7 @@ def starting_candidates(series: DataFrame, layout: SeriesLayout, x: str = "x", h
 
 def band_extrema(series: DataFrame, layout: SeriesLayout, x: str = "x", hi: str = "hi", low: str = "low",
                  min_distance: float | str | Column = 0.0, converge: bool = False,
-                 max_rounds: int = 500) -> PruneResult:
+                 max_rounds: int | None = None) -> PruneResult:
     """Final band turns of every series and the pruning rounds that produced them.
 
     ``min_distance`` is the minimum swing for pruning (a number, or a column of
@@ -31,8 +32,12 @@ def band_extrema(series: DataFrame, layout: SeriesLayout, x: str = "x", hi: str
 
 def annotate_band(series: DataFrame, layout: SeriesLayout, x: str = "x", hi: str = "hi", low: str = "low",
                   min_distance: float | str | Column = 0.0, converge: bool = False) -> DataFrame:
-    """Every series row with a nullable ``extrema`` label of its confirmed turn."""
-    final = band_extrema(series, layout, x, hi, low, min_distance, converge).extrema
+    """Every series row with a nullable ``extrema`` label of its confirmed turn.
+
+    Rows whose axis or band is null or NaN stay unlabelled and don't affect their neighbours.
+    """
+    usable = series.where(is_number(axis_number(series, x)) & is_number(hi) & is_number(low))
+    final = band_extrema(usable, layout, x, hi, low, min_distance, converge).extrema
     return series.join(final.select(*layout.by, x, LABEL), [*layout.by, x], "left")
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridgeline.functions.columns import MAXIMA, MINIMA, nonzero_sign, slope as slope_expr
+from ridgeline.functions.columns import MAXIMA, MINIMA, axis_number, is_number, nonzero_sign, slope as slope_expr
 from ridgeline.operators.ordered import FillBackward, FillForward, Next, Prev, RunningSum, SeriesLayout, scan
 
 
@@ -110,13 +110,19 @@ def annotate_series(series: DataFrame, layout: SeriesLayout, x: str = "x", y: st
     first non-null ``s`` after it is negative, and a trough for the mirror
     case.  Each turn has exactly one labelled row with a non-null ``s`` (the
     row entering its plateau); the index counts those rows.
-    Every input row is returned; unlabelled rows carry nulls.
+    Every input row is returned; unlabelled rows carry nulls.  A row whose x or y
+    is null or NaN is unlabelled, and its neighbours are compared with each other.
+    x may be a number, a date or a timestamp.
     """
-    s = scan(series, layout, x, [Prev("_px", x, 1), Prev("_py", y, 1)])
-    diff = F.when(F.col("_px").isNotNull(), slope_expr(F.col(y) - F.col("_py"), F.col(x) - F.col("_px")))
-    s = s.withColumn("_s", nonzero_sign(diff)).drop("_px", "_py")
+    axis = axis_number(series, x)
+    usable = is_number(axis) & is_number(y)
+    s = series.withColumn("_axis", F.when(usable, axis)).withColumn("_value", F.when(usable, F.col(y)))
+    s = scan(s, layout, x, [FillForward("_px", "_axis", inclusive=False), FillForward("_py", "_value", inclusive=False)])
+    known = F.col("_axis").isNotNull() & F.col("_px").isNotNull()
+    diff = F.when(known, slope_expr(F.col("_value") - F.col("_py"), F.col("_axis") - F.col("_px")))
+    s = s.withColumn("_s", nonzero_sign(diff)).drop("_px", "_py", "_value")
     s = scan(s, layout, x, [FillForward("_a", "_s", inclusive=True), FillBackward("_b", "_s", inclusive=False)])
-    s = s.withColumn(label, _turn_label(F.col("_a"), F.col("_b"))).drop("_a", "_b")
+    s = s.withColumn(label, F.when(F.col("_axis").isNotNull(), _turn_label(F.col("_a"), F.col("_b")))).drop("_a", "_b", "_axis")
     entering = F.when(F.col(label).isNotNull() & F.col("_s").isNotNull(), F.lit(1))
     s = scan(s, layout, x, [RunningSum("_turns", entering, "rows")])
     s = s.withColumn(index, F.when(F.col(label).isNotNull(), F.col("_turns") - 1).cast("long"))

@@ -92,7 +92,7 @@ class PruneResult:
 
 def prune_extrema(cands: DataFrame, layout: SeriesLayout, x: str = "x", hi: str = "hi", low: str = "low",
                   distance: float | str | Column = 0.0, converge: bool = False,
-                  max_rounds: int = 500) -> PruneResult:
+                  max_rounds: int | None = None) -> PruneResult:
     """Repeat pruning rounds and collapsing until each series stops on its own counts.
 
     From a series' current set I, a round computes R = prune_once(I) and
@@ -104,8 +104,8 @@ def prune_extrema(cands: DataFrame, layout: SeriesLayout, x: str = "x", hi: str
 
     Each round is one distributed pass whose run table is checkpointed, so
     lineage stays short; only the question "does any series continue?" reaches
-    the driver.  Reaching ``max_rounds`` raises instead of returning a partial
-    result.  ``rounds`` has one row per series and round: ``round``, ``n_in``,
+    the driver.  Every series stops by itself, as each further round loses a row;
+    an explicit ``max_rounds`` raises instead of returning a partial result.  ``rounds`` has one row per series and round: ``round``, ``n_in``,
     ``n_pruned``, ``n_collapsed`` and ``last``.
     """
     by = list(layout.by)
@@ -122,7 +122,7 @@ def prune_extrema(cands: DataFrame, layout: SeriesLayout, x: str = "x", hi: str
     round_no = 0
     while True:
         round_no += 1
-        if round_no > max_rounds:
+        if max_rounds is not None and round_no > max_rounds:
             raise RuntimeError(f"pruning did not stop within {max_rounds} rounds")
         pruned = prune_once(active, layout, x, hi, low, distance)
         runs = checkpoint(_run_summaries(pruned, layout, x, hi, low)

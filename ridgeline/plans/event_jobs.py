@@ -8,10 +8,13 @@ values is left out; every input row is returned, left-out rows unlabelled.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.functions.columns import epoch_seconds_of
+from ridgeline.functions.columns import epoch_seconds_of, is_number
 from ridgeline.operators.band_job import band_extrema_parts
 from ridgeline.operators.ordered import split_by_size, union_parts
 from ridgeline.operators.points import annotate_series
@@ -37,9 +40,14 @@ def _band_labels(rows: DataFrame, by: list[str], x: str) -> DataFrame:
     return final.select(*by, x, "extrema")
 
 
-def _attach(rows: DataFrame, labels: DataFrame, keys: list[str]) -> DataFrame:
-    """Left-join labels on keys that may be null (a null key never matches)."""
-    return rows.join(labels, keys, "left")
+def _attach(rows: DataFrame, labels: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """Left-join labels on keys that may be null (a null key never matches).
+
+    A row that was left out for a null or NaN value stays unlabelled, even where another row has its x.
+    """
+    usable = reduce(and_, map(is_number, values))
+    joined = rows.join(labels, keys, "left")
+    return joined.withColumns({c: F.when(usable, F.col(c)) for c in labels.columns if c not in keys})
 
 
 def user_value_turns(spark: SparkSession, tables: str) -> DataFrame:
@@ -48,7 +56,7 @@ def user_value_turns(spark: SparkSession, tables: str) -> DataFrame:
     rows = events.withColumn("_x", epoch_seconds_of(events, "ts"))
     keyed = rows.where(F.col("user_id").isNotNull())
     labels = _point_labels(keyed, ["user_id"], "_x", "value")
-    return _attach(rows, labels, ["user_id", "_x"]).select(
+    return _attach(rows, labels, ["user_id", "_x"], ["value"]).select(
         "event_id", "user_id", "ts", "value", "extrema", "extrema_index")
 
 
@@ -56,9 +64,10 @@ def event_step_turns(spark: SparkSession, tables: str) -> DataFrame:
     """Every event with the point label of one long series of stepped values by event id."""
     rows = _events(spark, tables).select(
         "event_id", F.col("event_id").cast("double").alias("_x"),
-        F.floor(F.col("value") / 25).cast("double").alias("y"))
+        # Spark's floor makes 0 of NaN.
+        F.when(F.isnan("value"), F.col("value")).otherwise(F.floor(F.col("value") / 25)).cast("double").alias("y"))
     labels = _point_labels(rows, [], "_x", "y")
-    return _attach(rows, labels, ["_x"]).select("event_id", "y", "extrema", "extrema_index")
+    return _attach(rows, labels, ["_x"], ["y"]).select("event_id", "y", "extrema", "extrema_index")
 
 
 def _event_bands(rows: DataFrame) -> DataFrame:
@@ -72,14 +81,14 @@ def event_quote_bands(spark: SparkSession, tables: str) -> DataFrame:
     """Every event with the band label of one long stand-in quote series by event id."""
     rows = _event_bands(_events(spark, tables))
     labels = _band_labels(rows, [], "_x")
-    return _attach(rows, labels, ["_x"]).select("event_id", "hi", "low", "extrema")
+    return _attach(rows, labels, ["_x"], ["hi", "low"]).select("event_id", "hi", "low", "extrema")
 
 
 def keyed_event_quote_bands(spark: SparkSession, tables: str) -> DataFrame:
     """Every event with the band label of its event type's stand-in quote series."""
     rows = _event_bands(_events(spark, tables))
     labels = _band_labels(rows.where(F.col("event_type").isNotNull()), ["event_type"], "_x")
-    return _attach(rows, labels, ["event_type", "_x"]).select("event_id", "event_type", "hi", "low", "extrema")
+    return _attach(rows, labels, ["event_type", "_x"], ["hi", "low"]).select("event_id", "event_type", "hi", "low", "extrema")
 
 
 # -- Reference SQL (DuckDB, tables registered as views by name) -------------
@@ -104,11 +113,13 @@ pts AS (SELECT user_id AS k, x, min(value) AS y FROM ev
         GROUP BY user_id, x HAVING min(value) = max(value)),
 {_POINT_LABELS_SQL}
 SELECT e.event_id, e.user_id, e.ts, e.value, lab.extrema, lab.extrema_index
-FROM ev e LEFT JOIN lab ON e.user_id = lab.k AND e.x = lab.x"""
+FROM ev e LEFT JOIN lab ON e.user_id = lab.k AND e.x = lab.x
+    AND e.value IS NOT NULL AND NOT isnan(e.value)"""
 
 EVENT_STEP_TURNS_SQL = f"""WITH ev AS (SELECT event_id, CAST(event_id AS DOUBLE) AS x,
                                 CAST(floor(value / 25) AS DOUBLE) AS y FROM events),
 pts AS (SELECT 0 AS k, x, min(y) AS y FROM ev WHERE y IS NOT NULL AND NOT isnan(y)
         GROUP BY x HAVING min(y) = max(y)),
 {_POINT_LABELS_SQL}
-SELECT e.event_id, e.y, lab.extrema, lab.extrema_index FROM ev e LEFT JOIN lab ON e.x = lab.x"""
+SELECT e.event_id, e.y, lab.extrema, lab.extrema_index FROM ev e LEFT JOIN lab ON e.x = lab.x
+    AND e.y IS NOT NULL AND NOT isnan(e.y)"""

@@ -29,26 +29,28 @@ def _field(f: Column) -> Column:
     return F.when(quoted, t.substr(F.lit(2), F.length(t) - 2)).otherwise(t)
 
 
-def clean_lines(lines: DataFrame, header: bool | None = None, axis: str = "x") -> DataFrame:
-    """Data lines of every file with their split ``fields``.
-
-    Returns ``file_name, line_no, fields, header_fields, n_columns``.  With
-    ``header=None`` the first remaining line is a header when its first field
-    equals ``axis``; ``True``/``False`` force the choice.
-    """
+def _kept_and_first(lines: DataFrame, header: bool | None, axis: str) -> tuple[DataFrame, DataFrame]:
+    """The lines that count with their fields, and one row per file for the first of them."""
     text = F.regexp_replace(F.regexp_replace(F.col("line"), r"\r$", ""), r"^\uFEFF", "")
     kept = lines.select("file_name", "line_no", text.alias("_text")).where(
         (F.trim("_text") != "") & ~F.col("_text").startswith("#"))
     kept = kept.select("file_name", "line_no", F.transform(F.split("_text", ","), _field).alias("fields"))
     first = kept.groupBy("file_name").agg(F.min(F.struct("line_no", "fields")).alias("_first"))
-    if header is None:
-        is_header = F.get(F.col("_first.fields"), 0) == F.lit(axis)
-    else:
-        is_header = F.lit(bool(header))
-    first = first.select(
+    is_header = F.get(F.col("_first.fields"), 0) == F.lit(axis) if header is None else F.lit(bool(header))
+    return kept, first.select(
         "file_name", F.col("_first.line_no").alias("_first_line"),
         F.when(is_header, F.col("_first.fields")).alias("header_fields"),
         F.size("_first.fields").alias("n_columns"))
+
+
+def clean_lines(lines: DataFrame, header: bool | None = None, axis: str = "x") -> DataFrame:
+    """Data lines of every file with their split ``fields``.
+
+    Returns ``file_name, line_no, fields, header_fields, n_columns``.  With
+    ``header=None`` the first remaining line is a header when its first field
+    equals ``axis``; ``True``/``False`` force the choice.
+    """
+    kept, first = _kept_and_first(lines, header, axis)
     data = kept.join(first, "file_name")
     data = data.where(~(F.col("header_fields").isNotNull() & (F.col("line_no") == F.col("_first_line"))))
     return data.select("file_name", "line_no", "fields", "header_fields", "n_columns")
@@ -74,7 +76,8 @@ def infer_schema(lines: DataFrame, header: bool | None = None, axis: str = "x")
     cells = data.select("file_name", "n_columns", F.posexplode("fields").alias("position", "value"))
     votes = (cells.where((F.col("position") < F.col("n_columns")) & (F.col("value") != ""))
              .groupBy("file_name", "position").agg(F.max(_type_rank(F.col("value"))).alias("_rank")))
-    files = data.select("file_name", "header_fields", "n_columns").dropDuplicates(["file_name"])
+    # From the first lines, so that a file with only a header is there too.
+    files = _kept_and_first(lines, header, axis)[1]
     positions = files.select("file_name", "header_fields",
                              F.explode(F.sequence(F.lit(0), F.col("n_columns") - 1)).alias("position"))
     out = positions.join(votes, ["file_name", "position"], "left")
