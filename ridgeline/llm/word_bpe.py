@@ -13,6 +13,7 @@ import os
 import tempfile
 import unicodedata
 import uuid
+from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
@@ -57,6 +58,7 @@ class WordEncoder:
         self.marked = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
         self.lexicon = lexicon
         self.cache: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
         self.library = None
 
     def words(self, text: str) -> list[str]:
@@ -77,7 +79,10 @@ class WordEncoder:
 
     def merge(self, piece: str) -> list[int]:
         """The ids of one piece: its letters, merged in the order of the vocabulary's merges."""
-        parts = [self.letters[byte] for byte in piece.encode("utf-8")]
+        if piece.isascii() and piece.isalpha():
+            parts = list(piece)
+        else:
+            parts = [self.letters[byte] for byte in piece.encode("utf-8")]
         if len(parts) > LONG_WORD:
             if self.library is None:
                 from tokenizers import Tokenizer
@@ -85,14 +90,17 @@ class WordEncoder:
                 self.library = Tokenizer.from_str(self.source)
             return [token.id for token in self.library.model.tokenize("".join(parts))]
         parts[-1] += WORD_END
-        ranks, none = self.ranks, len(self.ranks)
-        while len(parts) > 1:
-            found = [ranks.get(pair, none) for pair in zip(parts, parts[1:])]
-            best = min(found)
-            if best == none:
-                break
+        rank, none = self.ranks.get, len(self.ranks)
+        found = [rank(pair, none) for pair in zip(parts, parts[1:])]
+        while found and (best := min(found)) < none:
             at = found.index(best)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            parts[at] += parts.pop(at + 1)
+            # Only the pairs beside the merged one change.
+            del found[at]
+            if at:
+                found[at - 1] = rank((parts[at - 1], parts[at]), none)
+            if at < len(found):
+                found[at] = rank((parts[at], parts[at + 1]), none)
         return [self.ids[part] for part in parts if part in self.ids]
 
     def encode_words(self, words: Iterable[str]) -> None:
@@ -101,20 +109,28 @@ class WordEncoder:
         if len(self.cache) + len(new) > CACHE_WORDS:
             self.cache.clear()
             new = list(set(words))
-        pieces: dict[str, bytes] = {}
+        pieces = self.pieces
+        if len(pieces) > CACHE_WORDS:
+            pieces.clear()
         known = self.lexicon.find(new) if self.lexicon else [None] * len(new)
         for word, ids in zip(new, known):
             if ids is None:
                 if word in self.special:
                     ids = [self.special[word]]
                 else:
-                    parts = PIECES.findall(word)
+                    # Most words are letters alone, or letters and one mark.
+                    if word.isalpha():
+                        parts = [word]
+                    elif word[:-1].isalpha() and word[-1] in ",.":
+                        parts = [word[:-1], word[-1]]
+                    else:
+                        parts = PIECES.findall(word)
                     for part in parts:
                         if part not in pieces:
-                            pieces[part] = np.array(self.merge(part), np.int32).tobytes()
+                            pieces[part] = array("i", self.merge(part)).tobytes()
                     self.cache[word] = b"".join([pieces[part] for part in parts])
                     continue
-            self.cache[word] = np.asarray(ids, np.int32).tobytes()
+            self.cache[word] = array("i", ids).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian 32-bit numbers."""
