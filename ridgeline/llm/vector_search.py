@@ -90,8 +90,9 @@ def search(
                     reach = ring["distance"].max()
                     yield pd.DataFrame({"pivot": [pivot], "reach": [reach], "ids": [ring["vec_id"].to_numpy()], "data": [data]})
 
+    # By id too, so that copies of one vector, which share a distance, spread over many tasks.
     index = checkpoint(
-        keyed.repartitionByRange("pivot", "distance")
+        keyed.repartitionByRange("pivot", "distance", "vec_id")
         .sortWithinPartitions("pivot", "distance")
         .mapInPandas(rings, "pivot int, reach double, ids array<long>, data binary")
     )
