@@ -19,15 +19,15 @@ def starting_candidates(series: DataFrame, layout: SeriesLayout, x: str = "x", h
 
 def band_extrema(series: DataFrame, layout: SeriesLayout, x: str = "x", hi: str = "hi", low: str = "low",
                  min_distance: float | str | Column = 0.0, converge: bool = False,
-                 max_rounds: int | None = None) -> PruneResult:
+                 max_rounds: int | None = None, final_below: int = 0) -> PruneResult:
     """Final band turns of every series and the pruning rounds that produced them.
 
     ``min_distance`` is the minimum swing for pruning (a number, or a column of
     ``series`` holding each series' own distance); candidate finding always
-    uses 0.
+    uses 0.  See ``prune_extrema`` for the stop rules.
     """
     start = starting_candidates(series, layout, x, hi, low)
-    return prune_extrema(start, layout, x, hi, low, min_distance, converge, max_rounds)
+    return prune_extrema(start, layout, x, hi, low, min_distance, converge, max_rounds, final_below)
 
 
 def annotate_band(series: DataFrame, layout: SeriesLayout, x: str = "x", hi: str = "hi", low: str = "low",
@@ -42,8 +42,10 @@ def annotate_band(series: DataFrame, layout: SeriesLayout, x: str = "x", hi: str
 
 
 def band_extrema_parts(parts: list[tuple[DataFrame, SeriesLayout]], min_distance: float | str | Column = 0.0,
-                       converge: bool = False, x: str = "x", hi: str = "hi", low: str = "low") -> PruneResult:
+                       converge: bool = False, x: str = "x", hi: str = "hi", low: str = "low",
+                       final_below: int = 0) -> PruneResult:
     """``band_extrema`` of every size-routed part (see ``split_by_size``), united."""
-    results = [band_extrema(df, layout, x, hi, low, min_distance=min_distance, converge=converge)
+    results = [band_extrema(df, layout, x, hi, low, min_distance=min_distance, converge=converge,
+                            final_below=final_below)
                for df, layout in parts]
     return PruneResult(union_parts([r.extrema for r in results]), union_parts([r.rounds for r in results]))

@@ -40,6 +40,10 @@ from ridgeline.plans.lineage import checkpoint
 # over many tasks.
 DEFAULT_ROWS_PER_BUCKET = 1_000_000
 
+# Buckets of one range exchange.  Beyond them buckets get deeper instead, as
+# window tasks can spill but a shuffle of very many ranges can't be planned well.
+MAX_BUCKETS = 5_000
+
 _UNB = Window.unboundedPreceding
 
 
@@ -78,7 +82,7 @@ def assign_buckets(
     """Attach a bucket column of about ``rows_per_bucket`` rows, monotone in ``x`` within each series.
 
     The rows are range-partitioned on ``(*by, x)`` into ``ceil(rows /
-    rows_per_bucket)`` partitions.  Spark samples the keys to place the range
+    rows_per_bucket)`` partitions, ``MAX_BUCKETS`` at most.  Spark samples the keys to place the range
     boundaries, so partitions hold about equally many rows however bursty a
     series is in x (equal depth, not equal width), and rows with equal
     ``(*by, x)`` share a partition.  The partition id is the bucket: within a
@@ -92,7 +96,7 @@ def assign_buckets(
     by = list(by)
     if rows is None:
         rows = df.count()
-    parts = max(1, -(-rows // rows_per_bucket))
+    parts = min(MAX_BUCKETS, max(1, -(-rows // rows_per_bucket)))
     ranged = df.repartitionByRange(parts, *[F.col(c).asc_nulls_first() for c in [*by, x]])
     out = ranged.select(*df.columns, F.spark_partition_id().cast("long").alias(name))
     return checkpoint(out), SeriesLayout(tuple(by), name)

@@ -92,7 +92,7 @@ class PruneResult:
 
 def prune_extrema(cands: DataFrame, layout: SeriesLayout, x: str = "x", hi: str = "hi", low: str = "low",
                   distance: float | str | Column = 0.0, converge: bool = False,
-                  max_rounds: int | None = None) -> PruneResult:
+                  max_rounds: int | None = None, final_below: int = 0) -> PruneResult:
     """Repeat pruning rounds and collapsing until each series stops on its own counts.
 
     From a series' current set I, a round computes R = prune_once(I) and
@@ -100,25 +100,25 @@ def prune_extrema(cands: DataFrame, layout: SeriesLayout, x: str = "x", hi: str
     the same row count (copies counted) or R and C do; this can stop before no
     more rows are removable.  With ``converge=True`` a series stops only when
     C has as many rows as I, and a series with fewer than four candidates is
-    left unchanged.
+    left unchanged; a C with fewer than ``final_below`` rows is final too.
 
     Each round is one distributed pass whose run table is checkpointed, so
     lineage stays short; only the question "does any series continue?" reaches
     the driver.  Every series stops by itself, as each further round loses a row;
-    an explicit ``max_rounds`` raises instead of returning a partial result.  ``rounds`` has one row per series and round: ``round``, ``n_in``,
+    an explicit ``max_rounds`` raises instead of returning a partial result.
+    ``rounds`` has one row per series and round: ``round``, ``n_in``,
     ``n_pruned``, ``n_collapsed`` and ``last``.
     """
     by = list(layout.by)
     columns = cands.columns
     done: list[DataFrame] = []
     reports: list[DataFrame] = []
-    active = cands
+    active = checkpoint(cands)
     if converge:
         sizes = active.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
         active = _join_keys(active, sizes, by)
         done.append(active.where(F.col("_n") < 4).select(*columns))
         active = active.where(F.col("_n") >= 4).select(*columns)
-    active = checkpoint(active)
     round_no = 0
     while True:
         round_no += 1
@@ -131,7 +131,7 @@ def prune_extrema(cands: DataFrame, layout: SeriesLayout, x: str = "x", hi: str
         n_out = runs.groupBy(*by).agg(F.sum("_size").alias("n_pruned"), F.count("_keep").alias("n_collapsed"))
         counts = _join_keys(n_in, n_out, by, "left").fillna(0, ["n_pruned", "n_collapsed"])
         if converge:
-            stop = F.col("n_collapsed") == F.col("n_in")
+            stop = (F.col("n_collapsed") == F.col("n_in")) | (F.col("n_collapsed") < final_below)
         else:
             stop = (F.col("n_in") == F.col("n_pruned")) | (F.col("n_pruned") == F.col("n_collapsed"))
         counts = checkpoint(counts.select(*by, F.lit(round_no).alias("round"),

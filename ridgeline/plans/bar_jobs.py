@@ -13,6 +13,7 @@ from ridgeline.functions.columns import epoch_seconds, is_number
 from ridgeline.operators.band_job import band_extrema_parts
 from ridgeline.operators.ordered import split_by_size, union_parts
 from ridgeline.operators.points import annotate_series
+from ridgeline.plans.lineage import checkpoint
 from ridgeline.sources.quotes import read_table
 from ridgeline.sources.series import latest_revisions
 
@@ -28,7 +29,8 @@ def label_bar_bands(bars: DataFrame) -> DataFrame:
     """Latest bars with the band label of their (instrument, bar_interval) series.
 
     Bars with a null or NaN high or low, or high below low, stay out of the
-    series and are returned unlabelled.
+    series and are returned unlabelled.  ``bars`` is read several times, so it
+    should be a written table.
     """
     usable = is_number("high") & is_number("low") & (F.col("high") >= F.col("low"))
     series = bars.where(usable).select(
@@ -42,7 +44,8 @@ def label_bar_bands(bars: DataFrame) -> DataFrame:
 
 def annotate_bar_bands(spark: SparkSession, tables: str) -> DataFrame:
     """Every latest bar with the confirmed band peak or trough label of its series."""
-    return label_bar_bands(latest_bar_revisions(spark, tables))
+    latest = latest_bar_revisions(spark, tables).select("bar_id", *SERIES_KEY, "bar_start", "high", "low")
+    return label_bar_bands(checkpoint(latest))
 
 
 def bar_swing_legs(spark: SparkSession, tables: str) -> DataFrame:
@@ -54,7 +57,7 @@ def bar_swing_legs(spark: SparkSession, tables: str) -> DataFrame:
     """
     from ridgeline.plans.swing_jobs import legs_of
 
-    bars = latest_bar_revisions(spark, tables)
+    bars = checkpoint(latest_bar_revisions(spark, tables).select(*SERIES_KEY, "bar_start", "high", "low"))
     usable = is_number("high") & is_number("low") & (F.col("high") >= F.col("low"))
     series = bars.where(usable).select(
         *SERIES_KEY, F.col("bar_start").alias("ts"), epoch_seconds("bar_start").alias("x"),
@@ -70,7 +73,7 @@ def bar_swing_legs(spark: SparkSession, tables: str) -> DataFrame:
 
 def annotate_bar_closes(spark: SparkSession, tables: str) -> DataFrame:
     """Every latest bar with the peak or trough plateau label of its closing prices."""
-    bars = latest_bar_revisions(spark, tables)
+    bars = checkpoint(latest_bar_revisions(spark, tables).select("bar_id", *SERIES_KEY, "bar_start", "close"))
     series = bars.where(is_number("close")).select(
         "bar_id", *SERIES_KEY, epoch_seconds("bar_start").alias("x"), F.col("close").alias("y"))
     labelled = union_parts([annotate_series(df, layout).select("bar_id", "extrema", "extrema_index")

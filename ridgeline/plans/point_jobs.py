@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.operators import points
-from ridgeline.operators.ordered import split_by_size, union_parts
+from ridgeline.operators.ordered import (
+    FillBackward, FillForward, Next, Prev, SeriesLayout, scan, split_by_size, union_parts,
+)
+from ridgeline.plans.lineage import checkpoint, work_dir
 from ridgeline.sources.quotes import read_table
 from ridgeline.sources.series import validate_points
 
@@ -24,13 +27,14 @@ def _validated(spark: SparkSession, tables: str) -> DataFrame:
     return validate_points(read_table(spark, tables, "series_points"))
 
 
-def _parts(spark: SparkSession, tables: str):
-    ok = _validated(spark, tables).where(F.col("status") == "ok").select(*POINT_COLUMNS)
-    return split_by_size(ok, ["series_id"], "x")
+def _parts(validated: DataFrame):
+    """The detection rows of a written table of validated points, by series size."""
+    return split_by_size(validated.where(F.col("status") == "ok").select(*POINT_COLUMNS), ["series_id"], "x")
 
 
 def _each(spark, tables, fn, columns) -> DataFrame:
-    return union_parts([fn(df, layout).select(*columns) for df, layout in _parts(spark, tables)])
+    validated = checkpoint(_validated(spark, tables))
+    return union_parts([fn(df, layout).select(*columns) for df, layout in _parts(validated)])
 
 
 def validate_series_points(spark: SparkSession, tables: str) -> DataFrame:
@@ -93,9 +97,12 @@ def complete_extrema_points(spark: SparkSession, tables: str) -> DataFrame:
 
 def annotate_series_points(spark: SparkSession, tables: str) -> DataFrame:
     """Every distinct point with its label and turn index (nulls when unlabelled or not usable)."""
-    validated = _validated(spark, tables)
+    return _annotated(checkpoint(_validated(spark, tables)))
+
+
+def _annotated(validated: DataFrame) -> DataFrame:
     labelled = union_parts([points.annotate_series(df, layout).select(*POINT_COLUMNS, "extrema", "extrema_index")
-                            for df, layout in _parts(spark, tables)])
+                            for df, layout in _parts(validated)])
     others = validated.where(F.col("status") != "ok").select(
         *POINT_COLUMNS, F.lit(None).cast("string").alias("extrema"), F.lit(None).cast("long").alias("extrema_index"))
     return labelled.unionByName(others)
@@ -103,10 +110,11 @@ def annotate_series_points(spark: SparkSession, tables: str) -> DataFrame:
 
 def series_turn_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Per series: points, detection rows, peaks, troughs and labelled rows."""
-    validated = _validated(spark, tables).groupBy("series_id").agg(
+    points_read = checkpoint(_validated(spark, tables))
+    validated = points_read.groupBy("series_id").agg(
         F.count(F.lit(1)).alias("n_points"),
         F.sum((F.col("status") == "ok").cast("long")).alias("n_ok"))
-    annotated = annotate_series_points(spark, tables).where(F.col("extrema").isNotNull())
+    annotated = _annotated(points_read).where(F.col("extrema").isNotNull())
     turns = annotated.groupBy("series_id", "extrema", "extrema_index").agg(F.count(F.lit(1)).alias("_rows"))
     per_series = turns.groupBy("series_id").agg(
         F.sum((F.col("extrema") == "maxima").cast("long")).alias("n_maxima"),
@@ -127,6 +135,42 @@ def plateau_spans(spark: SparkSession, tables: str) -> DataFrame:
                         F.col("n_points").cast("long"), "y", (F.col("last_x") - F.col("first_x")).alias("width"))
 
 
+def thin_series(labelled: DataFrame, layout: SeriesLayout, x: str = "x", y: str = "y") -> DataFrame:
+    """Keep the ends of each annotated series and of each of its turns.
+
+    Returns the kept points with ``n_dropped``, the points left out up to the
+    next kept one, and ``max_error``, their largest distance in ``y`` from the
+    straight line between the two (0 when it is under 1e-9).
+    """
+    s = scan(labelled, layout, x, [Prev("_before", x), Next("_after", x),
+                                   Prev("_turn_before", "extrema_index"), Next("_turn_after", "extrema_index")])
+    turn = F.col("extrema_index")
+    ends_turn = turn.isNotNull() & ~(turn.eqNullSafe(F.col("_turn_before")) & turn.eqNullSafe(F.col("_turn_after")))
+    s = s.withColumn("_kept", F.col("_before").isNull() | F.col("_after").isNull() | ends_turn)
+    point = F.when(F.col("_kept"), F.struct(F.col(x).alias("x"), F.col(y).alias("y")))
+    s = scan(s, layout, x, [FillForward("_from", point), FillBackward("_to", point, inclusive=False)])
+    run = (F.col(x) - F.col("_from.x")) / (F.col("_to.x") - F.col("_from.x"))
+    error = F.abs(F.col(y) - F.col("_from.y") - run * (F.col("_to.y") - F.col("_from.y")))
+    thinned = s.groupBy(*layout.by, F.col("_from").alias("_point")).agg(
+        F.max(F.when(F.col("_kept"), F.col("extrema"))).alias("extrema"),
+        F.count_if(~F.col("_kept")).alias("n_dropped"), F.max(F.when(~F.col("_kept"), error)).alias("_error"))
+    return thinned.select(*layout.by, F.col("_point.x").alias(x), F.col("_point.y").alias(y), "extrema", "n_dropped",
+                          F.when(F.col("_error") >= 1e-9, F.col("_error")).otherwise(F.lit(0.0)).alias("max_error"))
+
+
+def write_thinned_series(spark: SparkSession, tables: str, output_path: str) -> DataFrame:
+    """Thin every plain series to its ends and turns, write the result to ``output_path`` and return it."""
+    validated = checkpoint(_validated(spark, tables))
+    thinned = union_parts([thin_series(points.annotate_series(df, layout), layout) for df, layout in _parts(validated)])
+    thinned.write.parquet(output_path)
+    return spark.read.schema(thinned.schema).parquet(output_path)
+
+
+def compress_series_to_turns(spark: SparkSession, tables: str) -> DataFrame:
+    """Every plain series thinned to its ends and turns, with the error of straight lines between them."""
+    return write_thinned_series(spark, tables, work_dir(spark, "thinned-series"))
+
+
 # -- Reference SQL (DuckDB, tables registered as views by name) -------------
 # The composed form: slopes, flats removed, turns, indexes, plateau spreading.
 

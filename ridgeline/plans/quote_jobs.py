@@ -41,11 +41,12 @@ def tick_parts(spark: SparkSession, tables: str, rows_per_bucket: int = DEFAULT_
                series: DataFrame | None = None) -> list[tuple[DataFrame, SeriesLayout]]:
     """The band series routed into whole and split parts by instrument size.
 
-    The series is checkpointed first: the size check, the pipeline and the
-    final joins all read it, and it is much smaller than the quote log.
+    ``series`` should be a written table (see ``checkpoint``), as the size
+    check, the pipeline and the final joins all read it; without one, the
+    series of the quote log is written first.
     """
-    series = tick_series(spark, tables) if series is None else series
-    return split_by_size(checkpoint(series), ["instrument"], "x", rows_per_bucket)
+    series = checkpoint(tick_series(spark, tables)) if series is None else series
+    return split_by_size(series, ["instrument"], "x", rows_per_bucket)
 
 
 def _each(parts, fn) -> DataFrame:
@@ -156,37 +157,40 @@ def prune_once(spark: SparkSession, tables: str) -> DataFrame:
     return _on_start(spark, tables, pruning.prune_once, CANDIDATE_COLUMNS)
 
 
-def _final(spark, tables, min_distance=0.0, converge=False):
-    series = tick_series(spark, tables)
+def _final(spark, tables, min_distance=0.0, converge=False, final_below=0, series=None):
+    """The written series and its final turns; ``series`` is that of the quote log unless given."""
+    series = tick_series(spark, tables) if series is None else series
     if isinstance(min_distance, str):
         swing = read_table(spark, tables, "instruments").select(
             "instrument", F.coalesce(F.col("min_swing"), F.lit(0.0)).alias(min_distance))
         series = series.join(swing, "instrument", "left").fillna(0.0, [min_distance])
+    series = checkpoint(series)
     parts = tick_parts(spark, tables, series=series)
-    return series, parts, band_extrema_parts(parts, min_distance, converge)
+    return series, band_extrema_parts(parts, min_distance, converge, final_below=final_below)
 
 
 def prune_tick_extrema(spark: SparkSession, tables: str) -> DataFrame:
     """Final band turns per instrument under the count-based stop rule."""
-    _, _, result = _final(spark, tables)
+    _, result = _final(spark, tables)
     return result.extrema.select(*CANDIDATE_COLUMNS)
 
 
 def prune_to_fixed_point(spark: SparkSession, tables: str) -> DataFrame:
     """Final band turns per instrument when pruning runs until a round removes nothing."""
-    _, _, result = _final(spark, tables, converge=True)
+    _, result = _final(spark, tables, converge=True)
     return result.extrema.select(*CANDIDATE_COLUMNS)
 
 
 def attach_extrema(spark: SparkSession, tables: str) -> DataFrame:
     """Every band series row with its final label, ordered by instrument and x."""
-    series, _, result = _final(spark, tables)
+    series, result = _final(spark, tables)
     return bands.attach_extrema(series.select(*BAND_COLUMNS), result.extrema, ["instrument"]).select(*CANDIDATE_COLUMNS)
 
 
-def _annotated_quotes(spark, tables, min_distance=0.0):
-    judged = _judged(spark, tables, SERIES_COLUMNS)
-    series, _, result = _final(spark, tables, min_distance)
+def _annotated_quotes(spark, tables, min_distance=0.0, **stop):
+    # Written once: the series and the final join both read the judged quotes.
+    judged = checkpoint(_judged(spark, tables, SERIES_COLUMNS))
+    _, result = _final(spark, tables, min_distance, series=band_series(clean_quotes(judged)), **stop)
     labels = result.extrema.select("tick_id", "extrema")
     out = judged.select("tick_id", F.col("code").alias("instrument"), "ts", "bid", "ask")
     return out.join(labels, "tick_id", "left")
@@ -202,9 +206,18 @@ def annotate_tick_bands_min_swing(spark: SparkSession, tables: str) -> DataFrame
     return _annotated_quotes(spark, tables, min_distance="_min_swing")
 
 
+def annotate_band_converged(spark: SparkSession, tables: str) -> DataFrame:
+    """As annotate_tick_bands_min_swing, pruning each instrument until a round removes nothing.
+
+    Turns then alternate, and each swing exceeds the instrument's minimum.  A
+    set that shrinks below four turns is final as it is.
+    """
+    return _annotated_quotes(spark, tables, min_distance="_min_swing", converge=True, final_below=4)
+
+
 def pruning_round_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Candidate counts entering, after pruning and after collapsing, per instrument and round."""
-    series, _, result = _final(spark, tables)
+    series, result = _final(spark, tables)
     rounds = result.rounds.select("instrument", F.col("round").cast("int").alias("round"),
                                   "n_in", "n_pruned", "n_collapsed", "last")
     idle = (series.select("instrument").distinct().join(rounds.select("instrument"), "instrument", "left_anti")
@@ -220,7 +233,7 @@ def labelled_parts(spark: SparkSession, tables: str) -> tuple[DataFrame, list[tu
     A turn is a labelled row; its price is the bid (low) for a peak and the
     ask (hi) for a trough, in column ``price``.
     """
-    series = tick_series(spark, tables)
+    series = checkpoint(tick_series(spark, tables))
     parts = tick_parts(spark, tables, series=series)
     out = []
     for df, layout in parts:
@@ -262,7 +275,7 @@ def _turn_checks(labelled: DataFrame, layout: SeriesLayout) -> DataFrame:
 
 def annotate_mid_prices(spark: SparkSession, tables: str) -> DataFrame:
     """Peak and trough plateaus of each instrument's mid price, with turn indexes."""
-    mid = tick_series(spark, tables).withColumn("mid", (F.col("hi") + F.col("low")) / 2)
+    mid = checkpoint(tick_series(spark, tables).select("instrument", "ts", "x", ((F.col("hi") + F.col("low")) / 2).alias("mid")))
     parts = split_by_size(mid, ["instrument"], "x")
     return _each(parts, lambda df, layout: annotate_series(df, layout, "x", "mid").select(
         "instrument", "ts", "mid", "extrema", "extrema_index"))
@@ -273,7 +286,7 @@ def minute_bands_from_ticks(spark: SparkSession, tables: str) -> DataFrame:
     clean = clean_quotes(_judged(spark, tables, SERIES_COLUMNS))
     minutes = clean.groupBy("instrument", F.date_trunc("minute", "ts").alias("minute_start")).agg(
         F.max("ask").alias("hi"), F.min("bid").alias("low"), F.count(F.lit(1)).alias("n_quotes"))
-    minutes = minutes.withColumn("x", epoch_seconds("minute_start"))
+    minutes = checkpoint(minutes.withColumn("x", epoch_seconds("minute_start")))
     final = band_extrema_parts(split_by_size(minutes, ["instrument"], "x")).extrema
     out = minutes.join(final.select("instrument", "x", "extrema"), ["instrument", "x"], "left")
     return out.select("instrument", "minute_start", "hi", "low", F.col("n_quotes").cast("long"), "extrema")

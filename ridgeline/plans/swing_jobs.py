@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from ridgeline.functions.columns import MAXIMA, MINIMA, band_value
 from ridgeline.operators.band_job import starting_candidates
 from ridgeline.operators.ordered import (
-    FillBackward, FillForward, Next, SeriesLayout, scan, split_by_size, union_parts,
+    FillBackward, FillForward, Next, RunningSum, SeriesLayout, scan, split_by_size, union_parts,
 )
 from ridgeline.operators.pruning import prune_extrema
+from ridgeline.plans.lineage import checkpoint
 from ridgeline.plans.quote_jobs import labelled_parts, tick_parts, tick_series
 from ridgeline.sources.quotes import read_table
 
@@ -51,6 +52,55 @@ def swing_legs(spark: SparkSession, tables: str) -> DataFrame:
     return union_parts([legs_of(df, layout) for df, layout in parts])
 
 
+def hourly_leg_breadth(spark: SparkSession, tables: str) -> DataFrame:
+    """Per asset class and full UTC hour, the instruments in a rising, a falling and a flat leg.
+
+    A leg covers the full hours from its start on and before its end, so an
+    instrument counts once at most.  Hours that no leg covers have no row.
+    """
+    def first_hour_from(ts):
+        return F.ceil(_micros(ts) / F.lit(3_600_000_000)).cast("long")
+
+    legs = swing_legs(spark, tables).select(
+        "instrument", "move", first_hour_from("start_ts").alias("_from"), (first_hour_from("end_ts") - 1).alias("_to"))
+    hours = legs.where(F.col("_from") <= F.col("_to")).select(
+        "instrument", "move", F.explode(F.sequence("_from", "_to")).alias("_hour"))
+    classes = read_table(spark, tables, "instruments").select("instrument", "asset_class")
+    counts = hours.join(classes, "instrument").groupBy("asset_class", "_hour").agg(
+        F.count_if(F.col("move") > 0).alias("n_rising"), F.count_if(F.col("move") < 0).alias("n_falling"),
+        F.count_if(F.col("move") == 0).alias("n_flat"))
+    return counts.select("asset_class", F.timestamp_seconds(F.col("_hour") * 3600).alias("hour_start"),
+                         "n_rising", "n_falling", "n_flat")
+
+
+def clearances_of(labelled: DataFrame, layout: SeriesLayout) -> DataFrame:
+    """For each turn, the first later row that clears the spread, up to and including the next turn.
+
+    A peak is cleared by an ask below its bid, a trough by a bid above its
+    ask.  ``labelled`` holds every series row with ``extrema`` and ``price``.
+    """
+    rows = scan(labelled, layout, "x", [RunningSum("_n", F.lit(1))])
+    is_turn = F.col("extrema").isNotNull()
+    rows = scan(rows, layout, "x", [FillForward(
+        "_turn", F.when(is_turn, F.struct("x", "extrema", "hi", "low")), inclusive=False)])
+    clears = (((F.col("_turn.extrema") == MAXIMA) & (F.col("hi") < F.col("_turn.low")))
+              | ((F.col("_turn.extrema") == MINIMA) & (F.col("low") > F.col("_turn.hi"))))
+    first = rows.where(clears).groupBy(*layout.by, F.col("_turn.x").alias("x")).agg(
+        F.min(F.struct("x", "ts", "_n", "hi", "low")).alias("_c"))
+    turns = rows.where(is_turn).select(*layout.by, "x", "ts", "extrema", "price", "hi", "low", "_n")
+    cost = F.when(F.col("extrema") == MAXIMA, F.col("low") - F.col("_c.low")).otherwise(F.col("_c.hi") - F.col("hi"))
+    return turns.join(first, [*layout.by, "x"], "left").select(
+        *layout.by, "ts", "extrema", "price", F.col("_c.ts").alias("cleared_ts"),
+        ((_micros(F.col("_c.ts")) - _micros("ts")) / F.lit(1_000_000.0)).alias("seconds"),
+        (F.col("_c._n") - F.col("_n")).cast("long").alias("n_quotes"), cost.alias("cost"))
+
+
+def turn_clearance_delays(spark: SparkSession, tables: str) -> DataFrame:
+    """When each confirmed turn could first be known from the quotes, and what that wait costs."""
+    _, parts = labelled_parts(spark, tables)
+    return union_parts([clearances_of(df, layout) for df, layout in parts])
+
+
 def swing_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Per instrument: series points, peaks, troughs, legs, and leg size and duration."""
     series, parts = _turn_parts(spark, tables)
@@ -185,7 +235,7 @@ def swing_ladder(spark: SparkSession, tables: str) -> DataFrame:
     levels = swing.select("instrument", F.explode(F.array(*[F.lit(k) for k in range(4)])).alias("level"),
                           "min_swing")
     distances = levels.select("instrument", "level", (F.col("min_swing") * F.pow(F.lit(2.0), "level")).alias("_d"))
-    series = tick_series(spark, tables).join(swing.select("instrument"), "instrument", "left_semi")
+    series = checkpoint(tick_series(spark, tables).join(swing.select("instrument"), "instrument", "left_semi"))
     turns = turns_at_distances(tick_parts(spark, tables, series=series), distances, "level")
     return turns.select("instrument", F.col("level").cast("int"), "ts", "extrema", "price")
 
@@ -197,7 +247,7 @@ def min_swing_fit(spark: SparkSession, tables: str, max_k: int = 20) -> DataFram
     ticks = read_table(spark, tables, "instruments").select("instrument", "tick_size").join(marked, "instrument", "right")
     grid = ticks.select("instrument", "tick_size", F.explode(F.sequence(F.lit(0), F.lit(max_k))).alias("k"))
     distances = grid.select("instrument", "k", (F.col("k") * F.col("tick_size")).alias("_d"))
-    series = tick_series(spark, tables).join(marked, "instrument", "left_semi")
+    series = checkpoint(tick_series(spark, tables).join(marked, "instrument", "left_semi"))
     turns = turns_at_distances(tick_parts(spark, tables, series=series), distances, "k")
     marks_k = marks.join(grid.select("instrument", "k"), "instrument")
     scores = match_marks(turns, marks_k, ["instrument", "k"])

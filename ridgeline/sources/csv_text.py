@@ -124,9 +124,11 @@ def write_series_csv(df: DataFrame, path: str, key: str, order: Sequence[str | C
                      columns: Sequence[str]) -> None:
     """Write one CSV file with a header per value of ``key``, rows in ``order``.
 
-    Output goes to ``<path>/<key>=<value>/``; existing output is replaced.
+    Output goes to ``<path>/<key>=<value>/`` and replaces what is there for
+    the keys in ``df``; folders of other keys stay as they are.
     All rows of one key go to one task, so each folder holds exactly one file.
     """
     ordered = df.repartition(key).sortWithinPartitions(key, *order)
     (ordered.select(key, *columns).write.mode("overwrite").option("header", True)
+     .option("partitionOverwriteMode", "dynamic")
      .partitionBy(key).csv(path))
