@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Type names reported by schema inference, from narrowest to widest.
@@ -22,6 +22,22 @@ _INT = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
+def read_text_lines(spark, path: str, name: Column | None = None) -> DataFrame:
+    """Lines of all text files below ``path``, plain or gzip, as ``file_name``, ``line_no`` and ``line``.
+
+    ``name`` gives a file's name from its full path, column ``path``; without
+    it the path is the name.  ``line_no`` rises with the position in the file
+    but may skip numbers where a large file is read in several splits.
+    """
+    text = spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).text(path)
+    lines = text.select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("_block"),
+                        F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line"))
+    # A line has one byte at least, so the numbers of one split end before the next one begins.
+    first = F.min("_id").over(Window.partitionBy("path", "_block"))
+    return lines.select((F.col("path") if name is None else name).alias("file_name"),
+                        (F.col("_block") + F.col("_id") - first + 1).alias("line_no"), "line")
+
+
 def _field(f: Column) -> Column:
     """A field without surrounding spaces and one pair of surrounding double quotes."""
     t = F.trim(f)
@@ -86,12 +102,14 @@ def infer_schema(lines: DataFrame, header: bool | None = None, axis: str = "x")
     return out.select("file_name", F.col("position").cast("int"), names.alias("column_name"), types.alias("data_type"))
 
 
-def parse_series(lines: DataFrame, header: bool | None = None, axis: str = "x") -> DataFrame:
+def parse_series(lines: DataFrame, header: bool | None = None, axis: str = "x", extra: str | None = None) -> DataFrame:
     """Typed rows of band (``/band_``) and point (``/point_``) files, with a status.
 
     'ok' when the line has the expected field count (2 for points, 3 or 4 for
     bands) and x and the values are finite decimal numbers; else 'bad' with
-    all numbers null.  Returns ``file_name, line_no, x, hi, low, y, status``.
+    all numbers null.  Returns ``file_name, line_no, x, hi, low, y, status``
+    and, if ``extra`` names a column for it, the text of a band's fourth field
+    (null when it is empty or absent).
     """
     data = clean_lines(lines, header, axis)
     band = F.col("file_name").contains("/band_")
@@ -110,7 +128,8 @@ def parse_series(lines: DataFrame, header: bool | None = None, axis: str = "x")
         F.when(ok_band, nums[1]).alias("hi"),
         F.when(ok_band, nums[2]).alias("low"),
         F.when(ok_point, nums[1]).alias("y"),
-        F.when(ok, F.lit("ok")).otherwise(F.lit("bad")).alias("status"))
+        F.when(ok, F.lit("ok")).otherwise(F.lit("bad")).alias("status"),
+        *([F.when(ok_band & (F.get("fields", 3) != ""), F.get("fields", 3)).alias(extra)] if extra else []))
 
 
 def read_series_csv(spark, path: str, header: bool = True, schema: str | None = None) -> DataFrame:

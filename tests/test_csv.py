@@ -119,3 +119,32 @@ def test_point_csv_job_matches_point_pipeline(spark, scratch):
     got = {r["x"]: (r["extrema"], r["extrema_index"]) for r in result.collect()}
     assert got == expected
     assert result.count() == len(lines)
+
+
+def test_folder_of_plain_and_gzip_files(spark, tmp_path):
+    import gzip
+
+    from ridgeline.plans.csv_jobs import annotate_csv_files, read_annotated_files
+
+    # made-up files: a band with a fourth field and a bad line, the same band without a header, and points
+    band = ["4,11,9,d", "0,10,8,a", "1,15,13,", "2,7,5,c", "x,1", "3,16,14", "5,3,2", "6,20,19"]
+    for day in "ab":
+        (tmp_path / day).mkdir()
+    (tmp_path / "a" / "band_1.csv").write_text("\n".join(["x,hi,low,volume", *band]) + "\n")
+    with gzip.open(tmp_path / "a" / "band_2.csv.gz", "wt") as file:
+        file.write("\r\n".join(band))
+    (tmp_path / "b" / "point_1.csv").write_text("x,y\n1,0\n0,5\n2,3\n")
+    (tmp_path / "b" / "band_3.csv").write_text("1,2,1\n")
+    out = str(tmp_path / "out")
+    for day in "aabb":
+        annotate_csv_files(spark, str(tmp_path / day), out, F.regexp_extract("path", "(/[^/]*)$", 1))
+    got = {}
+    for r in read_annotated_files(spark, out).orderBy("file_name", "line_no").collect():
+        got.setdefault(r["file_name"], []).append(tuple(r)[1:])
+    assert set(got) == {"/band_1.csv", "/band_2.csv.gz", "/band_3.csv", "/point_1.csv"}
+    assert got["/band_1.csv"] == got["/band_2.csv.gz"]
+    assert [(r[0], r[1], r[4]) for r in got["/band_1.csv"]] == [
+        (1, 0.0, "a"), (2, 1.0, None), (3, 2.0, "c"), (4, 3.0, None), (5, 4.0, "d"), (6, 5.0, None), (7, 6.0, None), (8, None, None)]
+    assert {r[6] for r in got["/band_1.csv"]} > {"maxima", "minima"}
+    assert [(r[1], r[5], r[6], r[7]) for r in got["/point_1.csv"]] == [
+        (0.0, 5.0, None, None), (1.0, 0.0, "minima", 0), (2.0, 3.0, None, None)]
