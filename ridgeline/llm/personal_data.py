@@ -1,9 +1,12 @@
 """Personal data in texts: candidate spans, judged by boosted trees over their form and context.
 
 Patterns propose candidates of each kind: strict ones, whose valid matches always count,
-and loose ones with high recall.  Spark counts how often each combination of features
-belongs to a valid strict match; boosted trees are fitted to these counts, and a loose
-candidate counts if its probability passes a calibrated threshold.
+and loose ones with high recall.  Features describe what both share: the grouping of
+digits, the ending, the neighbours and words of contact before it, but not the sign that
+makes a form strict.  Spark counts how often each combination of features belongs to
+personal data among strict matches; boosted trees are fitted to these counts and a few
+built-in examples, and a loose candidate counts if its probability passes a calibrated
+threshold.
 
 Everything over the texts is built from SQL functions.  The trees see only the
 table of feature combinations, whose size is fixed.
@@ -28,8 +31,8 @@ STRICT = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 LOOSE = {
-    "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++ ?(?:\(at\)|\[at\]|@) ?[A-Za-z0-9-]++(?: ?(?:\(dot\)|\[dot\]|\.) ?[A-Za-z0-9-]++)++",
-    "phone": r"(?<![0-9])(?:\([0-9]{2,4}\)|[0-9]{2,4})[ .-][0-9]{3,4}[ .-][0-9]{3,4}(?![0-9])",
+    "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++ ?(?:\(at\)|\[at\]|@) ?[A-Za-z0-9-]++(?:(?: ?(?:\(dot\)|\[dot\]) ?| \. |\.)[A-Za-z0-9-]++)++",
+    "phone": r"(?<![0-9])(?:\([0-9]{2,4}\)|[0-9]{2,4})(?:[ .-]|(?<=\)))[0-9]{3,4}[ .-][0-9]{3,4}(?![0-9])",
 }
 CONTEXT_CHARS = 16
 #: Part of the candidates above the threshold that must be valid in the counts it is chosen from.
@@ -48,35 +51,66 @@ def valid(kind: str, match: Column) -> Column:
         parts = F.split(match, r"\.")
         return F.forall(parts, lambda part: F.ltrim(part, F.lit("0")).rlike(r"^(?:[0-9]{0,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])$"))
     if kind == "card":
-        return F.length(digits).between(16, 19) & F.call_function("luhn_check", digits)
+        return (F.length(match) >= 16) & F.length(digits).between(16, 19) & F.call_function("luhn_check", digits)
     if kind == "phone":
         return F.length(digits).between(8, 15)
     return F.lit(True)
 
 
-#: Features of a candidate by its text and the characters before it; each is true or false.
+#: Features of a candidate by its text and the characters before and after it; each is true or false.
 FEATURES = (
-    lambda match, before: F.length(_digits(match)) >= 8,
-    lambda match, before: F.length(_digits(match)) >= 12,
-    lambda match, before: match.contains("@"),
-    lambda match, before: match.contains("."),
-    lambda match, before: match.contains("("),
-    lambda match, before: match.contains(" "),
-    lambda match, before: match.startswith("+"),
-    lambda match, before: match.rlike("[A-Za-z]"),
-    lambda match, before: before.rlike("[0-9.-]$"),
-    lambda match, before: F.lower(before).rlike(r"(?:phone|tel|call|fax|mail|contact)[^a-z]*$"),
+    lambda match, before, after: F.length(_digits(match)) >= 7,
+    lambda match, before, after: F.length(_digits(match)) >= 13,
+    lambda match, before, after: match.rlike("[0-9][^0-9]+[0-9]+[^0-9]+[0-9]"),
+    lambda match, before, after: match.rlike("[0-9][.][0-9]"),
+    lambda match, before, after: match.rlike("[0-9)][ -]+[0-9]"),
+    lambda match, before, after: match.rlike("(?<![0-9])[0-9]{4}$"),
+    lambda match, before, after: match.rlike("(?<![A-Za-z0-9-])[A-Za-z]{2,}$"),
+    lambda match, before, after: before.rlike("(?:[A-Za-z0-9][.-]?|[0-9] )$"),
+    lambda match, before, after: after.rlike("^(?:[.-]?[A-Za-z0-9]| [0-9]{3})"),
+    lambda match, before, after: F.lower(before).rlike(r"(?:phone|tel|call|fax|mail|contact)[^a-z]*$"),
 )
+BITS = len(FEATURES)
+
+#: Made-up examples of forms that the texts may lack: before, match, after, and whether it is personal data.
+EXAMPLES = {
+    "email": (
+        ("write to ", "jo (at) example (dot) com", " or", True),
+        ("mail: ", "jo.doe [at] mail.example.org", "", True),
+        ("", "tool@1.20.3", " ", False),
+        ("we ", "meet @ 5.30", " pm", False),
+    ),
+    "phone": (
+        ("call ", "555-123-4567", ".", True),
+        ("or ", "555 123 4567", " now", True),
+        ("", "(030) 1234 5678", "", True),
+        ("tel. ", "555.123.4567", "", True),
+        ("version ", "12.345.678", " ", False),
+        ("at ", "192.168.100", ".20", False),
+        ("10.", "168.100.200", " ", False),
+        ("card ", "4111 1111 1111", " 1112", False),
+        ("1234-", "5678-1234-5678", "", False),
+    ),
+}
+#: Strict matches that each example stands for.
+EXAMPLE_WEIGHT = 20
 
 
-#: Two more bits tell the kind.
-BITS = len(FEATURES) + 2
+def feature_code(match: Column, before: Column, after: Column) -> Column:
+    """The features as the bits of a number; of an international phone number, those of its national part."""
+    national = F.regexp_replace(match, r"^\+[0-9]{1,3}[ .-]?", "")
+    bits = (F.when(feature(national, before, after), 1 << k).otherwise(0) for k, feature in enumerate(FEATURES))
+    return reduce(lambda a, b: a + b, bits)
 
 
-def feature_code(kind: str, match: Column, before: Column) -> Column:
-    """The kind and the features as the bits of a number."""
-    bits = (F.when(feature(match, before), 1 << k).otherwise(0) for k, feature in enumerate(FEATURES))
-    return reduce(lambda a, b: a + b, bits, F.lit(KINDS.index(kind) << len(FEATURES)))
+def _label(kind: str, match: Column, is_valid: Column) -> Column:
+    """What a strict match teaches about loose ones of its family: personal data or not, or null for nothing."""
+    if kind == "email":
+        return match.rlike("[.][A-Za-z]{2,}$")
+    if kind == "phone":
+        return is_valid
+    # Other numbers aren't phone numbers, but a failed card number may be one.
+    return F.lit(False) if kind == "ip" else F.when(is_valid, False)
 
 
 def fit_trees(codes: np.ndarray, good: np.ndarray, total: np.ndarray, trees: int = 40, rate: float = 0.3) -> np.ndarray:
@@ -99,10 +133,38 @@ def fit_trees(codes: np.ndarray, good: np.ndarray, total: np.ndarray, trees: int
 
 
 def _parts(text: Column, pattern: str) -> Column:
-    """A text cut at the matches of a pattern: an array of (gap, match), with a null match after the last gap."""
-    # Zipped first, as an expression inside a lambda would run again for every element.
-    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    return F.arrays_zip(F.split(text, pattern, -1).alias("gap"), matches.alias("match"))
+    """The matches of a pattern in a text: an array of (gap, match, after), where the gaps are the text between matches."""
+    found = F.struct(
+        F.split(text, pattern, -1).alias("gaps"),
+        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("matches"),
+    )
+
+    def zipped(one: Column) -> Column:
+        count = F.size(one["matches"])
+        gaps = one["gaps"]
+        return F.arrays_zip(F.slice(gaps, F.lit(1), count).alias("gap"), one["matches"].alias("match"), F.slice(gaps, F.lit(2), count).alias("after"))
+
+    # As the only element of an array, what was found is bound once and not computed again for every use.
+    return F.flatten(F.transform(F.array(found), zipped))
+
+
+def _judged(part: Column, at: Column, order: int, kind: str, strict: bool) -> Column:
+    """A match of a pattern with its lengths, its validity and what the trees need."""
+    match = part["match"]
+    is_valid = valid(kind, match) if strict else F.lit(False)
+    code = feature_code(match, F.right(part["gap"], F.lit(CONTEXT_CHARS)), F.left(part["after"], F.lit(CONTEXT_CHARS)))
+    return F.struct(
+        F.lit(order).alias("pattern"),
+        at.alias("at"),
+        F.lit(kind).alias("kind"),
+        F.lit(strict).alias("strict"),
+        F.length(part["gap"]).alias("gap"),
+        F.length(match).alias("length"),
+        is_valid.alias("valid"),
+        (_label(kind, match, is_valid) if strict else F.lit(None).cast("boolean")).alias("label"),
+        # Most numbers are neither cards nor anything to learn from.
+        (F.when(is_valid, code) if kind == "card" else code).alias("code"),
+    )
 
 
 def _candidates(text: Column) -> Column:
@@ -111,37 +173,41 @@ def _candidates(text: Column) -> Column:
     patterns += [(kind, pattern, False) for kind, pattern in LOOSE.items()]
     found = []
     for order, (kind, pattern, strict) in enumerate(patterns):
-        found.append(
-            F.transform(
-                F.filter(_parts(text, pattern), lambda part: part["match"].isNotNull()),
-                lambda part, at: F.struct(
-                    F.lit(order).alias("pattern"),
-                    at.alias("at"),
-                    F.lit(kind).alias("kind"),
-                    F.lit(strict).alias("strict"),
-                    F.length(part["gap"]).alias("gap"),
-                    F.length(part["match"]).alias("length"),
-                    (valid(kind, part["match"]) if strict else F.lit(False)).alias("valid"),
-                    feature_code(kind, part["match"], F.right(part["gap"], F.lit(CONTEXT_CHARS))).alias("code"),
-                ),
-            )
-        )
+        found.append(F.transform(_parts(text, pattern), lambda part, at: _judged(part, at, order, kind, strict)))
     return F.concat(*found)
 
 
-def accepted_codes(candidates: DataFrame) -> list[int]:
-    """Fit trees on all strict candidates (``code``, ``valid``, ``strict``); the codes that pass the threshold."""
-    counts = candidates.where("strict").groupBy("code").agg(F.count_if("valid").alias("good"), F.count("*").alias("total"))
-    table = np.array([tuple(row) for row in counts.collect()], float).reshape(-1, 3)
-    if not len(table):
-        return []
-    codes, good, total = table[:, 0].astype(int), table[:, 1], table[:, 2]
-    chances = fit_trees(codes, good, total)
-    order = np.argsort(-chances[codes], kind="stable")
-    right = good[order].cumsum() >= PRECISION * total[order].cumsum()
-    least = chances[codes[order]][np.flatnonzero(right)].min() if right.any() else 2.0
-    # Only forms that were seen: for others, the trees would guess.
-    return sorted(codes[chances[codes] >= least].tolist())
+def _examples(spark: SparkSession) -> DataFrame:
+    """The built-in examples as counts by family and feature code."""
+    rows = [
+        F.struct(F.lit(family).alias("family"), feature_code(*map(F.lit, (match, before, after))).alias("code"), F.lit(good).alias("good"))
+        for family, examples in EXAMPLES.items()
+        for before, match, after, good in examples
+    ]
+    weight = F.lit(EXAMPLE_WEIGHT).cast("long")
+    one = spark.range(1).select(F.explode(F.array(*rows)).alias("e")).select("e.*")
+    return one.select("family", "code", F.when(F.col("good"), weight).otherwise(0).alias("good"), weight.alias("total"), F.lit(0).cast("long").alias("loose"))
+
+
+def accepted_codes(candidates: DataFrame) -> dict[str, list[int]]:
+    """For each loose kind, the feature codes of its candidates that pass the threshold of trees fitted on the labels."""
+    family = F.when(F.col("kind") == "email", "email").otherwise("phone").alias("family")
+    counted = candidates.where("label is not null or not strict").groupBy(family, "code").agg(
+        F.count_if("label").alias("good"), F.count("label").alias("total"), F.count_if(~F.col("strict")).alias("loose")
+    )
+    rows = counted.unionByName(_examples(candidates.sparkSession)).collect()
+    accepted = {}
+    for kind in LOOSE:
+        table = np.array([tuple(row)[1:] for row in rows if row["family"] == kind], np.int64)
+        known = table[table[:, 2] > 0]
+        codes, good, total = known[:, 0], known[:, 1].astype(float), known[:, 2].astype(float)
+        chances = fit_trees(codes, good, total)
+        order = np.argsort(-chances[codes], kind="stable")
+        right = good[order].cumsum() >= PRECISION * total[order].cumsum()
+        least = max(0.5, chances[codes[order]][right].min()) if right.any() else 2.0
+        seen = np.unique(table[table[:, 3] > 0, 0])
+        accepted[kind] = seen[chances[seen] >= least].tolist()
+    return accepted
 
 
 def find_personal_data(documents: DataFrame, text: str = "text") -> DataFrame:
@@ -158,7 +224,7 @@ def find_personal_data(documents: DataFrame, text: str = "text") -> DataFrame:
 
     by_pattern = Window.partitionBy("_row", "c.pattern").orderBy("c.at")
     end = F.sum(F.col("c.gap") + F.col("c.length")).over(by_pattern)
-    accepted = F.col("c.code").isin(codes)
+    accepted = reduce(lambda a, b: a | b, ((F.col("c.kind") == kind) & F.col("c.code").isin(some) for kind, some in codes.items()))
     span = F.struct(
         F.array_position(F.array(*map(F.lit, KINDS)), F.col("c.kind")).alias("order"),
         (F.col("end") - F.col("c.length")).alias("start"),
@@ -192,7 +258,7 @@ def redact(documents: DataFrame, text: str = "text") -> DataFrame:
     out = F.col(text)
     for kind, pattern in STRICT.items():
         parts = F.transform(
-            _parts(out, pattern),
+            F.arrays_zip(F.split(out, pattern, -1).alias("gap"), F.regexp_extract_all(out, F.lit(pattern), F.lit(0)).alias("match")),
             lambda part: F.concat(
                 part["gap"],
                 F.when(part["match"].isNull(), "").when(valid(kind, part["match"]), f"[{kind.upper()}]").otherwise(part["match"]),

@@ -186,6 +186,19 @@ def test_personal_data_is_where_the_patterns_find_it(spark):
     assert redacted.first().text == "me [EMAIL], [IP] or 1.2.3.400"
 
 
+def test_loose_forms_of_personal_data_are_found(spark):
+    # All addresses and numbers are made up for this test.
+    hidden = {"Ring 555-123-4567 today": "555-123-4567", "Office (030) 1234 5678": "(030) 1234 5678",
+              "😀 jo (at) example (dot) com. Thanks": "jo (at) example (dot) com"}
+    plain = ["version 12.345.678 is out", "from 192.168.100.300 on", "we meet @ 5.30 pm", "no 4111 1111 1111 1112", None, ""]
+    learned = [f"call +1 555 123 {k} or a{k}@b.com from 10.0.{k % 256}.1" for k in range(1000, 1100)]
+    for others in ([], learned):
+        texts = [*hidden, *plain, *others]
+        df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        found = {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.spans] for r in personal_data.find_personal_data(df).collect()}
+        assert [found[k] for k in range(len(hidden) + len(plain))] == [[part] for part in hidden.values()] + [[]] * len(plain)
+
+
 def test_search_equals_brute_force(spark):
     numbers = np.random.default_rng(2)
     vectors = np.round(numbers.normal(size=(400, 8)) * 20)
