@@ -250,22 +250,56 @@ def find_personal_data(documents: DataFrame, text: str = "text") -> DataFrame:
     return grouped.select(*kept, spans.alias("spans"))
 
 
+def _merged(spans: DataFrame) -> DataFrame:
+    """One array ``cuts`` of (start, end, kind) for each ``_row``: overlapping spans are one, of the widest one's kind."""
+    earlier = Window.partitionBy("_row").orderBy("start", "end", "kind")
+    reached = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    begins = spans.withColumn("new", F.coalesce(F.col("start") >= reached, F.lit(True)).cast("int"))
+    return (
+        begins.withColumn("part", F.sum("new").over(earlier.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("_row", "part")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.max_by("kind", F.struct(F.col("end") - F.col("start"), "kind")).alias("kind"))
+        .groupBy("_row")
+        .agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind"))).alias("cuts"))
+    )
+
+
+def _replaced(text: Column, cuts: Column) -> Column:
+    """A text with each of its ``cuts`` replaced by the kind in brackets."""
+    # Four bytes a character, so that a piece is found without counting from the beginning.
+    whole = F.struct(
+        F.encode(text, "UTF-32").alias("wide"),
+        F.arrays_zip(
+            F.concat(F.array(F.lit(0).cast("long")), F.transform(cuts, lambda c: c["end"])).alias("start"),
+            F.concat(F.transform(cuts, lambda c: c["start"]), F.array(F.length(text).cast("long"))).alias("end"),
+            F.concat(F.transform(cuts, lambda c: F.concat(F.lit("["), F.upper(c["kind"]), F.lit("]"))), F.array(F.lit(""))).alias("mark"),
+        ).alias("pieces"),
+    )
+
+    def joined(one: Column) -> Column:
+        def piece(p: Column) -> Column:
+            wide = F.substring(one["wide"], (p["start"] * 4 + 1).cast("int"), ((p["end"] - p["start"]) * 4).cast("int"))
+            # The decoder takes one byte order mark away; this one, not the text's own.
+            return F.concat(F.decode(F.concat(F.unhex(F.lit("0000FEFF")), wide), "UTF-32"), p["mark"])
+
+        return F.array_join(F.transform(one["pieces"], piece), "")
+
+    return F.transform(F.array(whole), joined)[0]
+
+
 def redact(documents: DataFrame, text: str = "text") -> DataFrame:
-    """Replace each valid strict match in the texts by its kind in brackets, as in ``[EMAIL]``.
+    """Replace all personal data that ``find_personal_data`` finds by its kind in brackets, as in ``[EMAIL]``.
 
-    All other text stays as it is; a null text stays null.
+    Overlapping spans are replaced as one, by the kind of the widest.  All other text stays as it is; a null
+    text stays null.
     """
-    out = F.col(text)
-    for kind, pattern in STRICT.items():
-        parts = F.transform(
-            F.arrays_zip(F.split(out, pattern, -1).alias("gap"), F.regexp_extract_all(out, F.lit(pattern), F.lit(0)).alias("match")),
-            lambda part: F.concat(
-                part["gap"],
-                F.when(part["match"].isNull(), "").when(valid(kind, part["match"]), f"[{kind.upper()}]").otherwise(part["match"]),
-            ),
-        )
-        out = F.when(out.rlike("@" if kind == "email" else "[0-9]"), F.array_join(parts, "")).otherwise(out)
-    return documents.withColumn(text, out)
+    # Written once, so that a row keeps its number.
+    rows = checkpoint(documents.withColumn("_number", F.monotonically_increasing_id()))
+    found = find_personal_data(rows.select("_number", text), text)
+    spans = found.select(F.col("_number").alias("_row"), F.explode("spans").alias("s")).select("_row", "s.*")
+    cuts = _merged(spans).withColumnRenamed("_row", "_number")
+    replaced = F.when(F.col("cuts").isNull(), F.col(text)).otherwise(_replaced(F.col(text), F.col("cuts")))
+    return rows.join(cuts, "_number", "left").withColumn(text, replaced).select(documents.columns)
 
 
 def documents_with_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:

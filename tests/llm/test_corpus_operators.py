@@ -199,6 +199,14 @@ def test_loose_forms_of_personal_data_are_found(spark):
         assert [found[k] for k in range(len(hidden) + len(plain))] == [[part] for part in hidden.values()] + [[]] * len(plain)
 
 
+def test_redaction_replaces_all_that_is_found(spark):
+    # All addresses and numbers are made up for this test.
+    texts = {"Ring 555-123-4567 today": "Ring [PHONE] today", "+44.20.79.46.09.58 and 1.2.3.4": "[PHONE] and [IP]",
+             "\ufeff😀 jo (at) example (dot) com. Thanks": "\ufeff😀 [EMAIL]. Thanks", "version 12.345.678": "version 12.345.678"}
+    df = spark.createDataFrame([*enumerate(texts), (9, None)], "doc_id long, text string")
+    assert [r.text for r in personal_data.redact(df).orderBy("doc_id").collect()] == [*texts.values(), None]
+
+
 def test_search_equals_brute_force(spark):
     numbers = np.random.default_rng(2)
     vectors = np.round(numbers.normal(size=(400, 8)) * 20)
