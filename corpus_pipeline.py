@@ -26,9 +26,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents connected by similar word 5-grams, keep the one with the smallest id."""
-    grouped = ngram_join.similar_groups(docs)
-    return grouped.where("component_id is null or component_id = doc_id").select(docs.columns)
+    """Of rows connected by similar word 5-grams, keep one: that with the smallest id, or any if none has an id.
+
+    Repeated rows are connected as copies are.  Rows without words are connected with nothing, so they stay.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.monotonically_increasing_id().alias("number"))
+    # Written once, so that a row keeps its number.
+    rows = checkpoint(docs.withColumn("_key", key))
+    return ngram_join.similar_groups(rows, doc_id="_key").where("component_id = _key").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +44,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace addresses, card numbers and phone numbers by their kind."""
+    """Replace all addresses, card numbers and phone numbers that are found by their kind."""
     return _with_sizes(personal_data.redact(docs), docs.columns)
 
 

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from ridgeline.llm import (
     fuzzy_hash,
     html_text,
@@ -82,6 +83,14 @@ def test_groups_equal_those_of_all_pairs(documents, texts, monkeypatch, block):
     }
 
 
+def test_one_row_of_each_group_stays(spark):
+    one, two, three = (" ".join(f"{name}{k}" for k in range(40)) for name in "abc")
+    rows = [(4, one), (3, one), (3, one), (None, one + " more"), (None, two), (None, two), (None, two + " more"), (5, three), (6, None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, df, "").collect()
+    assert Counter((r.doc_id, (r.text or "-")[0]) for r in kept) == Counter([(3, "a"), (None, "b"), (5, "c"), (6, "-")])
+
+
 @pytest.fixture(scope="module")
 def tokenizer():
     loaded = Tokenizer.from_str(word_bpe.read_tokenizer())
