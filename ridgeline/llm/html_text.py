@@ -3,13 +3,15 @@
 Every piece of text has a path of tags from the root.  Pieces of one kind, such as the
 paragraphs of an article, share a path.  Text length and punctuation are summed by
 path, smoothed over the paths beside it in the same parent, and fused to one score;
-paths that score well against the page's best are content.
+paths that score well against the page's best are content.  The element that holds
+this content is the article, and all its text counts, short lines and lists too.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -46,11 +48,16 @@ ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "
 PUNCTUATION = re.compile(r"[.,;:!?…。、！？；：，]")
 #: A path is content from this part of the best path's score on.
 THRESHOLD = 0.02
+#: An element that isn't an article by its name must hold this part of the content to count as one.
+HELD = 0.9
+DIVISIONS = set("html body div td center".split())
 
 
 @dataclass
 class Block:
     path: tuple[str, ...]
+    #: The number of each element on the path, by the order in which they begin.
+    places: tuple[int, ...]
     text: str
     linked: int
 
@@ -69,16 +76,16 @@ def _outside(tag: str, attributes: str, path: tuple[str, ...]) -> bool:
 
 def blocks_of(page: str) -> Iterator[Block]:
     """The page's blocks of text in order, without elements that are never content."""
-    stack: list[tuple[str, bool]] = []  # open block elements, and whether they are outside the article
+    stack: list[tuple[str, bool, int]] = []  # open block elements, whether they are outside the article, and their numbers
     inline_outside: list[str] = []
     parts: list[str] = []
-    linked, in_link, at = 0, False, 0
+    linked, in_link, at, begun = 0, False, 0, 0
 
     def block() -> Iterator[Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            yield Block(tuple(tag for tag, _ in stack), text, linked)
+            yield Block(tuple(tag for tag, *_ in stack), tuple(place for *_, place in stack), text, linked)
         parts.clear()
         linked = 0
 
@@ -107,7 +114,7 @@ def blocks_of(page: str) -> Iterator[Block]:
         else:
             yield from block()
             inline_outside.clear()
-            names = [name for name, _ in stack]
+            names = [name for name, *_ in stack]
             if closing:
                 if tag in names:
                     del stack[len(names) - 1 - names[::-1].index(tag) :]
@@ -117,12 +124,31 @@ def blocks_of(page: str) -> Iterator[Block]:
             elif names and names[-1] in ENDED_BY.get(tag, ()):
                 stack.pop()
             if tag not in VOID:
-                path = tuple(name for name, _ in stack)
-                stack.append((tag, bool(stack and stack[-1][1]) or _outside(tag, attributes, path)))
+                path = tuple(name for name, *_ in stack)
+                begun += 1
+                stack.append((tag, bool(stack and stack[-1][1]) or _outside(tag, attributes, path), begun))
     take(page[at:])
     yield from block()
 
 
+def _container(blocks: list[Block], weights: list[float]) -> tuple[int, str]:
+    """Number and name of the element that holds the content: an article, or the innermost division with nearly all of it."""
+    held, tags = Counter(), {}
+    for block, weight in zip(blocks, weights):
+        for tag, place in zip(block.path, block.places):
+            held[place] += weight
+            tags[place] = tag
+    total = sum(weights)
+    for name in ("article", "main"):
+        for place in sorted(held):
+            if tags[place] == name and 2 * held[place] > total:
+                return place, name
+    # A title stands above the text, often in a division around it; a linked one names the site.
+    title = next((block.places for block in blocks if "h1" in block.path and not block.linked), None)
+    around = [p for p in held if tags[p] in DIVISIONS and held[p] >= HELD * total and (title is None or p in title)]
+    return (max(around), tags[max(around)]) if around else (0, "")
+
+
 def main_text(page: str) -> str:
     """The article's blocks in page order, joined by line feeds; an empty text if there is none."""
     blocks = list(blocks_of(page))
@@ -144,7 +170,19 @@ def main_text(page: str) -> str:
         )
         scores[path] = length * (1 + marks)
     least = THRESHOLD * max(scores.values(), default=0)
-    return "\n".join(block.text for block in blocks if scores[block.path] >= least and scores[block.path] > 0)
+    content = {path for path in paths if scores[path] >= least and scores[path] > 0}
+    if not content:
+        # An article may be a list of links.
+        return "\n".join(block.text for block in blocks if "article" in block.path)
+    weights = [len(block.text) - min(block.linked, len(block.text)) if block.path in content else 0 for block in blocks]
+    place, name = _container(blocks, weights)
+    # Where only the page itself holds all content, links beside it are navigation.
+    whole_page = name in ("", "html", "body")
+    return "\n".join(
+        block.text
+        for block in blocks
+        if block.path in content or (whole_page or place in block.places) and not (whole_page and 2 * block.linked > len(block.text))
+    )
 
 
 def extract_text(pages: DataFrame, source: str = "html") -> DataFrame:

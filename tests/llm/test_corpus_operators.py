@@ -259,6 +259,16 @@ def test_main_text_is_the_article():
     assert html_text.main_text("plain text") == "plain text"
 
 
+@pytest.mark.parametrize("around", ["article", "main", "div"])
+def test_short_parts_of_an_article_stay(around):
+    long = "A long sentence, with some marks; it goes on and on. " * 12
+    page = f"""<body><div><ul><li><a href=/>Home</a><li><a href=/b>News</a></ul></div><{around}><h1>Cake</h1><h2>What you need</h2>
+    <ul><li>Two eggs<li>Flour</ul><div><p>{long}</p><p>{long}</p><h3>Times</h3><table><tr><td>Bake</td><td>40</td></tr></table></div>
+    <h2>See also</h2><ul><li><a href=/pie>Pie</a></li></ul></{around}></body>"""
+    expected = ["Cake", "What you need", "Two eggs", "Flour", long.strip(), long.strip(), "Times", "Bake", "40", "See also", "Pie"]
+    assert html_text.main_text(page).split("\n") == expected
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     for operator in (substring_dedup.remove_repeats, ngram_join.similar_groups, packing.pack_documents,
