@@ -27,7 +27,7 @@ MARKUP = re.compile(
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)",
     re.S | re.I,
 )
-LABELS = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+LABELS = re.compile(r"(?<![\w-])(class|id|role|aria-label)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -43,6 +43,14 @@ OUTSIDE_LABELS = set(
     newsletter subscribe subscription comment comments disqus replies reply share sharing social related recommended
     widget toolbar pagination pager search login signup copyright complementary contentinfo""".split()
 )
+# Words that only tell the place or shape of such a part: "top-menu" is one, "share-prices" isn't.
+SHAPES = set(
+    """site page main global top bottom left right mobile primary secondary header area bar block box button buttons container
+    content form icon icons inner item items link links list panel post posts section slot text title unit wrap wrapper""".split()
+)
+#: Parts that readers write, which look like an article's text.
+REPLIES = set("comment comments disqus replies reply".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 # Elements whose open predecessor ends when one of them begins.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 PUNCTUATION = re.compile(r"[.,;:!?…。、！？；：，]")
@@ -60,23 +68,43 @@ class Block:
     places: tuple[int, ...]
     text: str
     linked: int
+    #: The number of the outermost element around it whose id alone speaks against it, or 0.
+    doubt: int
+
+
+def _labels(attributes: str) -> Iterator[tuple[str, set[str]]]:
+    """Labels that as a whole name a part outside the article: the attribute and the label's words."""
+    for name, value in LABELS.findall(attributes):
+        value = value.strip("\"'")
+        for label in [value] if name.lower() == "aria-label" else value.split():
+            words = set(re.findall(r"[^\W\d_]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", label).lower()))
+            if words <= OUTSIDE_LABELS | SHAPES and not words.isdisjoint(OUTSIDE_LABELS):
+                yield name.lower(), words
 
 
-def _outside(tag: str, attributes: str, path: tuple[str, ...]) -> bool:
-    """Whether an element by its name or labels holds something else than the article."""
+def _outside(tag: str, attributes: str, path: tuple[str, ...]) -> tuple[bool, bool]:
+    """Whether an element by its name or labels holds something else than the article, and whether that is in doubt.
+
+    Ids are often made from headings, so inside an article or section an id alone doesn't decide.
+    """
     if tag in OUTSIDE or tag == "header" and "article" not in path and "main" not in path:
-        return True
+        return True, False
     if not attributes:
-        return False
+        return False, False
     if HIDDEN.search(attributes):
-        return True
-    words = {w for label in LABELS.findall(attributes) for w in re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", label).lower())}
-    return tag not in ("html", "body", "article", "main") and not words.isdisjoint(OUTSIDE_LABELS)
+        return True, False
+    if tag in HEADINGS or tag in ("html", "body", "article", "main"):
+        return False, False
+    labels = list(_labels(attributes))
+    inside = tag == "section" or tag in INLINE or not {"article", "main", "section"}.isdisjoint(path)
+    sure = any(name != "id" or not inside or not words.isdisjoint(REPLIES) for name, words in labels)
+    return sure, bool(labels) and not sure
 
 
 def blocks_of(page: str) -> Iterator[Block]:
     """The page's blocks of text in order, without elements that are never content."""
-    stack: list[tuple[str, bool, int]] = []  # open block elements, whether they are outside the article, and their numbers
+    # Open block elements, whether they are outside the article, the outermost one in doubt, and their numbers.
+    stack: list[tuple[str, bool, int, int]] = []
     inline_outside: list[str] = []
     parts: list[str] = []
     linked, in_link, at, begun = 0, False, 0, 0
@@ -85,7 +113,7 @@ def blocks_of(page: str) -> Iterator[Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            yield Block(tuple(tag for tag, *_ in stack), tuple(place for *_, place in stack), text, linked)
+            yield Block(tuple(tag for tag, *_ in stack), tuple(place for *_, place in stack), text, linked, stack[-1][2] if stack else 0)
         parts.clear()
         linked = 0
 
@@ -109,7 +137,7 @@ def blocks_of(page: str) -> Iterator[Block]:
             if inline_outside:
                 if tag == inline_outside[0]:
                     inline_outside.pop() if closing else inline_outside.append(tag)
-            elif not closing and _outside(tag, attributes, ()):
+            elif not closing and _outside(tag, attributes, ())[0]:
                 inline_outside.append(tag)
         else:
             yield from block()
@@ -126,7 +154,9 @@ def blocks_of(page: str) -> Iterator[Block]:
             if tag not in VOID:
                 path = tuple(name for name, *_ in stack)
                 begun += 1
-                stack.append((tag, bool(stack and stack[-1][1]) or _outside(tag, attributes, path), begun))
+                _, above, doubt, _ = stack[-1] if stack else ("", False, 0, 0)
+                outside, doubted = _outside(tag, attributes, path)
+                stack.append((tag, above or outside, doubt or (begun if doubted else 0), begun))
     take(page[at:])
     yield from block()
 
@@ -149,6 +179,13 @@ def _container(blocks: list[Block], weights: list[float]) -> tuple[int, str]:
     return (max(around), tags[max(around)]) if around else (0, "")
 
 
+def _refuted(part: list[Block], content: set[tuple[str, ...]]) -> bool:
+    """Whether a part in doubt is the article's after all: not mostly links, and with a heading or a path of content."""
+    if 2 * sum(block.linked for block in part) > sum(len(block.text) for block in part):
+        return False
+    return not HEADINGS.isdisjoint(part[0].path) or any(block.path in content for block in part)
+
+
 def main_text(page: str) -> str:
     """The article's blocks in page order, joined by line feeds; an empty text if there is none."""
     blocks = list(blocks_of(page))
@@ -174,6 +211,12 @@ def main_text(page: str) -> str:
     if not content:
         # An article may be a list of links.
         return "\n".join(block.text for block in blocks if "article" in block.path)
+    doubted: dict[int, list[Block]] = {}
+    for block in blocks:
+        if block.doubt:
+            doubted.setdefault(block.doubt, []).append(block)
+    dropped = {doubt for doubt, part in doubted.items() if not _refuted(part, content)}
+    blocks = [block for block in blocks if block.doubt not in dropped]
     weights = [len(block.text) - min(block.linked, len(block.text)) if block.path in content else 0 for block in blocks]
     place, name = _container(blocks, weights)
     # Where only the page itself holds all content, links beside it are navigation.

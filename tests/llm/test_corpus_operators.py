@@ -269,6 +269,15 @@ def test_short_parts_of_an_article_stay(around):
     assert html_text.main_text(page).split("\n") == expected
 
 
+def test_ids_made_from_headings_keep_their_sections():
+    long = "A long sentence, with some marks; it goes on and on. " * 12
+    page = f"""<article><p>{long}</p><h2 id="related-work">Related work</h2><section id="search-methods"><p>Short text</p></section>
+    <div id="share-prices"><table><tr><td>12</td></tr></table></div><section id="search"><h2>Search</h2><p>Trees</p></section>
+    <h2 id="comments">Comments</h2><div class="share-buttons">Share this</div><div id="newsletter">Join us</div>
+    <section id="related"><h2>Related</h2><a href=/x>Another long title</a></section><div id="comments"><p>{long}</p></div></article>"""
+    assert html_text.main_text(page).split("\n")[1:] == ["Related work", "Short text", "12", "Search", "Trees", "Comments"]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     for operator in (substring_dedup.remove_repeats, ngram_join.similar_groups, packing.pack_documents,
