@@ -1,8 +1,8 @@
 """Toxicity scores from a weighted grammar of clause patterns.
 
-Small transducers read the words of a text: one for insults and threats, one for
-the person aimed at, one for negation and one for reported speech.  Their
-composition scores each hostile word by the clause around it, so that "you are an
+Small transducers read the words of a text: one for the person aimed at, one for
+negation and one for reported speech.  Their composition scores each hostile word,
+insult or threat, by the clause around it, so that "you are an
 idiot", "not an idiot" and "they said idiot" count differently.  Which words are
 hostile, and how much each pattern weighs, is learned from labelled documents.
 """
