@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, functions as F
 from ridgeline.llm.batches import slices, texts_of
 from ridgeline.plans.lineage import checkpoint
 
-WORD = re.compile("[A-Za-zÀ-ÿ]+")
 #: Letters are counted by code point modulo this number, which keeps Latin letters apart.
 COUNTERS = 159
 #: Words from which the splits of the vocabulary are fitted, at most; every word is searched.
@@ -33,6 +32,8 @@ LEAF, BLOCK = 4_000, 16_000
 INNER = 128
 #: Letters that are compared at once.
 LETTERS = 4_000_000
+#: Distinct words that a task counts before it hands them on.
+COUNTED = 200_000
 
 
 def count_words(docs: DataFrame, text: str = "text", letters: int = 6, least: int = 5) -> DataFrame:
@@ -41,15 +42,22 @@ def count_words(docs: DataFrame, text: str = "text", letters: int = 6, least: in
     Words are runs of basic and Latin-1 letters, with A-Z in lower case.  Null texts have none.
     """
 
+    run_of_letters = re.compile(f"[A-Za-zÀ-ÿ]{{{letters},}}")
+
+    def rows(found: Counter) -> pa.RecordBatch:
+        columns = [pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())]
+        return pa.RecordBatch.from_arrays(columns, ["word", "n"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = Counter()
         for batch in slices(batches, text):
-            found = Counter()
             for one in texts_of(batch, text):
                 # Bytes, as their lower() leaves all but A-Z alone.
-                found.update(WORD.findall(one.encode().lower().decode()))
-            kept = [(word, n) for word, n in found.items() if len(word) >= letters]
-            words, counts = zip(*kept) if kept else ((), ())
-            yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(counts, pa.int64())], ["word", "n"])
+                found.update(run_of_letters.findall(one.encode().lower().decode()))
+            if len(found) > COUNTED:
+                yield rows(found)
+                found = Counter()
+        yield rows(found)
 
     counted = docs.select(text).mapInArrow(run, "word string, n long")
     return counted.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
@@ -133,26 +141,31 @@ def _letters(words: list[str]) -> np.ndarray:
     return np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).reshape(len(words), -1)
 
 
-def pairs_within(tree, known: list[str], known_counts: np.ndarray, asked: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def pairs_within(tree, known: list[str], known_counts: np.ndarray, asked: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Positions of ``asked`` and ``known`` words that are one edit apart.
 
     All words asked for have one length; the known ones have that or one letter more.
     """
     replaced = len(asked[0]) == len(known[0])
     counts, asked_letters, known_letters = letter_counts(asked), _letters(asked), _letters(known)
+    # Letters that no known word has only add to the length of the counts.
+    used = np.flatnonzero(known_counts.any(0))
+    near, own = known_counts[:, used].astype(np.float32), counts[:, used].astype(np.float32)
+    # With these two columns, a product is the squared distance with its sign turned.
+    near = np.column_stack([2 * near, -(near**2).sum(1), np.full(len(near), -1, np.float32)])
+    own = np.column_stack([own, np.ones(len(own), np.float32), (counts.astype(np.float32) ** 2).sum(1)])
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
     for leaf, rows in search_boxes(tree, counts, int(replaced)):
-        near = known_counts[leaf].astype(np.float32)
-        squares = (near**2).sum(1)
         for at in range(0, len(rows), 4096):
             some = rows[at : at + 4096]
-            own = counts[some].astype(np.float32)
             # Counts that differ by one up and one down at most have a squared distance of two at most.
-            a, b = np.nonzero((own**2).sum(1)[:, None] + squares - 2 * own @ near.T <= 2)
+            a, b = np.divmod(np.flatnonzero(own[some] @ near[leaf].T >= -2), len(leaf))
             a, b = some[a], leaf[b]
             step = max(1, LETTERS // len(known[0]))
             for k in range(0, len(a), step):
                 edit = one_edit(asked_letters[a[k : k + step]], known_letters[b[k : k + step]])
-                yield a[k : k + step][edit], b[k : k + step][edit]
+                found.append((a[k : k + step][edit], b[k : k + step][edit]))
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -206,11 +219,11 @@ def near_words(words: DataFrame) -> DataFrame:
                     names, counts = known["word"].tolist(), letter_counts(known["word"].tolist())
                     tree = build_tree(counts, INNER)
                 for _, own in asked.groupby(asked["word"].str.len()):
-                    for a, b in pairs_within(tree, names, counts, own["word"].tolist()):
-                        one, other = own.iloc[a], known.iloc[b]
-                        yield _pairs(one, other)
-                        if len(own["word"].iloc[0]) < block[0]:
-                            yield _pairs(other, one)
+                    a, b = pairs_within(tree, names, counts, own["word"].tolist())
+                    one, other = own.iloc[a], known.iloc[b]
+                    yield _pairs(one, other)
+                    if len(own["word"].iloc[0]) < block[0]:
+                        yield _pairs(other, one)
 
     return dealt.repartition(*key).sortWithinPartitions(*key, "asked").mapInPandas(match, "word string, near string, near_n long")
 
