@@ -35,9 +35,10 @@ def annotate_band(series: DataFrame, layout: SeriesLayout, x: str = "x", hi: str
     """Every series row with a nullable ``extrema`` label of its confirmed turn.
 
     Rows whose axis or band is null or NaN stay unlabelled and don't affect their neighbours.
+    x may be a number, a date or a timestamp.  The column name ``_axis`` is reserved.
     """
-    usable = series.where(is_number(axis_number(series, x)) & is_number(hi) & is_number(low))
-    final = band_extrema(usable, layout, x, hi, low, min_distance, converge).extrema
+    usable = series.withColumn("_axis", axis_number(series, x)).where(is_number("_axis") & is_number(hi) & is_number(low))
+    final = band_extrema(usable, layout, "_axis", hi, low, min_distance, converge).extrema
     return series.join(final.select(*layout.by, x, LABEL), [*layout.by, x], "left")
 
 

@@ -18,6 +18,7 @@ from ridgeline.operators.ordered import RunningSum, scan, split_by_size, union_p
 from ridgeline.operators.points import annotate_series
 from ridgeline.plans import point_jobs
 from ridgeline.plans.lineage import checkpoint, scratch_tables, work_dir
+from ridgeline.sources.csv_records import axis_value, field, finite, read_records, write_records
 from ridgeline.sources.csv_text import infer_schema, parse_series, read_series_csv, read_text_lines, write_series_csv
 from ridgeline.sources.quotes import read_table
 from ridgeline.sources.series import detection_points
@@ -124,6 +125,28 @@ def read_annotated_files(spark: SparkSession, output_path: str) -> DataFrame:
     return both.select("file_name", "line_no", "x", "hi", "low", "extra", "y", "extrema", "extrema_index")
 
 
+def annotate_named_files(spark: SparkSession, input_path: str, output_path: str, x: str, hi: str, low: str,
+                         name: Column | None = None, min_distance: float = 0.0) -> None:
+    """Label the confirmed band turns of all CSV files below a folder, and write one annotated CSV for each.
+
+    ``x``, ``hi`` and ``low`` are header names; each file may hold them anywhere among other columns.  x is a
+    number, a date or a timestamp.  An output file has its input's columns in their order, then ``extrema``, and
+    all records by ascending x.  Records whose x, hi or low can't be read, or whose hi is below its low, are kept
+    without a label.  Records that agree in x, hi and low count as one point; an x with differing values is left
+    out.  See ``read_records`` for ``name`` and for odd records, ``write_records`` for the layout of the output.
+    """
+    with scratch_tables(spark):
+        records = checkpoint(read_records(spark, input_path, name).select(
+            "*", axis_value(field(x)).alias("x"), finite(field(hi)).alias("hi"), finite(field(low)).alias("low")))
+        series = checkpoint(detection_points(records.where("hi >= low"), ["file_name"], "x", ["hi", "low"]))
+        final = band_extrema_parts(split_by_size(series, ["file_name"], "x"), min_distance).extrema
+        # A label belongs to the records that formed the point, not to unusable ones at the same x.
+        labelled = records.join(final.select("file_name", "x", "hi", "low", "extrema"), ["file_name", "x", "hi", "low"], "left")
+        write_records(labelled.select(
+            "file_name", "x", "position", F.array_append("header", F.lit("extrema")).alias("header"),
+            F.concat("fields", F.array("extrema")).alias("fields")), output_path, [F.col("x"), F.col("position")])
+
+
 def _numbered(files: DataFrame, key: str, keys: DataFrame | None = None) -> DataFrame:
     """Number the lines of CSV files just read, one file per ``key``, from 1; only of ``keys`` if given."""
     rows = files.select("*", F.col("_metadata.file_block_start").cast("double").alias("_blk"),
