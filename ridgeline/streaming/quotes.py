@@ -27,8 +27,9 @@ from pyspark.sql.utils import AnalysisException
 from ridgeline.operators.band_job import band_extrema_parts
 from ridgeline.operators.ordered import split_by_size, union_parts
 from ridgeline.operators.points import annotate_series
-from ridgeline.plans.incremental_jobs import VersionedTable
-from ridgeline.sources.quotes import QUOTE_COLUMNS, band_series, clean_quotes, judged_quotes, quarantined_quotes
+from ridgeline.plans.keyed_tables import KeyedHistory, KeyedTable, touched_parts
+from ridgeline.plans.lineage import checkpoint as save, scratch_tables
+from ridgeline.sources.quotes import band_series, clean_quotes, judged_quotes, quarantined_quotes
 
 QUOTE_SCHEMA = ("tick_id bigint, instrument string, venue string, ts timestamp, received_at timestamp, "
                 "bid double, ask double, bid_size bigint, ask_size bigint, condition string, source_file string")
@@ -126,30 +127,33 @@ def turn_rows(clean: DataFrame, kind: str) -> DataFrame:
         "instrument", "ts", "extrema", "price", F.coalesce("n_after", F.lit(0)).cast("long").alias("n_after"))
 
 
+def _turn_table(spark: SparkSession, output: str, kind: str) -> KeyedTable:
+    return KeyedTable(spark, f"{output}/turns", TABLE_SCHEMAS[kind], ["instrument"])
+
+
 def start_turns(spark: SparkSession, landing: str, instruments: DataFrame, output: str, checkpoint: str,
                 kind: str, files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
     """Maintain a turn table of ``kind`` continuously as quotes arrive.
 
     Accepted quotes are appended per micro-batch to ``output/quotes`` (the
     per-instrument state); the instruments a batch touches are relabelled over
-    all quotes accepted so far and replace their rows in the versioned table
-    at ``output/turns``.  A replayed batch id is skipped.
+    all quotes accepted so far and replace their rows in the table at
+    ``output/turns``.  Both are stored in parts by instrument, and a batch reads
+    and writes only the parts it touches.  A replayed batch id is skipped.
     """
     out = output.rstrip("/")
-    table = VersionedTable(spark, f"{out}/turns")
-    schema = TABLE_SCHEMAS[kind]
+    table = _turn_table(spark, out, kind)
+    state = KeyedHistory(spark, f"{out}/quotes", QUOTE_SCHEMA, ["instrument"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if str(batch_id) in table.applied():
             return
-        clean = clean_quotes(judged_quotes(batch, instruments))
-        folder = _write_batch(clean, f"{out}/quotes", batch_id)
-        _log_batch(spark, out, batch_id, {"quotes": folder})
-        so_far = _read_batches(spark, out, "quotes", QUOTE_SCHEMA).select(*QUOTE_COLUMNS)
-        touched = spark.read.schema(QUOTE_SCHEMA).parquet(folder).select("instrument").distinct()
-        fresh = turn_rows(so_far.join(touched, "instrument", "left_semi"), kind)
-        kept = table.current(schema).join(touched, "instrument", "left_anti")
-        table.commit(kept.unionByName(fresh), str(batch_id))
+        with scratch_tables(spark):
+            clean = save(clean_quotes(judged_quotes(batch, instruments)))
+            touched = save(clean.select("instrument").distinct())
+            state.append(clean)
+            so_far = state.read(touched_parts(touched, ["instrument"])).join(touched, "instrument", "left_semi")
+            table.replace(touched, turn_rows(so_far, kind), str(batch_id))
 
     writer = quote_stream(spark, landing, files_per_batch).writeStream.foreachBatch(write).option(
         "checkpointLocation", checkpoint)
@@ -159,4 +163,4 @@ def start_turns(spark: SparkSession, landing: str, instruments: DataFrame, outpu
 
 def read_turns(spark: SparkSession, output: str, kind: str) -> DataFrame:
     """The turn table as of the last committed micro-batch."""
-    return VersionedTable(spark, f"{output.rstrip('/')}/turns").current(TABLE_SCHEMAS[kind])
+    return _turn_table(spark, output.rstrip("/"), kind).read()

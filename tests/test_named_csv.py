@@ -54,8 +54,10 @@ def test_columns_are_found_by_name_and_all_records_kept(spark, expected, tmp_pat
             writer.writeheader()
             writer.writerows(rows)
     base = F.regexp_extract("path", r"([^/.]*)\.csv", 1)
-    for _ in range(2):
-        annotate_named_files(spark, str(tmp_path / "in"), str(tmp_path / "out"), "t", "ask", "bid", base)
+    # An earlier output of one of the files is replaced.
+    (tmp_path / "out" / "file_name=a").mkdir(parents=True)
+    (tmp_path / "out" / "file_name=a" / "part-old.txt").write_text("old")
+    annotate_named_files(spark, str(tmp_path / "in"), str(tmp_path / "out"), "t", "ask", "bid", base)
     for name, (kind, header) in files.items():
         (written,) = glob.glob(f"{tmp_path}/out/file_name={name}/*.txt")
         with open(written, newline="") as file:
