@@ -217,3 +217,13 @@ def test_random_small_bands_match_model(spark, seed):
                                  for p, layout in parts])
             got = {(r["k"], r["x"]): r["extrema"] for r in final.collect()}
             assert got == expected, (d, converge, rows_per_bucket)
+
+
+def test_labels_are_attached_to_every_series_row_in_order(spark):
+    series = spark.createDataFrame([("b", 2.0, "n"), ("b", 1.0, "m"), ("a", 3.0, "o"), ("a", 1.0, None)], "key string, x double, note string")
+    labels = spark.createDataFrame([("b", 1.0, 9.0, "maxima"), ("a", 3.0, 9.0, "minima"), ("a", 7.0, 9.0, "maxima")],
+                                   "key string, x double, hi double, extrema string")
+    got = bands.attach_extrema(series, labels, ["key"]).collect()
+    assert [tuple(r) for r in got] == [("a", 1.0, None, None), ("a", 3.0, "o", "minima"), ("b", 1.0, "m", "maxima"), ("b", 2.0, "n", None)]
+    unkeyed = bands.attach_extrema(series.where("key = 'b'"), labels.where("key = 'b'").drop("key"), []).collect()
+    assert [(r.x, r.extrema) for r in unkeyed] == [(1.0, "maxima"), (2.0, None)]

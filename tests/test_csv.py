@@ -1,9 +1,12 @@
 """CSV line parsing, type inference and per-series CSV writing."""
 
+import gzip
+import os
+
 from pyspark.sql import functions as F
 
 from ridgeline.plans.csv_jobs import write_annotated_series
-from ridgeline.sources.csv_text import infer_schema, parse_series
+from ridgeline.sources.csv_text import infer_schema, parse_series, read_series_csv
 
 # Made-up landed files for the test: byte-order mark, carriage returns, comment
 # and blank lines, quoted and padded values, bad values, an extra field,
@@ -148,3 +151,16 @@ def test_folder_of_plain_and_gzip_files(spark, tmp_path):
     assert {r[6] for r in got["/band_1.csv"]} > {"maxima", "minima"}
     assert [(r[1], r[5], r[6], r[7]) for r in got["/point_1.csv"]] == [
         (0.0, 5.0, None, None), (1.0, 0.0, "minima", 0), (2.0, 3.0, None, None)]
+
+
+def test_series_files_are_read_with_inferred_or_given_types(spark, scratch):
+    folder = os.path.join(scratch, "files")
+    os.mkdir(folder)
+    with gzip.open(f"{folder}/a.csv.gz", "wt") as file:
+        file.write("x,hi,note\n1,2.5,a\n2,,7\n")
+    table = read_series_csv(spark, folder)
+    assert table.dtypes == [("x", "int"), ("hi", "double"), ("note", "string")]
+    assert [tuple(r) for r in table.orderBy("x").collect()] == [(1, 2.5, "a"), (2, None, "7")]
+    bare = read_series_csv(spark, folder, header=False)
+    assert bare.columns == ["_c0", "_c1", "_c2"] and bare.count() == 3
+    assert dict(read_series_csv(spark, folder, schema="x double, hi double, note string").dtypes)["x"] == "double"
