@@ -13,7 +13,7 @@ from ridgeline.functions.columns import epoch_seconds, is_number
 from ridgeline.operators.band_job import band_extrema_parts
 from ridgeline.operators.ordered import split_by_size, union_parts
 from ridgeline.operators.points import annotate_series
-from ridgeline.plans.lineage import checkpoint
+from ridgeline.plans.lineage import checkpoint, written
 from ridgeline.sources.quotes import read_table
 from ridgeline.sources.series import latest_revisions
 
@@ -42,10 +42,10 @@ def label_bar_bands(bars: DataFrame) -> DataFrame:
         "bar_id", *SERIES_KEY, "bar_start", "high", "low", "extrema")
 
 
-def annotate_bar_bands(spark: SparkSession, tables: str) -> DataFrame:
-    """Every latest bar with the confirmed band peak or trough label of its series."""
+def annotate_bar_bands(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Every latest bar with the confirmed band label of its series, as a table written to ``output``."""
     latest = latest_bar_revisions(spark, tables).select("bar_id", *SERIES_KEY, "bar_start", "high", "low")
-    return label_bar_bands(checkpoint(latest))
+    return written(spark, lambda: label_bar_bands(checkpoint(latest)), "annotated-bars", output)
 
 
 def bar_swing_legs(spark: SparkSession, tables: str) -> DataFrame:

@@ -18,6 +18,7 @@ from ridgeline.functions.columns import epoch_seconds_of, is_number
 from ridgeline.operators.band_job import band_extrema_parts
 from ridgeline.operators.ordered import split_by_size, union_parts
 from ridgeline.operators.points import annotate_series
+from ridgeline.plans.lineage import checkpoint
 from ridgeline.sources.quotes import read_table
 from ridgeline.sources.series import detection_points
 
@@ -28,14 +29,15 @@ def _events(spark: SparkSession, tables: str) -> DataFrame:
 
 def _point_labels(rows: DataFrame, by: list[str], x: str, y: str) -> DataFrame:
     """Labels per (by, x) of the point series built from ``rows``."""
-    series = detection_points(rows, by, x, [y])
+    # Written once, as the size check and the labelling both read it.
+    series = checkpoint(detection_points(rows, by, x, [y]))
     return union_parts([annotate_series(df, layout, x, y).select(*by, x, "extrema", "extrema_index")
                         for df, layout in split_by_size(series, by, x)])
 
 
 def _band_labels(rows: DataFrame, by: list[str], x: str) -> DataFrame:
     """Band labels per (by, x) of the band series built from ``rows``."""
-    series = detection_points(rows, by, x, ["hi", "low"])
+    series = checkpoint(detection_points(rows, by, x, ["hi", "low"]))
     final = band_extrema_parts(split_by_size(series, by, x), x=x).extrema
     return final.select(*by, x, "extrema")
 

@@ -19,7 +19,7 @@ from __future__ import annotations
 import threading
 import uuid
 from contextlib import contextmanager
-from typing import Iterator
+from typing import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -85,3 +85,15 @@ def scratch_tables(spark: SparkSession) -> Iterator[None]:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder name under the checkpoint folder for tables a job keeps between steps."""
     return f"{checkpoint_dir(spark).rstrip('/')}/ridgeline-work/{name}-{uuid.uuid4().hex}"
+
+
+def written(spark: SparkSession, make: Callable[[], DataFrame], name: str, output: str | None = None) -> DataFrame:
+    """Write the table that ``make`` builds, remove the intermediate tables it took, and return the table read back.
+
+    It goes to the new folder ``output``, or to a fresh work folder called after ``name``.
+    """
+    path = output or work_dir(spark, name)
+    with scratch_tables(spark):
+        table = make()
+        table.write.parquet(path)
+    return spark.read.schema(table.schema).parquet(path)

@@ -15,7 +15,7 @@ from ridgeline.operators import points
 from ridgeline.operators.ordered import (
     FillBackward, FillForward, Next, Prev, SeriesLayout, scan, split_by_size, union_parts,
 )
-from ridgeline.plans.lineage import checkpoint, work_dir
+from ridgeline.plans.lineage import checkpoint, written, work_dir
 from ridgeline.sources.quotes import read_table
 from ridgeline.sources.series import validate_points
 
@@ -95,11 +95,16 @@ def complete_extrema_points(spark: SparkSession, tables: str) -> DataFrame:
     return _each(spark, tables, run, [*POINT_COLUMNS, "extrema", "extrema_index"])
 
 
-def annotate_series_points(spark: SparkSession, tables: str) -> DataFrame:
+def labelled_points(spark: SparkSession, tables: str) -> DataFrame:
     """Every distinct point with its label and turn index (nulls when unlabelled or not usable)."""
     return _annotated(checkpoint(_validated(spark, tables)))
 
 
+def annotate_series_points(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """``labelled_points`` as a table written to ``output``."""
+    return written(spark, lambda: labelled_points(spark, tables), "annotated-points", output)
+
+
 def _annotated(validated: DataFrame) -> DataFrame:
     labelled = union_parts([points.annotate_series(df, layout).select(*POINT_COLUMNS, "extrema", "extrema_index")
                             for df, layout in _parts(validated)])
@@ -127,7 +132,7 @@ def series_turn_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 def plateau_spans(spark: SparkSession, tables: str) -> DataFrame:
     """Extent of every peak and trough plateau: first and last x, points, value and width."""
-    annotated = annotate_series_points(spark, tables).where(F.col("extrema").isNotNull())
+    annotated = labelled_points(spark, tables).where(F.col("extrema").isNotNull())
     spans = annotated.groupBy("series_id", "extrema_index").agg(
         F.min("extrema").alias("extrema"), F.min("x").alias("first_x"), F.max("x").alias("last_x"),
         F.count(F.lit(1)).alias("n_points"), F.min("y").alias("y"))

@@ -19,9 +19,9 @@ from ridgeline.operators.ordered import (
     DEFAULT_ROWS_PER_BUCKET, FillForward, Prev, SeriesLayout, scan, split_by_size, union_parts,
 )
 from ridgeline.operators.points import annotate_series
-from ridgeline.plans.lineage import checkpoint
+from ridgeline.plans.lineage import checkpoint, work_dir, written
 from ridgeline.sources.quotes import (
-    SERIES_COLUMNS, band_series, clean_quotes, judged_quotes, quarantined_quotes, read_table,
+    QUOTE_SCHEMA, SERIES_COLUMNS, band_series, clean_quotes, judged_quotes, quarantined_quotes, read_table,
 )
 
 BAND_COLUMNS = ["instrument", "ts", "x", "hi", "low"]
@@ -53,14 +53,29 @@ def _each(parts, fn) -> DataFrame:
     return union_parts([fn(df, layout) for df, layout in parts])
 
 
+def validate_quote_log(spark: SparkSession, quotes_path: str, instruments: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
+    """Split a quote log into its valid and its rejected quotes, one per distinct tick_id.
+
+    They are written to the new folders ``<output>/clean`` and ``<output>/quarantine``, and returned as read back.
+    """
+    judged = judged_quotes(spark.read.schema(QUOTE_SCHEMA).parquet(quotes_path), instruments)
+    return (written(spark, lambda: clean_quotes(judged), "clean", f"{output}/clean"),
+            written(spark, lambda: quarantined_quotes(judged), "quarantine", f"{output}/quarantine"))
+
+
+def _validated_log(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
+    return validate_quote_log(spark, f"{tables.rstrip('/')}/quote_ticks.parquet", read_table(spark, tables, "instruments"),
+                              work_dir(spark, "quote-log"))
+
+
 def clean_quote_ticks(spark: SparkSession, tables: str) -> DataFrame:
     """Valid quotes, one per distinct tick_id, with normalised instrument codes."""
-    return clean_quotes(_judged(spark, tables))
+    return _validated_log(spark, tables)[0]
 
 
 def quarantine_quote_ticks(spark: SparkSession, tables: str) -> DataFrame:
     """Rejected quotes, one per distinct tick_id, with the first failing reason."""
-    return quarantined_quotes(_judged(spark, tables))
+    return _validated_log(spark, tables)[1]
 
 
 def tick_band_series(spark: SparkSession, tables: str) -> DataFrame:
@@ -196,23 +211,24 @@ def _annotated_quotes(spark, tables, min_distance=0.0, **stop):
     return out.join(labels, "tick_id", "left")
 
 
-def annotate_tick_bands(spark: SparkSession, tables: str) -> DataFrame:
-    """Every distinct quote, labelled when it is a confirmed band peak or trough."""
-    return _annotated_quotes(spark, tables)
+def annotate_tick_bands(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Every distinct quote, labelled when it is a confirmed band peak or trough, as a table written to ``output``."""
+    return written(spark, lambda: _annotated_quotes(spark, tables), "annotated-quotes", output)
 
 
-def annotate_tick_bands_min_swing(spark: SparkSession, tables: str) -> DataFrame:
+def annotate_tick_bands_min_swing(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """As annotate_tick_bands, pruning with each instrument's own minimum swing."""
-    return _annotated_quotes(spark, tables, min_distance="_min_swing")
+    return written(spark, lambda: _annotated_quotes(spark, tables, "_min_swing"), "annotated-quotes", output)
 
 
-def annotate_band_converged(spark: SparkSession, tables: str) -> DataFrame:
+def annotate_band_converged(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """As annotate_tick_bands_min_swing, pruning each instrument until a round removes nothing.
 
     Turns then alternate, and each swing exceeds the instrument's minimum.  A
     set that shrinks below four turns is final as it is.
     """
-    return _annotated_quotes(spark, tables, min_distance="_min_swing", converge=True, final_below=4)
+    return written(spark, lambda: _annotated_quotes(spark, tables, "_min_swing", converge=True, final_below=4),
+                   "annotated-quotes", output)
 
 
 def pruning_round_counts(spark: SparkSession, tables: str) -> DataFrame:

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from ridgeline.functions.columns import epoch_seconds
 
-QUOTE_COLUMNS = ["tick_id", "instrument", "venue", "ts", "received_at", "bid", "ask",
-                 "bid_size", "ask_size", "condition", "source_file"]
+# The quote log as its feed declares it.
+QUOTE_SCHEMA = ("tick_id bigint, instrument string, venue string, ts timestamp, received_at timestamp, "
+                "bid double, ask double, bid_size bigint, ask_size bigint, condition string, source_file string")
+QUOTE_COLUMNS = [column.split()[0] for column in QUOTE_SCHEMA.split(", ")]
 
 # Reasons a quote cannot enter band detection, in the order they are tested.
 REASONS = ["unknown_instrument", "missing_ts", "missing_price", "nonpositive_price", "crossed"]

@@ -29,10 +29,7 @@ from ridgeline.operators.ordered import split_by_size, union_parts
 from ridgeline.operators.points import annotate_series
 from ridgeline.plans.keyed_tables import KeyedHistory, KeyedTable, touched_parts
 from ridgeline.plans.lineage import checkpoint as save, scratch_tables
-from ridgeline.sources.quotes import band_series, clean_quotes, judged_quotes, quarantined_quotes
-
-QUOTE_SCHEMA = ("tick_id bigint, instrument string, venue string, ts timestamp, received_at timestamp, "
-                "bid double, ask double, bid_size bigint, ask_size bigint, condition string, source_file string")
+from ridgeline.sources.quotes import QUOTE_SCHEMA, band_series, clean_quotes, judged_quotes, quarantined_quotes
 
 TABLE_SCHEMAS = {
     "band": "instrument string, ts timestamp, tick_id bigint, hi double, low double, extrema string",

@@ -31,3 +31,13 @@ def test_nested_blocks_keep_and_threads(spark):
     # tables written outside any block, kept ones, and another thread's are left
     assert os.path.isdir(_folder(outside)) and os.path.isdir(_folder(kept)) and os.path.isdir(_folder(other[0]))
     assert sorted(r.id for r in kept.collect()) == list(range(5))
+
+
+def test_results_are_written_where_asked_and_leave_nothing_else(spark, scratch):
+    from ridgeline.plans.lineage import checkpoint, checkpoint_dir, written
+
+    folder = checkpoint_dir(spark).removeprefix("file:") + "/ridgeline-tables"
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    table = written(spark, lambda: checkpoint(spark.range(3)).withColumnRenamed("id", "n"), "numbers", scratch + "/numbers")
+    assert sorted(r.n for r in spark.read.parquet(scratch + "/numbers").collect()) == [0, 1, 2] == sorted(r.n for r in table.collect())
+    assert set(os.listdir(folder)) == before

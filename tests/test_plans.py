@@ -18,7 +18,7 @@ def test_quote_scan_reads_only_needed_columns(spark, data_dir):
 
 
 def test_keyed_point_job_never_gathers_one_partition(spark, data_dir):
-    plan = _plan(point_jobs.annotate_series_points(spark, os.path.join(data_dir, "sf0.001")))
+    plan = _plan(point_jobs.labelled_points(spark, os.path.join(data_dir, "sf0.001")))
     assert "SinglePartition" not in plan
     assert "hashpartitioning(series_id" in plan
 
