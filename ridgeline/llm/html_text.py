@@ -22,17 +22,21 @@ from ridgeline.llm.batches import append_columns
 # A comment, an element whose content isn't markup, a declaration, or a tag.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|iframe|textarea|title|svg|math|object|select)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<svg(?=[\s/>])[^>]*/>"
+    r"|<(script|style|noscript|template|iframe|textarea|title|svg|object|select|annotation|annotation-xml)(?=[\s/>])[^>]*>"
+    r".*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*(?:>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)",
     re.S | re.I,
 )
 LABELS = re.compile(r"(?<![\w-])(class|id|role|aria-label)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
-HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
+ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set(
-    "a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split()
+    """a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var
+    math semantics mrow mi mn mo ms mtext mspace mfrac msqrt mroot mstyle merror mpadded mphantom msub msup msubsup munder mover
+    munderover mmultiscripts mtable mtr mtd""".split()
 )
 SPACES = {"br", "wbr", "img"}
 OUTSIDE = set("nav footer aside form button menu dialog head".split())
@@ -58,18 +62,45 @@ PUNCTUATION = re.compile(r"[.,;:!?…。、！？；：，]")
 THRESHOLD = 0.02
 #: An element that isn't an article by its name must hold this part of the content to count as one.
 HELD = 0.9
+#: Elements that say something about all text within them.
+TELLING = {"article", "main", "section"} | HEADINGS
 DIVISIONS = set("html body div td center".split())
 
 
-@dataclass
+@dataclass(slots=True)
+class Element:
+    """A block element of the page."""
+
+    tag: str
+    parent: Element | None
+    #: Its number, by the order in which elements begin.
+    place: int
+    #: The number of its path of tags; elements with equal paths share it.
+    path: int
+    #: The telling elements among it and those around it.
+    around: frozenset[str]
+    outside: bool
+    #: The number of the outermost element around it whose id alone speaks against it, or 0.
+    doubt: int
+
+
+@dataclass(slots=True)
 class Block:
-    path: tuple[str, ...]
-    #: The number of each element on the path, by the order in which they begin.
-    places: tuple[int, ...]
+    element: Element
     text: str
     linked: int
-    #: The number of the outermost element around it whose id alone speaks against it, or 0.
-    doubt: int
+
+    @property
+    def own(self) -> int:
+        """Its letters that aren't in links."""
+        return max(len(self.text) - self.linked, 0)
+
+
+def _hidden(attributes: str) -> bool:
+    if "hidden" not in attributes.lower() and "display" not in attributes.lower():
+        return False
+    values = {name.lower(): value.strip("\"'").lower() for name, value in ATTRIBUTE.findall(attributes)}
+    return "hidden" in values or values.get("aria-hidden") == "true" or "display:none" in "".join(values.get("style", "").split())
 
 
 def _labels(attributes: str) -> Iterator[tuple[str, set[str]]]:
@@ -82,47 +113,53 @@ def _labels(attributes: str) -> Iterator[tuple[str, set[str]]]:
                 yield name.lower(), words
 
 
-def _outside(tag: str, attributes: str, path: tuple[str, ...]) -> tuple[bool, bool]:
+def _outside(tag: str, attributes: str, around: frozenset[str]) -> tuple[bool, bool]:
     """Whether an element by its name or labels holds something else than the article, and whether that is in doubt.
 
-    Ids are often made from headings, so inside an article or section an id alone doesn't decide.
+    Ids are often made from headings, so inside an article or section an id alone doesn't decide.  In a line of
+    text, "comment" is a part of a program.
     """
-    if tag in OUTSIDE or tag == "header" and "article" not in path and "main" not in path:
+    if tag in OUTSIDE or tag == "header" and "article" not in around and "main" not in around:
         return True, False
     if not attributes:
         return False, False
-    if HIDDEN.search(attributes):
+    if _hidden(attributes):
         return True, False
     if tag in HEADINGS or tag in ("html", "body", "article", "main"):
         return False, False
-    labels = list(_labels(attributes))
-    inside = tag == "section" or tag in INLINE or not {"article", "main", "section"}.isdisjoint(path)
+    labels = [(name, words) for name, words in _labels(attributes) if tag not in INLINE or words.isdisjoint(REPLIES)]
+    inside = tag == "section" or tag in INLINE or not {"article", "main", "section"}.isdisjoint(around)
     sure = any(name != "id" or not inside or not words.isdisjoint(REPLIES) for name, words in labels)
     return sure, bool(labels) and not sure
 
 
-def blocks_of(page: str) -> Iterator[Block]:
-    """The page's blocks of text in order, without elements that are never content."""
-    # Open block elements, whether they are outside the article, the outermost one in doubt, and their numbers.
-    stack: list[tuple[str, bool, int, int]] = []
+def blocks_of(page: str) -> tuple[list[Block], list[Element]]:
+    """The page's blocks of text in order, without elements that are never content, and all its block elements."""
+    here = Element("", None, 0, 0, frozenset(), False, 0)
+    blocks, elements, paths, open_tags = [], [here], {}, Counter()
     inline_outside: list[str] = []
     parts: list[str] = []
-    linked, in_link, at, begun = 0, False, 0, 0
+    linked, in_link, at = 0, False, 0
 
-    def block() -> Iterator[Block]:
+    def end_block() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            yield Block(tuple(tag for tag, *_ in stack), tuple(place for *_, place in stack), text, linked, stack[-1][2] if stack else 0)
+            blocks.append(Block(here, text, linked))
         parts.clear()
         linked = 0
 
     def take(text: str) -> None:
         nonlocal linked
-        if text and not inline_outside and not (stack and stack[-1][1]):
+        if text and not inline_outside and not here.outside:
             parts.append(text)
             linked += len(text) if in_link else 0
 
+    def leave() -> None:
+        nonlocal here
+        open_tags[here.tag] -= 1
+        here = here.parent
+
     for found in MARKUP.finditer(page):
         take(page[at : found.start()])
         at = found.end()
@@ -137,71 +174,85 @@ def blocks_of(page: str) -> Iterator[Block]:
             if inline_outside:
                 if tag == inline_outside[0]:
                     inline_outside.pop() if closing else inline_outside.append(tag)
-            elif not closing and _outside(tag, attributes, ())[0]:
+            elif not closing and _outside(tag, attributes, frozenset())[0]:
                 inline_outside.append(tag)
         else:
-            yield from block()
+            end_block()
             inline_outside.clear()
-            names = [name for name, *_ in stack]
             if closing:
-                if tag in names:
-                    del stack[len(names) - 1 - names[::-1].index(tag) :]
+                if open_tags[tag]:
+                    while here.tag != tag:
+                        leave()
+                    leave()
                 continue
-            if "p" in names[-1:]:
-                stack.pop()
-            elif names and names[-1] in ENDED_BY.get(tag, ()):
-                stack.pop()
+            if here.tag == "p" or here.tag in ENDED_BY.get(tag, ()):
+                leave()
             if tag not in VOID:
-                path = tuple(name for name, *_ in stack)
-                begun += 1
-                _, above, doubt, _ = stack[-1] if stack else ("", False, 0, 0)
-                outside, doubted = _outside(tag, attributes, path)
-                stack.append((tag, above or outside, doubt or (begun if doubted else 0), begun))
+                outside, doubted = _outside(tag, attributes, here.around)
+                around = here.around | {tag} if tag in TELLING and tag not in here.around else here.around
+                path, place = paths.setdefault((here.path, tag), len(paths) + 1), len(elements)
+                doubt = here.doubt or (place if doubted else 0)
+                here = Element(tag, here, place, path, around, here.outside or outside, doubt)
+                elements.append(here)
+                open_tags[tag] += 1
     take(page[at:])
-    yield from block()
+    end_block()
+    return blocks, elements
 
 
-def _container(blocks: list[Block], weights: list[float]) -> tuple[int, str]:
-    """Number and name of the element that holds the content: an article, or the innermost division with nearly all of it."""
-    held, tags = Counter(), {}
+def _container(blocks: list[Block], weights: list[float], elements: list[Element]) -> Element:
+    """The element that holds the content: an article, or the innermost division with nearly all of it."""
+    held = [0.0] * len(elements)
     for block, weight in zip(blocks, weights):
-        for tag, place in zip(block.path, block.places):
-            held[place] += weight
-            tags[place] = tag
+        held[block.element.place] += weight
+    # Elements begin after those around them.
+    for element in reversed(elements[1:]):
+        held[element.parent.place] += held[element.place]
     total = sum(weights)
     for name in ("article", "main"):
-        for place in sorted(held):
-            if tags[place] == name and 2 * held[place] > total:
-                return place, name
+        for element in elements:
+            if element.tag == name and 2 * held[element.place] > total:
+                return element
+    around = {element.place for element in elements if element.tag in DIVISIONS and held[element.place] >= HELD * total}
     # A title stands above the text, often in a division around it; a linked one names the site.
-    title = next((block.places for block in blocks if "h1" in block.path and not block.linked), None)
-    around = [p for p in held if tags[p] in DIVISIONS and held[p] >= HELD * total and (title is None or p in title)]
-    return (max(around), tags[max(around)]) if around else (0, "")
+    title = next((block.element for block in blocks if "h1" in block.element.around and not block.linked), None)
+    if title:
+        above = set()
+        while title:
+            above.add(title.place)
+            title = title.parent
+        around &= above
+    return elements[max(around, default=0)]
 
 
-def _refuted(part: list[Block], content: set[tuple[str, ...]]) -> bool:
+def _refuted(part: list[Block], content: set[int]) -> bool:
     """Whether a part in doubt is the article's after all: not mostly links, and with a heading or a path of content."""
     if 2 * sum(block.linked for block in part) > sum(len(block.text) for block in part):
         return False
-    return not HEADINGS.isdisjoint(part[0].path) or any(block.path in content for block in part)
+    return not HEADINGS.isdisjoint(part[0].element.around) or any(block.element.path in content for block in part)
 
 
 def main_text(page: str) -> str:
     """The article's blocks in page order, joined by line feeds; an empty text if there is none."""
-    blocks = list(blocks_of(page))
-    if any("article" in block.path for block in blocks):
-        blocks = [block for block in blocks if "article" in block.path]
-    totals: dict[tuple[str, ...], list[float]] = {}
+    blocks, elements = blocks_of(page)
+    inside = [block for block in blocks if "article" in block.element.around]
+    if inside:
+        # Where most text is in no article element, such elements are teasers of other stories.
+        teasers = 2 * sum(block.own for block in inside) < sum(block.own for block in blocks)
+        blocks = [block for block in blocks if "article" not in block.element.around] if teasers else inside
+    totals: dict[int, list[float]] = {}
+    above: dict[int, int] = {}
     for block in blocks:
-        total = totals.setdefault(block.path, [0.0, 0.0, 0.0])
-        total[0] += len(block.text) - min(block.linked, len(block.text))
+        total = totals.setdefault(block.element.path, [0.0, 0.0, 0.0])
+        above[block.element.path] = block.element.parent.path if block.element.parent else -1
+        total[0] += block.own
         total[1] += len(PUNCTUATION.findall(block.text))
         total[2] += 1
     paths = list(totals)
     ratios = [(length / count, marks / count) for length, marks, count in totals.values()]
     scores = {}
     for k, path in enumerate(paths):
-        beside = [j for j in (k - 1, k + 1) if 0 <= j < len(paths) and paths[j][:-1] == path[:-1]]
+        beside = [j for j in (k - 1, k + 1) if 0 <= j < len(paths) and above[paths[j]] == above[path]]
         length, marks = (
             (2 * ratios[k][part] + sum(ratios[j][part] for j in beside)) / (2 + len(beside)) for part in (0, 1)
         )
@@ -210,21 +261,23 @@ def main_text(page: str) -> str:
     content = {path for path in paths if scores[path] >= least and scores[path] > 0}
     if not content:
         # An article may be a list of links.
-        return "\n".join(block.text for block in blocks if "article" in block.path)
+        return "\n".join(block.text for block in blocks if "article" in block.element.around)
     doubted: dict[int, list[Block]] = {}
     for block in blocks:
-        if block.doubt:
-            doubted.setdefault(block.doubt, []).append(block)
+        if block.element.doubt:
+            doubted.setdefault(block.element.doubt, []).append(block)
     dropped = {doubt for doubt, part in doubted.items() if not _refuted(part, content)}
-    blocks = [block for block in blocks if block.doubt not in dropped]
-    weights = [len(block.text) - min(block.linked, len(block.text)) if block.path in content else 0 for block in blocks]
-    place, name = _container(blocks, weights)
+    blocks = [block for block in blocks if block.element.doubt not in dropped]
+    holder = _container(blocks, [block.own if block.element.path in content else 0 for block in blocks], elements)
     # Where only the page itself holds all content, links beside it are navigation.
-    whole_page = name in ("", "html", "body")
+    whole_page = holder.tag in ("", "html", "body")
+    held = [False] * len(elements)
+    for element in elements:
+        held[element.place] = element is holder or element.parent is not None and held[element.parent.place]
     return "\n".join(
         block.text
         for block in blocks
-        if block.path in content or (whole_page or place in block.places) and not (whole_page and 2 * block.linked > len(block.text))
+        if block.element.path in content or held[block.element.place] and not (whole_page and 2 * block.linked > len(block.text))
     )
 
 

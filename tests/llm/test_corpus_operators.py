@@ -4,6 +4,7 @@ import base64
 import hashlib
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -278,6 +279,36 @@ def test_ids_made_from_headings_keep_their_sections():
     assert html_text.main_text(page).split("\n")[1:] == ["Related work", "Short text", "12", "Search", "Trees", "Comments"]
 
 
+@pytest.mark.parametrize(
+    "part, expected",
+    [
+        ('<section title="The hidden costs of tea"><p>Leaves cost more.</p></section>', "Leaves cost more."),
+        ('<p>See <a href="/x" title="a hidden gem">this</a> too.</p>', "See this too."),
+        ('<p>Go <svg class="i"/>on <svg><text>x</text></svg>now.</p>', "Go on now."),
+        ("<title-bar>A bar.</title-bar>", "A bar."),
+        ('<pre><code>x = 1 <span class="token comment"># one</span></code></pre>', "x = 1 # one"),
+        ("<p>So <math><mi>a</mi><mo>=</mo><mn>2</mn><annotation>a=2</annotation></math> holds.</p>", "So a=2 holds."),
+        ('<p hidden>no</p><p style="color:red; display : none">no</p><p aria-hidden="true">no</p><p>Yes.</p>', "Yes."),
+    ],
+)
+def test_markup_inside_an_article_loses_no_text(part, expected):
+    long = "A long sentence, with some marks; it goes on and on. " * 12
+    page = f"<body><nav>Home</nav><article><p>{long}</p>{part}<p>{long}</p></article></body>"
+    assert html_text.main_text(page).split("\n") == [long.strip(), expected, long.strip()]
+
+
+def test_a_teaser_does_not_replace_the_article():
+    long = "A long sentence, with some marks; it goes on and on. " * 12
+    page = f'<main><h1>Tea</h1><p>{long}</p><article class="card"><p>Next story</p></article></main>'
+    assert html_text.main_text(page) == f"Tea\n{long.strip()}"
+
+
+def test_unclosed_elements_take_linear_time():
+    begin = time.perf_counter()
+    assert html_text.main_text("<div>Some text." * 20_000).count("\n") == 19_999
+    assert time.perf_counter() - begin < 10
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     for operator in (substring_dedup.remove_repeats, ngram_join.similar_groups, packing.pack_documents,
