@@ -159,6 +159,7 @@ def similar_groups(
     A document's set holds its distinct ``n``-grams of words (what ASCII white space separates, A-Z lower-cased),
     or all its words as one if they are fewer than ``n``.  Returns all input columns, ``n_shingles`` (the size of
     the set) and ``component_id`` (the smallest id in the group); input columns of these names are replaced.
+    Names that begin with an underscore are the operator's own.
 
     A null text, or one without words, is linked with nothing.  A document without an id takes part, and a
     group without any id has a null ``component_id``.  Repeated rows link with each other as copies do.

@@ -211,39 +211,42 @@ def accepted_codes(candidates: DataFrame) -> dict[str, list[int]]:
 
 
 def find_personal_data(documents: DataFrame, text: str = "text") -> DataFrame:
-    """Add ``spans`` to every document: an array of (kind, start, end, base), by kind as in ``KINDS``, then start.
+    """The ``spans`` of every document: an array of (kind, start, end, base), by kind as in ``KINDS``, then start.
 
+    They come beside all input columns but the text, which isn't carried through the search.
     Positions count code points, and an end is exclusive.  ``base`` marks valid strict matches, which always
-    count; the others are loose candidates that the model accepts and that no base span overlaps.  A null or empty text has an empty array.  An input column ``spans`` is replaced.
+    count; the others are loose candidates that the model accepts and that no base span overlaps.  A null or
+    empty text has an empty array.  An input column ``spans`` is replaced.  Names that begin with an underscore
+    are the operator's own.
     """
     rows = documents.drop("spans").withColumn("_row", F.monotonically_increasing_id())
     kept = [c for c in documents.columns if c not in ("spans", text)]
     # One pass over the texts: what follows needs the candidates alone.
-    found = checkpoint(rows.select(*kept, "_row", F.explode_outer(_candidates(F.coalesce(text, F.lit("")))).alias("c")))
-    codes = accepted_codes(found.select("c.*").where("strict is not null"))
+    found = checkpoint(rows.select(*kept, "_row", F.explode_outer(_candidates(F.coalesce(text, F.lit("")))).alias("_c")))
+    codes = accepted_codes(found.select("_c.*").where("strict is not null"))
 
-    by_pattern = Window.partitionBy("_row", "c.pattern").orderBy("c.at")
-    end = F.sum(F.col("c.gap") + F.col("c.length")).over(by_pattern)
-    accepted = reduce(lambda a, b: a | b, ((F.col("c.kind") == kind) & F.col("c.code").isin(some) for kind, some in codes.items()))
+    by_pattern = Window.partitionBy("_row", "_c.pattern").orderBy("_c.at")
+    end = F.sum(F.col("_c.gap") + F.col("_c.length")).over(by_pattern)
+    accepted = reduce(lambda a, b: a | b, ((F.col("_c.kind") == kind) & F.col("_c.code").isin(some) for kind, some in codes.items()))
     span = F.struct(
-        F.array_position(F.array(*map(F.lit, KINDS)), F.col("c.kind")).alias("order"),
-        (F.col("end") - F.col("c.length")).alias("start"),
-        "end",
-        F.col("c.kind").alias("kind"),
-        F.col("c.strict").alias("base"),
+        F.array_position(F.array(*map(F.lit, KINDS)), F.col("_c.kind")).alias("order"),
+        (F.col("_end") - F.col("_c.length")).alias("start"),
+        F.col("_end").alias("end"),
+        F.col("_c.kind").alias("kind"),
+        F.col("_c.strict").alias("base"),
     )
-    counts = F.when(F.col("c.valid") | (~F.col("c.strict") & accepted), span)
+    counts = F.when(F.col("_c.valid") | (~F.col("_c.strict") & accepted), span)
     grouped = (
         found.repartition("_row")
-        .withColumn("end", end)
+        .withColumn("_end", end)
         .groupBy("_row")
-        .agg(*[F.first(c).alias(c) for c in kept], F.sort_array(F.collect_list(counts)).alias("all"))
+        .agg(*[F.first(c).alias(c) for c in kept], F.sort_array(F.collect_list(counts)).alias("_all"))
     )
-    base = F.filter("all", lambda s: s["base"])
+    base = F.filter("_all", lambda s: s["base"])
     more = F.filter(
-        "all",
+        "_all",
         lambda s: ~s["base"]
-        & ~F.exists("all", lambda b: b["base"] & (b["start"] < s["end"]) & (s["start"] < b["end"])),
+        & ~F.exists("_all", lambda b: b["base"] & (b["start"] < s["end"]) & (s["start"] < b["end"])),
     )
     both = F.when(F.size(more) > 0, F.sort_array(F.concat(base, more))).otherwise(base)
     spans = F.transform(both, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["base"].alias("base")))
@@ -251,7 +254,7 @@ def find_personal_data(documents: DataFrame, text: str = "text") -> DataFrame:
 
 
 def _merged(spans: DataFrame) -> DataFrame:
-    """One array ``cuts`` of (start, end, kind) for each ``_row``: overlapping spans are one, of the widest one's kind."""
+    """One array ``_cuts`` of (start, end, kind) for each ``_row``: overlapping spans are one, of the widest one's kind."""
     earlier = Window.partitionBy("_row").orderBy("start", "end", "kind")
     reached = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     begins = spans.withColumn("new", F.coalesce(F.col("start") >= reached, F.lit(True)).cast("int"))
@@ -260,7 +263,7 @@ def _merged(spans: DataFrame) -> DataFrame:
         .groupBy("_row", "part")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.max_by("kind", F.struct(F.col("end") - F.col("start"), "kind")).alias("kind"))
         .groupBy("_row")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind"))).alias("cuts"))
+        .agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind"))).alias("_cuts"))
     )
 
 
@@ -298,7 +301,7 @@ def redact(documents: DataFrame, text: str = "text") -> DataFrame:
     found = find_personal_data(rows.select("_number", text), text)
     spans = found.select(F.col("_number").alias("_row"), F.explode("spans").alias("s")).select("_row", "s.*")
     cuts = _merged(spans).withColumnRenamed("_row", "_number")
-    replaced = F.when(F.col("cuts").isNull(), F.col(text)).otherwise(_replaced(F.col(text), F.col("cuts")))
+    replaced = F.when(F.col("_cuts").isNull(), F.col(text)).otherwise(_replaced(F.col(text), F.col("_cuts")))
     return rows.join(cuts, "_number", "left").withColumn(text, replaced).select(documents.columns)
 
 

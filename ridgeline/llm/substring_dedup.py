@@ -118,7 +118,7 @@ def _possible_repeats(text: str, min_words: int):
             words, counts = _word_hashes(texts_of(batch, text))
             docs = np.repeat(np.arange(len(counts)), counts)
             starts, names, _ = window_names(words, docs, min_words)
-            single = batch.column("single").flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+            single = batch.column("_single").flatten().to_numpy(zero_copy_only=False).astype(np.int64)
             starts = starts[~np.isin(names.view(np.int64), single)]
             content = sequence_hash(words, starts, min_words)
             doc = docs[starts]
@@ -162,7 +162,7 @@ def _cut(text: str, min_words: int, names: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text):
             kept_texts, totals, removed = [], [], []
-            for one, spans in zip(texts_of(batch, text), batch.column("spans").to_pylist()):
+            for one, spans in zip(texts_of(batch, text), batch.column("_spans").to_pylist()):
                 words = words_of(one)
                 totals.append(len(words))
                 if spans:
@@ -212,7 +212,7 @@ def remove_repeats(documents: DataFrame, min_words: int = 20, text: str = "text"
         .agg(F.sum("copies").alias("copies"), F.min("_row").alias("_row"))
         .where("copies = 1")
         .groupBy("_row")
-        .agg(F.collect_list("name").alias("single"))
+        .agg(F.collect_list("name").alias("_single"))
     )
     windows = (
         # With all columns, so that both joins read the same exchange of the texts.
@@ -226,7 +226,7 @@ def remove_repeats(documents: DataFrame, min_words: int = 20, text: str = "text"
         windows.withColumn("first", F.min(place).over(Window.partitionBy("content", "later")))
         .where(F.col("later") | (place > F.col("first")))
         .groupBy("_row")
-        .agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
+        .agg(F.collect_list(F.struct("start", "windows")).alias("_spans"))
     )
     fields = StructType([*documents.schema.fields]).add("kept_text", "string").add("n_words", "long").add("n_removed", "long")
     return dealt.join(spans, "_row", "left").mapInArrow(_cut(text, min_words, documents.columns), fields)

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ridgeline.llm.batches import slices, texts_of
+from ridgeline.plans.lineage import checkpoint
 from ridgeline.plans.lineage import work_dir
 
 LINE = "\r\n"
@@ -109,6 +110,8 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> N
         F.coalesce("html", F.lit("")).alias("html"),
         F.monotonically_increasing_id().alias("number"),
     ).withColumn("payload", F.sha2("html", 256))
+    # Written once, so that a row keeps its number in both places where it is read.
+    rows = checkpoint(rows)
     place = F.struct(F.col("page_id").isNull().alias("last"), "page_id", "number")
     shared = (
         rows.where(F.octet_length("html") >= min_revisit_bytes)
