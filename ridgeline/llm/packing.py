@@ -22,6 +22,8 @@ from ridgeline.llm.batches import slices, texts_of
 from ridgeline.llm.word_bpe import read_tokenizer, shared_encoder
 
 END_ID = 2
+#: Words that a worker remembers.  Without a lexicon, each one it forgets is merged again.
+CACHE_WORDS = 800_000
 ID_BYTES = 4
 
 
@@ -53,12 +55,14 @@ class Packer:
     def place(self, piece: Piece) -> list[Piece] | None:
         """Put a piece of at most one window into the best window; return that window if it is full now."""
         size = len(piece)
-        after = self.counts[size:].copy()  # by the level before: what the window's next level holds
-        after[-1] = -1  # a full window no longer counts
-        change = 2 * (after - self.counts[: len(after)])
-        change[self.counts[: len(after)] == 0] = np.iinfo(np.int64).max
-        # A new window only adds to a level.
-        change[0] = 2 * after[0] if len(after) > 1 else -1
+        # By a window's level now: the windows there, and those at the level it would reach.
+        before, after = self.counts[: self.window + 1 - size], self.counts[size:]
+        # One window less at the one level and one more at the other change the squares by this much.
+        change = 2 * (after - before) + 2
+        # A full window no longer counts, and a new one only adds.
+        change[-1] = 1 - 2 * before[-1]
+        change[before == 0] = np.iinfo(np.int64).max
+        change[0] = 2 * after[0] + 1 if len(after) > 1 else 0
         level = len(change) - 1 - int(change[::-1].argmin())
         pieces = self.open[level].pop() if level else []
         self.counts[level] -= bool(level)
@@ -139,7 +143,7 @@ def pack_documents(
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], schema.names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared_encoder(tokenizer.value)
+        encoder = shared_encoder(tokenizer.value, cache_words=CACHE_WORDS)
 
         def encoded() -> Iterator[tuple[int | None, bytes]]:
             for batch in slices(batches, text):

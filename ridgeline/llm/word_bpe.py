@@ -47,8 +47,8 @@ def byte_letters() -> list[str]:
 class WordEncoder:
     """Encodes texts with the vocabulary in ``source``, the text of a tokenizer file."""
 
-    def __init__(self, source: str, lexicon: Lexicon | None = None):
-        self.source = source
+    def __init__(self, source: str, lexicon: Lexicon | None = None, cache_words: int = CACHE_WORDS):
+        self.source, self.cache_words = source, cache_words
         parsed = json.loads(source)
         self.ids: dict[str, int] = parsed["model"]["vocab"]
         self.special = {token["content"]: token["id"] for token in parsed["added_tokens"]}
@@ -106,11 +106,11 @@ class WordEncoder:
     def encode_words(self, words: Iterable[str]) -> None:
         """Make sure that the cache holds these words, as little-endian 32-bit ids."""
         new = list(set(words).difference(self.cache))
-        if len(self.cache) + len(new) > CACHE_WORDS:
+        if len(self.cache) + len(new) > self.cache_words:
             self.cache.clear()
             new = list(set(words))
         pieces = self.pieces
-        if len(pieces) > CACHE_WORDS:
+        if len(pieces) > self.cache_words:
             pieces.clear()
         known = self.lexicon.find(new) if self.lexicon else [None] * len(new)
         for word, ids in zip(new, known):
@@ -144,16 +144,16 @@ class WordEncoder:
 
 
 # One encoder for each vocabulary and lexicon in a worker process, so that its cache outlives a task.
-_encoders: dict[tuple[int, str | None], WordEncoder] = {}
+_encoders: dict[tuple[int, str | None, int], WordEncoder] = {}
 
 
-def shared_encoder(source: str, lexicon_file: str | None = None) -> WordEncoder:
+def shared_encoder(source: str, lexicon_file: str | None = None, cache_words: int = CACHE_WORDS) -> WordEncoder:
     """This process's encoder for a tokenizer file's text and a lexicon that ``SparkFiles`` holds."""
-    key = hash(source), lexicon_file
+    key = hash(source), lexicon_file, cache_words
     if key not in _encoders:
         _encoders.clear()
         lexicon = Lexicon(_map_arrays(SparkFiles.get(lexicon_file))) if lexicon_file else None
-        _encoders[key] = WordEncoder(source, lexicon)
+        _encoders[key] = WordEncoder(source, lexicon, cache_words)
     return _encoders[key]
 
 

@@ -138,6 +138,22 @@ def test_packed_sequences_hold_every_id_once(documents, texts, tokenizer):
         assert [i for _, part in sorted(pieces[doc_id]) for i in part] == ids
 
 
+def test_pieces_go_where_squared_counts_stay_smallest():
+    """Against trying every open window and a new one."""
+    pick, packer = random.Random(11), packing.Packer(12)
+    for _ in range(3000):
+        size = pick.randint(1, 12)
+        options = []
+        for level in [0, *[k for k in range(1, 13 - size) if packer.counts[k]]]:
+            counts = packer.counts.copy()
+            counts[level] -= level > 0
+            counts[level + size] += level + size < 12
+            options.append(int((counts**2).sum()))
+        full = packer.place(packing.Piece(1, 0, bytes(4 * size), size))
+        assert int((packer.counts**2).sum()) == min(options)
+        assert full is None or sum(map(len, full)) == 12
+
+
 def test_toxic_documents_are_found_by_learned_words(spark):
     pick = random.Random(3)
     plain = [f"word{k}" for k in range(200)]
