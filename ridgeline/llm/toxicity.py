@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ridgeline.llm.batches import append_columns, slices, texts_of
+from ridgeline.plans.lineage import checkpoint
 
 # Closed word classes in English, German, French and Spanish.
 TARGETS = """you your yourself he she they them him her people
@@ -205,15 +206,23 @@ def held_out(doc_id: str | Column = "doc_id") -> Column:
     return F.coalesce(F.pmod(F.crc32(F.col(doc_id).cast("string").cast("binary")), F.lit(4)) == 2, F.lit(True))
 
 
-def train_on_tables(spark: SparkSession, documents: DataFrame, tables_dir: str) -> ToxicityModel:
-    """Train on those of ``documents`` that ``labels`` covers and that aren't held out."""
+def train_on_tables(spark: SparkSession, documents: DataFrame, tables_dir: str, max_documents: int = 20_000) -> ToxicityModel:
+    """Train on those of ``documents`` that ``labels`` covers and that aren't held out.
+
+    ``max_documents`` labels at most are used, chosen by a hash of their ids before any text is read.
+    """
     labels = (
         spark.read.parquet(f"{tables_dir}/labels.parquet")
-        .where(~held_out())
+        .where(~held_out() & F.col("toxic").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.max("toxic").alias("toxic"))
+        .orderBy(F.xxhash64("doc_id"), "doc_id")
+        .limit(max_documents)
     )
-    return train(documents.select("doc_id", "text").join(labels, "doc_id").select("text", "toxic"))
+    # The chosen labels are few, whatever the size of the tables, so the texts needn't be shuffled.
+    chosen = documents.select("doc_id", "text").join(F.broadcast(labels), "doc_id").select("text", "toxic")
+    # Training reads the sample several times.
+    return train(checkpoint(chosen), max_documents)
 
 
 def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
