@@ -27,6 +27,8 @@ from ridgeline.plans.lineage import checkpoint
 HASHES = 2**63
 #: The part of all n-grams that the first pass counts.  It changes the work, not the result.
 COUNTED = int(0.4 * HASHES)
+#: Characters of text that a task works on at once.  A text becomes hundreds of rows, so this stays small.
+SLICE_CHARS = 200_000
 #: Sets in a block; two blocks meet in one task.
 BLOCK = 512
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
@@ -63,7 +65,7 @@ def _count_rows(text: str, n: int):
     """A row (gram, row, 0) for each counted n-gram of a document, and one (0, row, size + 1) for itself."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text):
+        for batch in slices(batches, text, SLICE_CHARS):
             rows = batch.column("_row").to_numpy()
             sets = shingle_sets(texts_of(batch, text), n)
             counted = [one[: np.searchsorted(one, COUNTED)] for one in sets]
@@ -79,7 +81,7 @@ def _count_rows(text: str, n: int):
 
 def _set_rows(text: str, n: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text):
+        for batch in slices(batches, text, SLICE_CHARS):
             sets = shingle_sets(texts_of(batch, text), n)
             keys = [xxh3_128_hexdigest(one.tobytes()) for one in sets]
             columns = [batch.column("_row"), pa.array(keys), pa.array(sets, pa.list_(pa.int64()))]
