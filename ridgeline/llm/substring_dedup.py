@@ -29,6 +29,8 @@ LONGEST_PHRASE = 2**ROUNDS
 CONTEXT = 2
 NO_NAME = np.uint64(2**64 - 1)
 LAST = 2**63 - 1
+#: Bits for a number of words; a text has fewer than 2^31.
+PLACE_BITS = 31
 
 
 def words_of(text: str) -> list[bytes]:
@@ -141,17 +143,11 @@ def _possible_repeats(text: str, min_words: int):
             once = np.flatnonzero(~later)
             both = np.concatenate([once, runs])
             spread = np.concatenate([content[once], mix(row[runs].view(np.uint64) + place[runs].view(np.uint64))])
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(spread.view(np.int64)),
-                    pa.array(np.arange(len(both)) >= len(once)),
-                    pa.array(row[both]),
-                    pa.array(spot[both]),
-                    pa.array(place[both]),
-                    pa.array(np.concatenate([np.ones(len(once), np.int64), lengths])),
-                ],
-                ["content", "later", "_row", "_spot", "start", "windows"],
-            )
+            windows = np.concatenate([np.ones(len(once), np.int64), lengths])
+            # The content's last bit says whether the row is a later one; the place holds the start before the length.
+            content = (spread & ~np.uint64(1)) | (np.arange(len(both)) >= len(once)).astype(np.uint64)
+            columns = [row[both], spot[both], content.view(np.int64), (place[both] << PLACE_BITS) | windows]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["_row", "_spot", "content", "place"])
 
     return run
 
@@ -218,15 +214,17 @@ def remove_repeats(documents: DataFrame, min_words: int = 20, text: str = "text"
         # With all columns, so that both joins read the same exchange of the texts.
         dealt.join(single, "_row", "left").mapInArrow(
             _possible_repeats(text, min_words),
-            "content long, later boolean, _row long, _spot long, start long, windows long",
+            # Few and dense columns: there may be a row for every third word of the corpus.
+            "_row long, _spot long, content long, place long",
         )
     )
-    place = F.struct("_spot", "start")
+    place = F.struct("_spot", "place")
+    start, length = F.shiftright("place", PLACE_BITS), F.col("place").bitwiseAND(2**PLACE_BITS - 1)
     spans = (
-        windows.withColumn("first", F.min(place).over(Window.partitionBy("content", "later")))
-        .where(F.col("later") | (place > F.col("first")))
+        windows.withColumn("first", F.min(place).over(Window.partitionBy("content")))
+        .where((F.col("content").bitwiseAND(1) == 1) | (place > F.col("first")))
         .groupBy("_row")
-        .agg(F.collect_list(F.struct("start", "windows")).alias("_spans"))
+        .agg(F.collect_list(F.struct(start.alias("start"), length.alias("windows"))).alias("_spans"))
     )
     fields = StructType([*documents.schema.fields]).add("kept_text", "string").add("n_words", "long").add("n_removed", "long")
     return dealt.join(spans, "_row", "left").mapInArrow(_cut(text, min_words, documents.columns), fields)
