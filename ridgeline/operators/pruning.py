@@ -9,6 +9,7 @@ name of a column holding each series' own distance.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,10 @@ from pyspark.sql import functions as F
 from ridgeline.functions.columns import MAXIMA, MINIMA
 from ridgeline.operators.bands import LABEL, _run_summaries, _survivor_column
 from ridgeline.operators.ordered import Next, Prev, RunningSum, SeriesLayout, scan
-from ridgeline.plans.lineage import checkpoint
+from ridgeline.plans.lineage import checkpoint, checkpoint_by_key
+
+# Candidates that a task prunes, at least; with more data than this for each shuffle partition, tasks grow.
+ROWS_PER_TASK = 50_000
 
 
 def _distance(d: float | str | Column) -> Column:
@@ -119,14 +123,20 @@ def prune_extrema(cands: DataFrame, layout: SeriesLayout, x: str = "x", hi: str
         active = _join_keys(active, sizes, by)
         done.append(active.where(F.col("_n") < 4).select(*columns))
         active = active.where(F.col("_n") >= 4).select(*columns)
+    keep = checkpoint
+    if by and not layout.bucket:
+        # Whole series stay in their partition, so only the first round shuffles candidates.
+        most = int(active.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        buckets = min(most, active.count() // ROWS_PER_TASK + 1)
+        keep = partial(checkpoint_by_key, keys=by, buckets=buckets)
     round_no = 0
     while True:
         round_no += 1
         if max_rounds is not None and round_no > max_rounds:
             raise RuntimeError(f"pruning did not stop within {max_rounds} rounds")
         pruned = prune_once(active, layout, x, hi, low, distance)
-        runs = checkpoint(_run_summaries(pruned, layout, x, hi, low)
-                          .select(*by, "_size", _survivor_column(x).alias("_keep")))
+        runs = keep(_run_summaries(pruned, layout, x, hi, low)
+                    .select(*by, "_size", _survivor_column(x).alias("_keep")))
         n_in = active.groupBy(*by).agg(F.count(F.lit(1)).alias("n_in"))
         n_out = runs.groupBy(*by).agg(F.sum("_size").alias("n_pruned"), F.count("_keep").alias("n_collapsed"))
         counts = _join_keys(n_in, n_out, by, "left").fillna(0, ["n_pruned", "n_collapsed"])
@@ -140,7 +150,8 @@ def prune_extrema(cands: DataFrame, layout: SeriesLayout, x: str = "x", hi: str
                                           F.col("n_collapsed").cast("long").alias("n_collapsed"),
                                           stop.alias("last")))
         reports.append(counts)
-        collapsed = runs.where(F.col("_keep").isNotNull()).select("_keep.*").select(*columns)
+        # The key comes from the run, not from the row it keeps, as the table is dealt by that column.
+        collapsed = runs.where(F.col("_keep").isNotNull()).select(*[c if c in by else f"_keep.{c}" for c in columns])
         flagged = _join_keys(collapsed, counts.select(*by, "last"), by)
         done.append(flagged.where(F.col("last")).select(*columns))
         active = flagged.where(~F.col("last")).select(*columns)

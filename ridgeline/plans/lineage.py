@@ -19,7 +19,7 @@ from __future__ import annotations
 import threading
 import uuid
 from contextlib import contextmanager
-from typing import Callable, Iterator
+from typing import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,6 +61,26 @@ def checkpoint(df: DataFrame, keep: bool = False) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def checkpoint_by_key(df: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
+    """As ``checkpoint``, with the rows dealt to ``buckets`` by a hash of ``keys``.
+
+    Windows, aggregations and joins on these keys read the table without a
+    shuffle.  Rows should already be partitioned by the keys, so that each task
+    writes few files, and no key should hold more rows than one task can take.
+    Only the session's catalog can tell Spark how a table is dealt, so the table
+    is entered there while it is opened; its entry goes at once, its files stay.
+    """
+    spark = df.sparkSession
+    name = f"ridgeline_{uuid.uuid4().hex}"
+    path = f"{checkpoint_dir(spark).rstrip('/')}/ridgeline-tables/{name}"
+    df.write.bucketBy(buckets, *keys).option("path", path).format("parquet").saveAsTable(name)
+    if _blocks():
+        _blocks()[-1].append(path)
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[None]:
     """Remove the tables ``checkpoint`` writes inside the block when it ends.
