@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ridgeline.functions.columns import MAXIMA, MINIMA, band_value, slope as slope_expr
 from ridgeline.operators.ordered import (
-    ChangeCount, FillBackward, Next, Prev, RunningSum, SeriesLayout, scan,
+    ChangeCount, FillBackward, Next, Prev, SeriesLayout, scan,
 )
 
 LABEL = "extrema"
@@ -141,22 +141,39 @@ def _survivors(runs: DataFrame, columns: list[str], x: str = "x") -> DataFrame:
     return kept.select("_keep.*").select(*columns)
 
 
+def _outermost(candidates: DataFrame, layout: SeriesLayout, x: str, hi: str, low: str, pick) -> DataFrame:
+    """The outermost candidate of each series in order of ``(x, extrema)``, and its neighbour's values in ``_next``.
+
+    ``pick`` is ``F.min`` for the first candidate and ``F.max`` for the last.  Both rows come from grouped
+    aggregations with partial results, so a long series is neither sorted nor gathered in one task.
+    Series with fewer than two candidates give nothing.
+    """
+    by = list(layout.by)
+    rows = candidates.select(
+        F.struct(F.lit(0), *by).alias("_series"),
+        F.struct(F.col(x).alias("x"), F.col(LABEL).alias("label"), F.col(hi).alias("hi"), F.col(low).alias("low")).alias("_at"),
+        F.struct(*candidates.columns).alias("_row"),
+    )
+    ends = rows.groupBy("_series").agg(pick("_at").alias("_end")).withColumnRenamed("_series", "_of")
+    is_end = F.col("_at") == F.col("_end")
+    pairs = rows.join(ends, F.col("_series").eqNullSafe(F.col("_of"))).groupBy("_series").agg(
+        F.first(F.when(is_end, F.col("_row")), ignorenulls=True).alias("_row"),
+        # A repeated row is its own neighbour.
+        F.when(F.count_if(is_end) > 1, F.first("_end")).otherwise(pick(F.when(~is_end, F.col("_at")))).alias("_next"),
+    )
+    return pairs.where(F.col("_next").isNotNull()).select("_row.*", "_next")
+
+
 def first_extremum(candidates: DataFrame, layout: SeriesLayout, x: str = "x", hi: str = "hi",
                    low: str = "low") -> DataFrame:
     """The first candidate of each series, unlabelled if the second has the same label and is better.
 
     Series with fewer than two candidates give nothing.
     """
-    s = scan(candidates, layout, [x, LABEL], [
-        RunningSum("_pos", F.lit(1), "rows"), RunningSum("_rem", F.lit(1), "reverse"),
-        Next("_ne", LABEL, 1), Next("_nh", hi, 1), Next("_nl", low, 1),
-    ])
-    s = s.where((F.col("_pos") == 1) & (F.col("_rem") >= 2))
-    same = F.col("_ne") == F.col(LABEL)
-    ok = (F.when(F.col(LABEL) == MAXIMA, F.col(low) >= F.col("_nl"))
-          .when(F.col(LABEL) == MINIMA, F.col(hi) <= F.col("_nh")))
-    s = s.withColumn(LABEL, F.when(~same | ok, F.col(LABEL)))
-    return s.drop("_pos", "_rem", "_ne", "_nh", "_nl")
+    s = _outermost(candidates, layout, x, hi, low, F.min)
+    ok = (F.when(F.col(LABEL) == MAXIMA, F.col(low) >= F.col("_next.low"))
+          .when(F.col(LABEL) == MINIMA, F.col(hi) <= F.col("_next.hi")))
+    return s.withColumn(LABEL, F.when((F.col("_next.label") != F.col(LABEL)) | ok, F.col(LABEL))).drop("_next")
 
 
 def last_extremum(candidates: DataFrame, layout: SeriesLayout, x: str = "x", hi: str = "hi",
@@ -165,16 +182,10 @@ def last_extremum(candidates: DataFrame, layout: SeriesLayout, x: str = "x", hi:
 
     Series with fewer than two candidates give nothing.
     """
-    s = scan(candidates, layout, [x, LABEL], [
-        RunningSum("_pos", F.lit(1), "rows"), RunningSum("_rem", F.lit(1), "reverse"),
-        Prev("_pe", LABEL, 1), Prev("_ph", hi, 1), Prev("_pl", low, 1),
-    ])
-    s = s.where((F.col("_rem") == 1) & (F.col("_pos") >= 2))
-    same = F.col("_pe") == F.col(LABEL)
-    ok = (F.when(F.col(LABEL) == MAXIMA, F.col(low) > F.col("_pl"))
-          .when(F.col(LABEL) == MINIMA, F.col(hi) < F.col("_ph")))
-    s = s.withColumn(LABEL, F.when(~same | ok, F.col(LABEL)))
-    return s.drop("_pos", "_rem", "_pe", "_ph", "_pl")
+    s = _outermost(candidates, layout, x, hi, low, F.max)
+    ok = (F.when(F.col(LABEL) == MAXIMA, F.col(low) > F.col("_next.low"))
+          .when(F.col(LABEL) == MINIMA, F.col(hi) < F.col("_next.hi")))
+    return s.withColumn(LABEL, F.when((F.col("_next.label") != F.col(LABEL)) | ok, F.col(LABEL))).drop("_next")
 
 
 def rolling_candidates(candidates: DataFrame, layout: SeriesLayout, x: str = "x", hi: str = "hi",

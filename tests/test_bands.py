@@ -1,6 +1,7 @@
 """Band operators: hand-traced cases, and the whole job against the list model."""
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -114,6 +115,30 @@ def test_ties_at_the_ends(spark):
         assert _xs(bands.last_extremum(d, layout)) == [(2.0, None)]
 
 
+def test_ends_of_many_series_without_a_window(spark):
+    """Series of zero to six candidates, one of them without a key, against sorted lists."""
+    pick, rows = random.Random(11), []
+    for key in [None, *"abcdefghijklmnopqrst"]:
+        for x in range(pick.randint(0, 6) if key else 3):
+            low = float(pick.randint(0, 2))
+            rows.append((key, float(x), low + pick.randint(0, 1), low, pick.choice([P, V])))
+    rows.append(rows[0])
+    df = spark.createDataFrame(rows, "k string, x double, hi double, low double, extrema string").repartition(3)
+
+    expected = {"first": [], "last": []}
+    for key in {row[0] for row in rows}:
+        own = sorted(row[1:] for row in rows if row[0] == key)
+        for name, (end, beside), tie in (("first", own[:2], True), ("last", own[:-3:-1], False)) if len(own) > 1 else ():
+            (x, hi, low, label), (_, next_hi, next_low, next_label) = end, beside
+            better = low > next_low if label == P else hi < next_hi
+            equal = low == next_low if label == P else hi == next_hi
+            expected[name].append((str(key), x, hi, low, label if label != next_label or better or equal and tie else None))
+    for name, operator in (("first", bands.first_extremum), ("last", bands.last_extremum)):
+        found = operator(df, WHOLE)
+        assert sorted((str(r.k), *r[1:]) for r in found.collect()) == sorted(expected[name])
+        assert "Window" not in found._jdf.queryExecution().toString()
+
+
 def test_peaks_among_peaks(spark):
     raw = [0, 5, 2, 9, 1, 6, 3, 4]
     df = _frame(spark, [(v, v) for v in raw], labelled=False).drop("extrema")
