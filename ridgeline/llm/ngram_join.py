@@ -4,9 +4,10 @@ Only n-grams that several documents share can link them.  So a first pass counts
 fixed part of all n-grams, chosen by hash, and drops every document with too many
 unshared ones.  The rest are indexed by the n-grams that a partner must share one of,
 rare ones first, and fall into small candidate groups.  In a group, lists by n-gram
-hold the sets in order of size, blocks of sets that differ too much in size are
-skipped, and a set's overlaps are derived from those of the most similar set done
-before, by the n-grams in which the two differ.
+hold the sets in order of size.  Only the block of each list between the first and
+the last set of a fitting size is read, the rest is skipped, and a set's overlaps are
+derived from those of the most similar set done before, by the n-grams in which the
+two differ.
 """
 
 from __future__ import annotations
@@ -90,44 +91,75 @@ def _set_rows(text: str, n: int):
     return run
 
 
-def similar_pairs(names: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that connect the sets just as all pairs with a Jaccard similarity of ``percent`` % would."""
+class GramLists:
+    """For each n-gram, the sets that have it, as positions in order of size."""
+
+    def __init__(self, members: list[np.ndarray]):
+        self.sets = len(members)
+        owners = np.repeat(np.arange(self.sets), [len(own) for own in members])
+        # All lists in one sorted array, so that a block of any list is found by two searches.
+        self.entries = np.sort(np.concatenate(members) * self.sets + owners)
+
+    def count(self, grams: np.ndarray, first: int, end: int) -> np.ndarray:
+        """How many of ``grams`` each set from ``first`` to before ``end`` has; other parts of the lists are skipped."""
+        begins, ends = (np.searchsorted(self.entries, grams * self.sets + edge) for edge in (first, end))
+        lengths = ends - begins
+        read = np.repeat(begins - lengths.cumsum() + lengths, lengths) + np.arange(lengths.sum())
+        return np.bincount(self.entries[read] % self.sets - first, minlength=end - first)
+
+
+def similar_pairs(
+    sets: list[np.ndarray], percent: int, copies: np.ndarray, sides: np.ndarray
+) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """Compare sets, and return links between them and for each the number of documents with a similar other set.
+
+    Similar sets have a Jaccard similarity of ``percent`` % or more.  The links connect just what all similar
+    pairs connect, while the numbers cover all of them, weighted by ``copies``.  Two sets with the same one of
+    ``sides`` aren't compared, unless it is negative.
+    """
     order = np.argsort([len(one) for one in sets], kind="stable")
-    names, sets = names[order], [sets[k] for k in order]
-    sizes = np.array([len(one) for one in sets])
-    grams, lists = np.unique(np.concatenate(sets), return_inverse=True)
-    members = [np.array(part) for part in np.split(lists, sizes.cumsum()[:-1])]
-    owners = np.repeat(np.arange(len(sets)), sizes)[np.argsort(lists, kind="stable")]
-    ends = np.bincount(lists, minlength=len(grams)).cumsum()
-    begins = np.append(0, ends[:-1])
-
-    def holders(which: np.ndarray) -> np.ndarray:
-        """How many of these n-grams each set has, from the lists."""
-        found = [owners[begins[g] : ends[g]] for g in which]
-        return np.bincount(np.concatenate(found), minlength=len(sets)) if found else np.zeros(len(sets), np.int64)
+    sizes = np.array([len(sets[k]) for k in order])
+    copies, sides = copies[order], sides[order]
+    _, grams = np.unique(np.concatenate([sets[k] for k in order]), return_inverse=True)
+    members = np.split(grams, sizes.cumsum()[:-1])
+    lists = GramLists(members)
+    # Sets of a fitting size.
+    firsts = np.searchsorted(100 * sizes, percent * sizes)
+    ends = np.searchsorted(percent * sizes, 100 * sizes, "right")
 
     overlaps = np.zeros((len(sets), len(sets)), np.int32)
-    groups, links = np.arange(len(sets)), []
+    groups, links, similar = np.arange(len(sets)), [], np.zeros(len(sets), np.int64)
     for k, own in enumerate(members):
-        done = overlaps[:k, k]
-        twin = int((sizes[:k] + sizes[k] - 2 * done).argmin()) if k else 0
-        if k and sizes[twin] + sizes[k] - 2 * done[twin] < sizes[k]:
+        first, end = firsts[k], ends[k]
+        differing = sizes[:k] + sizes[k] - 2 * overlaps[:k, k]
+        twin = int(differing.argmin()) if k else 0
+        known = first
+        if k and differing[twin] < sizes[k]:
+            # The twin is no larger, so it was compared with all that fit from the first on, but not with the largest.
+            known = ends[twin]
             more, less = np.setdiff1d(own, members[twin], True), np.setdiff1d(members[twin], own, True)
-            overlaps[k] = overlaps[twin] + holders(more) - holders(less)
-        else:
-            overlaps[k] = holders(own)
-        both = overlaps[k, :k]
-        for other in np.flatnonzero(100 * both.astype(np.int64) >= percent * (sizes[:k] + sizes[k] - both)):
+            changes = lists.count(more, first, known) - lists.count(less, first, known)
+            overlaps[k, first:known] = overlaps[twin, first:known] + changes
+        overlaps[k, known:end] = lists.count(own, known, end)
+        both = overlaps[k, first:k].astype(np.int64)
+        linked = 100 * both >= percent * (sizes[first:k] + sizes[k] - both)
+        others = first + np.flatnonzero(linked & ((sides[first:k] != sides[k]) | (sides[k] < 0)))
+        similar[others] += copies[k]
+        similar[k] += copies[others].sum()
+        for other in others[groups[others] != groups[k]]:
             if groups[other] != groups[k]:
-                links.append((int(names[k]), int(names[other])))
+                links.append((int(order[k]), int(order[other])))
                 groups[groups == groups[other]] = groups[k]
-    return links
+    result = np.empty_like(similar)
+    result[order] = similar
+    return links, result
 
 
 def _blocks(sets: DataFrame, percent: int) -> DataFrame:
     """Deal the sets of each candidate group to pairs of blocks, so that all sets of compatible size meet.
 
     A size class spans a factor of 100 / percent, so partners are in the same class or the next one.
+    Where two different blocks meet, ``side`` tells them apart; elsewhere it is -1.
     """
     level = F.floor(F.log("size") / F.log(F.lit(100 / percent)) + 1e-9)
     sets = sets.withColumn("level", level)
@@ -150,7 +182,9 @@ def _blocks(sets: DataFrame, percent: int) -> DataFrame:
         )
     )
     alone = F.array(F.array(F.struct(F.lit(0).cast("long").alias("level"), F.lit(0).alias("part"))))
-    return dealt.withColumn("meets", F.explode(F.when(F.col("blocks").isNull(), alone).otherwise(meets)))
+    dealt = dealt.withColumn("meets", F.explode(F.when(F.col("blocks").isNull(), alone).otherwise(meets)))
+    differ = (F.size("meets") == 2) & (F.get("meets", 0) != F.get("meets", 1))
+    return dealt.withColumn("side", F.when(differ, (own == F.get("meets", 0)).cast("int")).otherwise(-1))
 
 
 def similar_groups(
@@ -160,13 +194,14 @@ def similar_groups(
 
     A document's set holds its distinct ``n``-grams of words (what ASCII white space separates, A-Z lower-cased),
     or all its words as one if they are fewer than ``n``.  Returns all input columns, ``n_shingles`` (the size of
-    the set) and ``component_id`` (the smallest id in the group); input columns of these names are replaced.
+    the set), ``n_links`` (how many other rows are that similar) and ``component_id`` (the smallest id in the
+    group); input columns of these names are replaced.
     Names that begin with an underscore are the operator's own.
 
     A null text, or one without words, is linked with nothing.  A document without an id takes part, and a
     group without any id has a null ``component_id``.  Repeated rows link with each other as copies do.
     """
-    documents = documents.drop("n_shingles", "component_id").withColumn("_row", F.xxhash64(doc_id, text))
+    documents = documents.drop("n_shingles", "n_links", "component_id").withColumn("_row", F.xxhash64(doc_id, text))
     texts = documents.select("_row", F.col(text).alias("_text"))
     size = F.col("size")
     sizes = checkpoint(
@@ -176,7 +211,11 @@ def similar_groups(
         .agg(F.count("*").alias("times"), F.min("_row").alias("_row"))
         .where("size > 0 or times = 1")
         .groupBy("_row")
-        .agg((F.max("size") - 1).alias("size"), F.count_if(size == 0).alias("unshared"))
+        .agg(
+            (F.max("size") - 1).alias("size"),
+            F.count_if(size == 0).alias("unshared"),
+            F.max(F.when(size > 0, F.col("times"))).alias("copies"),
+        )
     )
     possible = sizes.where((size > 0) & (F.col("unshared") <= size - F.ceil(size * percent / 100)))
     sets = checkpoint(
@@ -184,26 +223,36 @@ def similar_groups(
         .mapInArrow(_set_rows("_text", n), "_row long, same string, grams array<long>")
         .dropDuplicates(["_row"])
     )
+    copies = sets.select("_row", "same").join(sizes.select("_row", "copies"), "_row")
     # Documents with equal sets are one from here on.
-    first = sets.groupBy("same").agg(F.min("_row").alias("first"))
-    unique = sets.join(first.select(F.col("first").alias("_row")), "_row").select(
-        "_row", "grams", F.size("grams").cast("long").alias("size")
+    first = checkpoint(copies.groupBy("same").agg(F.min("_row").alias("first"), F.sum("copies").alias("copies")))
+    unique = sets.join(first.select(F.col("first").alias("_row"), "copies"), "_row").select(
+        "_row", "grams", F.size("grams").cast("long").alias("size"), "copies"
+    )
+    links = checkpoint(_links(unique, percent))
+    similar = links.where("b is null").groupBy(F.col("a").alias("node")).agg(F.sum("similar").alias("similar"))
+
+    members = sets.select("_row", "same").join(first, "same").select("_row", F.col("first").alias("node"), "copies")
+    joined = connected_components(links.where("b is not null").select("a", "b"))
+    groups = members.join(joined, "node", "left").join(similar, "node", "left").select(
+        "_row",
+        F.coalesce("component", "node").alias("group"),
+        (F.col("copies") - 1 + F.coalesce("similar", F.lit(0))).alias("n_links"),
     )
-    links = _links(unique, percent)
-
-    members = sets.select("_row", "same").join(first, "same").select("_row", F.col("first").alias("node"))
-    joined = connected_components(links)
-    groups = members.join(joined, "node", "left").select("_row", F.coalesce("component", "node").alias("group"))
     ids = documents.select("_row", F.col(doc_id).alias("_id"))
     low = groups.join(ids, "_row").groupBy("group").agg(F.min("_id").alias("component_id"))
-    known = groups.join(low, "group").select("_row", "component_id", F.lit(True).alias("_grouped"))
+    known = groups.join(low, "group").select("_row", "n_links", "component_id", F.lit(True).alias("_grouped"))
     result = documents.join(sizes.select("_row", size.alias("n_shingles")), "_row").join(known, "_row", "left")
     component = F.when(F.col("_grouped"), F.col("component_id")).otherwise(F.col(doc_id))
-    return result.withColumn("component_id", component).drop("_row", "_grouped")
+    result = result.withColumns({"n_links": F.coalesce("n_links", F.lit(0)), "component_id": component})
+    return result.drop("_row", "_grouped")
 
 
 def _links(sets: DataFrame, percent: int) -> DataFrame:
-    """Links (``a``, ``b``) between sets (``_row``, ``size``, ``grams``) that connect what similar pairs connect."""
+    """Links (``a``, ``b``) between sets (``_row``, ``size``, ``grams``, ``copies``) that connect what similar pairs connect.
+
+    Rows without ``b`` hold parts of the number of documents that have a set similar to ``a``, as ``similar``.
+    """
     kept = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1
     grams = sets.select("_row", kept.alias("kept"), F.posexplode("grams").alias("at", "gram")).where(
         (F.col("gram") < COUNTED) | (F.col("at") < F.col("kept"))
@@ -224,14 +273,22 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     grouped = sets.join(candidates.select(F.col("node").alias("_row"), F.col("component").alias("group")), "_row")
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame(similar_pairs(frame["_row"].to_numpy(), list(frame["grams"]), percent), columns=["a", "b"])
+        names = frame["_row"].to_numpy()
+        links, similar = similar_pairs(list(frame["grams"]), percent, frame["copies"].to_numpy(), frame["side"].to_numpy())
+        counted = np.flatnonzero(similar)
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        # Nullable from the start, as names don't fit into floating point.
+        return pd.DataFrame({
+            "a": names[np.concatenate([a, counted])],
+            "b": pd.array([*names[b].tolist(), *[None] * len(counted)], "Int64"),
+            "similar": np.concatenate([np.zeros(len(a), np.int64), similar[counted]]),
+        })
 
-    return _blocks(grouped, percent).select("group", "meets", "_row", "grams").groupBy("group", "meets").applyInPandas(
-        compare, "a long, b long"
-    )
+    dealt = _blocks(grouped, percent).select("group", "meets", "side", "_row", "grams", "copies")
+    return dealt.groupBy("group", "meets").applyInPandas(compare, "a long, b long, similar long")
 
 
 def linked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document with the number of its 5-word shingles and the smallest id it is connected with."""
+    """Every document with the number of its 5-word shingles, of its links, and the smallest id it is connected with."""
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    return similar_groups(documents).select("doc_id", "n_shingles", "component_id")
+    return similar_groups(documents).select("doc_id", "n_shingles", "n_links", "component_id")

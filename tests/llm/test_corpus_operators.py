@@ -72,18 +72,35 @@ def test_groups_equal_those_of_all_pairs(documents, texts, monkeypatch, block):
     for text in texts:
         words = (text or "").encode().lower().split()
         sets.append({tuple(words[k : k + 5]) for k in range(max(len(words) - 4, min(len(words), 1)))})
-    group = list(range(len(sets)))
+    group, links = list(range(len(sets))), Counter()
     for a in range(len(sets)):
         for b in range(a):
             if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                links.update([a, b])
                 low, high = sorted((group[a], group[b]))
                 group = [low if g == high else g for g in group]
     found = ngram_join.similar_groups(documents).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {
-        k: (len(sets[k]), group[k]) for k in range(len(sets))
+    assert {r.doc_id: (r.n_shingles, r.n_links, r.component_id) for r in found} == {
+        k: (len(sets[k]), links[k], group[k]) for k in range(len(sets))
     }
 
 
+def test_only_blocks_of_fitting_sets_are_read():
+    lists = ngram_join.GramLists([np.array([0, 1]), np.array([0, 2]), np.array([0, 1, 2])])
+    assert lists.count(np.array([0, 1]), 0, 3).tolist() == [2, 1, 2]
+    assert lists.count(np.array([0, 1]), 1, 3).tolist() == [1, 2]
+    assert lists.count(np.array([0, 2]), 1, 2).tolist() == [2]
+    assert lists.count(np.array([], np.int64), 1, 1).tolist() == []
+
+
+def test_links_of_repeated_rows_are_counted(spark):
+    words = [f"w{k}" for k in range(40)]
+    one, near = " ".join(words), " ".join([*words, "more"])
+    rows = [(1, one), (1, one), (2, one), (3, near), (4, "alone"), (5, None), (6, "")]
+    found = ngram_join.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.n_links) for r in found) == [(1, 3), (1, 3), (2, 3), (3, 3), (4, 0), (5, 0), (6, 0)]
+
+
 def test_one_row_of_each_group_stays(spark):
     one, two, three = (" ".join(f"{name}{k}" for k in range(40)) for name in "abc")
     rows = [(4, one), (3, one), (3, one), (None, one + " more"), (None, two), (None, two), (None, two + " more"), (5, three), (6, None)]
