@@ -1,10 +1,11 @@
 """Toxicity scores from a weighted grammar of clause patterns.
 
-Small transducers read the words of a text: one for the person aimed at, one for
-negation and one for reported speech.  Their composition scores each hostile word,
-insult or threat, by the clause around it, so that "you are an
-idiot", "not an idiot" and "they said idiot" count differently.  Which words are
-hostile, and how much each pattern weighs, is learned from labelled documents.
+Small transducers read the words of a text: one follows an insult from the person
+aimed at to what they are called, one a threat from its intent over a violent word to
+its victim, one negation and one reported speech.  Their composition scores matched
+clauses, so that "you are an idiot", "not an idiot" and "they said idiot" count
+differently, and "we will hurt you" more than "it may hurt".  Which words are hostile,
+and how much each pattern weighs, is learned from labelled documents.
 """
 
 from __future__ import annotations
@@ -40,33 +41,59 @@ töten umbringen verletzen schlagen
 tuer blesser détruire frapper
 matar herir destruir golpear""".split()
 
+BEING = """are is re be been was were
+bist seid ist sind
+es est êtes sont
+eres son""".split()
+INTENTS = """will ll going gonna should must deserve deserves
+werde werden wird sollte sollten muss
+vais va vont devrait devraient mérite méritent
+voy vas van debería deberían merece merecen""".split()
+
 TOKEN = re.compile(r"[^\W\d_]+|[.!?;\n]")
 BREAKS = ".!?;\n"
 #: Letters at the beginning of a word that make a stem of their own in the lexicon.
 STEM = 4
 
 # Each transducer maps (state, symbol) to its next state; other symbols leave the state as it is, and "." resets it.
-# A negation reaches over three further marked or hostile words at most.
-NEGATED = {(state, "negation"): 3 for state in range(4)} | {(s, "hostile"): s - 1 for s in (1, 2, 3)}
+# A negation reaches over three further marked, hostile or violent words at most.
+NEGATED = {(state, "negation"): 3 for state in range(4)} | {
+    (s, symbol): s - 1 for s in (1, 2, 3) for symbol in ("hostile", "violent")
+}
 REPORTED = {(0, "report"): 1}
-AIMED = {(0, "target"): 1}
-PATTERNS = ["plain", "aimed", "negated", "reported"]
-
-
-def compose() -> dict[tuple[int, str], tuple[int, int]]:
-    """One table for all transducers together: (state, symbol) to (next state, pattern of a hostile word there)."""
-    states = {state: k for k, state in enumerate(product(range(4), range(2), range(2)))}
+# 1: someone is named; 2: and said to be something, "you are" or "are you"; 3: only the verb so far.
+INSULTED = {(0, "target"): 1, (1, "being"): 2, (0, "being"): 3, (3, "target"): 2}
+# 1: something is intended; 2: and it is violent, so the next person named is threatened.
+THREATENED = {(0, "intent"): 1, (1, "violent"): 2, (2, "target"): 0, (2, "intent"): 1}
+TRANSDUCERS = [NEGATED, REPORTED, INSULTED, THREATENED]
+SYMBOLS = ["negation", "report", "target", "being", "intent", "hostile", "violent"]
+PATTERNS = ["plain", "aimed", "negated", "reported", "insult", "threat"]
+
+
+def clause(symbol: str, negated: int, reported: int, insulted: int, threatened: int) -> str | None:
+    """The pattern that a word completes in these states of the transducers, if any."""
+    if symbol == "target":
+        return "threat" if threatened == 2 and not negated and not reported else None
+    if symbol not in ("hostile", "violent"):
+        return None
+    if negated or reported:
+        return "negated" if negated else "reported"
+    if symbol == "violent" and threatened and insulted in (1, 2):
+        return "threat"
+    return {1: "aimed", 2: "insult"}.get(insulted, "plain")
+
+
+def compose() -> dict[tuple[int, str], tuple[int, int | None]]:
+    """One table for all transducers together: (state, symbol) to (next state, completed pattern or None)."""
+    sizes = [1 + max(state for arc in one.items() for state in (arc[0][0], arc[1])) for one in TRANSDUCERS]
+    states = {state: k for k, state in enumerate(product(*map(range, sizes)))}
     table = {}
-    for (negated, reported, aimed), k in states.items():
-        pattern = 2 if negated else 3 if reported else 1 if aimed else 0
-        for symbol in ("negation", "report", "target", "hostile"):
-            after = (
-                NEGATED.get((negated, symbol), negated),
-                REPORTED.get((reported, symbol), reported),
-                AIMED.get((aimed, symbol), aimed),
-            )
-            table[k, symbol] = states[after], pattern
-        table[k, "."] = 0, 0
+    for state, k in states.items():
+        for symbol in SYMBOLS:
+            after = tuple(one.get((at, symbol), at) for one, at in zip(TRANSDUCERS, state))
+            pattern = clause(symbol, *state)
+            table[k, symbol] = states[after], pattern and PATTERNS.index(pattern)
+        table[k, "."] = 0, None
     return table
 
 
@@ -83,18 +110,21 @@ class ToxicityModel:
     bias: float
 
     def arcs(self) -> dict[str, tuple[str, float]]:
-        closed = {"target": TARGETS, "negation": NEGATIONS, "report": REPORTS, ".": BREAKS}
-        arcs = {word: (symbol, 0.0) for symbol, words in closed.items() for word in words}
-        return arcs | {word: ("hostile", weight) for word, weight in self.words.items()}
+        """The symbol and weight of each known word."""
+        closed = {"being": BEING, "intent": INTENTS, "target": TARGETS, "negation": NEGATIONS, "report": REPORTS, ".": BREAKS}
+        # Of closed classes, only a target completes a pattern.
+        arcs = {word: (symbol, 1.0) for symbol, words in closed.items() for word in words}
+        return arcs | {word: ("violent" if word in THREATS else "hostile", weight) for word, weight in self.words.items()}
 
     def features(self, texts: list[str]) -> np.ndarray:
-        """The summed weight of hostile words by pattern, damped by a logarithm, for each text."""
+        """The summed weight of completed clauses by pattern, damped by a logarithm, for each text."""
         arcs, stems = _Arcs(self.arcs(), self.stems), np.zeros((len(texts), len(PATTERNS)))
         for row, text in zip(stems, texts):
             state = 0
             for arc in filter(None, map(arcs.__getitem__, TOKEN.findall(text.lower()))):
                 state, pattern = GRAMMAR[state, arc[0]]
-                row[pattern] += arc[1]
+                if pattern is not None:
+                    row[pattern] += arc[1]
         return np.log1p(stems)
 
     def score(self, texts: list[str]) -> np.ndarray:
@@ -148,7 +178,7 @@ def train(
     sizes = {row["toxic"]: row["count"] for row in sample.groupBy("toxic").count().collect()}
     toxic, other = sizes.get(1, 0), sizes.get(0, 0)
     if not toxic or not other:
-        return ToxicityModel(dict.fromkeys(THREATS, 1.0), {}, [1.0, 1.5, 0.2, 0.5], -3.0)
+        return ToxicityModel(dict.fromkeys(THREATS, 1.0), {}, [1.0, 1.5, 0.2, 0.5, 2.0, 2.0], -3.0)
 
     x, y = F.col("toxic"), F.col("other")
     rate = toxic / (toxic + other)

@@ -181,9 +181,31 @@ def test_toxic_documents_are_found_by_learned_words(spark):
     found = toxicity.score_toxicity(new, model).collect()
     assert [r.predicted for r in found] == [r.toxic for r in found]
     assert all(0 <= r.score <= 1 for r in found)
-    weight = toxicity.ToxicityModel({"blorg": 1.0}, {}, [1.0, 2.0, 0.1, 0.3], -1.0).score
-    aimed, plain_, reported, negated = weight(["you blorg", "blorg", "said blorg", "not a blorg"])
-    assert aimed > plain_ > reported > negated
+
+
+@pytest.mark.parametrize("text, pattern", [
+    ("blorg", "plain"),
+    ("you blorg", "aimed"),
+    ("you are such a blorg", "insult"),
+    ("are you a blorg", "insult"),
+    ("you are here. a blorg", "plain"),
+    ("you are not a blorg", "negated"),
+    ("they said you are a blorg", "reported"),
+    ("you will be hurt", "threat"),
+    ("it may hurt", "plain"),
+    ("du bist ein blorg", "insult"),
+])
+def test_clauses_decide_how_a_word_counts(text, pattern):
+    # "blorg" is an insult made up for this test.
+    model = toxicity.ToxicityModel({"blorg": 1.0, "hurt": 1.0}, {}, [], 0.0)
+    found = model.features([text])[0]
+    assert [toxicity.PATTERNS[k] for k in np.flatnonzero(found)] == [pattern]
+
+
+def test_a_threat_is_complete_with_its_victim():
+    model = toxicity.ToxicityModel({"hurt": 1.0}, {}, [], 0.0)
+    threats = model.features(["we will hurt you", "we will hurt prices", "we will never hurt you", "he said we will hurt you"])
+    assert (threats[:, toxicity.PATTERNS.index("threat")] > 0).tolist() == [True, False, False, False]
 
 
 def test_fingerprints_follow_the_text(documents, texts):
