@@ -14,6 +14,15 @@ from ridgeline.llm import ngram_join, packing, personal_data, substring_dedup, t
 from ridgeline.plans.lineage import checkpoint
 
 
+def _set_aside(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and all columns but the text as ``columns``, where no operator takes them for its own results."""
+    return docs.select("doc_id", "text", F.struct(*[name for name in docs.columns if name != "text"]).alias("columns"))
+
+
+def _put_back(docs: DataFrame, columns: list[str]) -> DataFrame:
+    return docs.select(*["text" if name == "text" else F.col("columns")[name].alias(name) for name in columns])
+
+
 def _with_sizes(docs: DataFrame, columns: list[str]) -> DataFrame:
     """The columns of ``docs``, with ``n_chars`` of the text as it is now."""
     return docs.withColumn("n_chars", F.length("text").cast("long")).select(columns)
@@ -22,7 +31,7 @@ def _with_sizes(docs: DataFrame, columns: list[str]) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the toxicity model doesn't reject."""
     model = toxicity.train_on_tables(spark, docs, sf_dir)
-    return toxicity.score_toxicity(docs, model).where("predicted = 0").select(docs.columns)
+    return _put_back(toxicity.score_toxicity(_set_aside(docs), model).where("predicted = 0"), docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,15 +41,16 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """
     key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.monotonically_increasing_id().alias("number"))
     # Written once, so that a row keeps its number.
-    rows = checkpoint(docs.withColumn("_key", key))
-    return ngram_join.similar_groups(rows, doc_id="_key").where("component_id = _key").select(docs.columns)
+    rows = checkpoint(_set_aside(docs).withColumn("key", key))
+    return _put_back(ngram_join.similar_groups(rows, doc_id="key").where("component_id = key"), docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages of 20 words or more that occur earlier; a document of which nothing is left goes."""
-    cut = substring_dedup.remove_repeats(docs)
+    cut = substring_dedup.remove_repeats(_set_aside(docs))
     text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
-    return _with_sizes(cut.where("n_removed = 0 or n_removed < n_words").withColumn("text", text), docs.columns)
+    left = cut.where("n_removed = 0 or n_removed < n_words").withColumn("text", text)
+    return _with_sizes(_put_back(left, docs.columns), docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
