@@ -16,12 +16,12 @@ from ridgeline.functions.columns import MAXIMA, MINIMA, band_value, epoch_second
 from ridgeline.operators import bands, pruning
 from ridgeline.operators.band_job import band_extrema, band_extrema_parts, starting_candidates
 from ridgeline.operators.ordered import (
-    DEFAULT_ROWS_PER_BUCKET, FillForward, Prev, SeriesLayout, scan, split_by_size, union_parts,
+    FillForward, Prev, SeriesLayout, scan, split_by_size, union_parts,
 )
 from ridgeline.operators.points import annotate_series
 from ridgeline.plans.lineage import checkpoint, work_dir, written
 from ridgeline.sources.quotes import (
-    QUOTE_SCHEMA, SERIES_COLUMNS, band_series, clean_quotes, judged_quotes, quarantined_quotes, read_table,
+    QUOTE_SCHEMA, SERIES_COLUMNS, band_series, clean_quotes, judged_copies, judged_quotes, quarantined_quotes, read_table,
 )
 
 BAND_COLUMNS = ["instrument", "ts", "x", "hi", "low"]
@@ -34,10 +34,11 @@ def _judged(spark: SparkSession, tables: str, columns: list[str] | None = None)
 
 def tick_series(spark: SparkSession, tables: str) -> DataFrame:
     """Per-instrument band series of clean quotes."""
-    return band_series(clean_quotes(_judged(spark, tables, SERIES_COLUMNS)))
+    quotes, instruments = read_table(spark, tables, "quote_ticks"), read_table(spark, tables, "instruments")
+    return band_series(clean_quotes(judged_copies(quotes.select(*SERIES_COLUMNS), instruments)))
 
 
-def tick_parts(spark: SparkSession, tables: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+def tick_parts(spark: SparkSession, tables: str, rows_per_bucket: int | None = None,
                series: DataFrame | None = None) -> list[tuple[DataFrame, SeriesLayout]]:
     """The band series routed into whole and split parts by instrument size.
 

@@ -5,8 +5,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from ridgeline.operators import ordered
 from ridgeline.operators.ordered import (
-    ChangeCount, FillBackward, FillForward, Next, Prev, RunningSum, SeriesLayout, assign_buckets, scan,
+    ChangeCount, FillBackward, FillForward, Next, Prev, RunningSum, SeriesLayout, assign_buckets, most_rows_whole, scan,
+    split_by_size,
 )
 
 def specs():
@@ -77,3 +79,17 @@ def test_buckets_have_equal_depth_on_a_bursty_series(spark):
         buckets = [b for _, b in pairs]
         assert buckets == sorted(buckets)
     assert len({r[layout.bucket] for r in got if r["x"] == 0.5}) == 1
+
+
+def test_series_are_split_only_when_they_would_hold_up_the_others(spark, monkeypatch):
+    # Made-up sizes for the session's 4 cores: series of up to half of all rows stay whole.
+    monkeypatch.setattr(ordered, "DEFAULT_ROWS_PER_BUCKET", 10)
+    monkeypatch.setattr(ordered, "SPLIT_COST", 2)
+    rows = [("a", float(i)) for i in range(30)] + [(k, float(i)) for k in "bcde" for i in range(20)]
+    df = spark.createDataFrame(rows, "k string, x double")
+    assert [layout.bucket for _, layout in split_by_size(df, ["k"], "x")] == [None]
+    # Alone, the same series is most of the work, unless others run at the same time.
+    alone = df.where("k = 'a'")
+    assert [layout.bucket for _, layout in split_by_size(alone, ["k"], "x")] == [None, "_bucket"]
+    assert [layout.bucket for _, layout in split_by_size(alone, ["k"], "x", rows=110)] == [None]
+    assert most_rows_whole(10**12, 100) == ordered.MOST_ROWS_WHOLE
