@@ -163,9 +163,10 @@ def _cut(text: str, min_words: int, names: list[str]):
                 totals.append(len(words))
                 if spans:
                     change = np.zeros(len(words) + 1, np.int64)
-                    begin = np.array([s["start"] for s in spans])
+                    places = np.array(spans, np.int64)
+                    begin, windows = places >> PLACE_BITS, places & (2**PLACE_BITS - 1)
                     np.add.at(change, begin, 1)
-                    np.add.at(change, begin + [s["windows"] + min_words - 1 for s in spans], -1)
+                    np.add.at(change, begin + windows + min_words - 1, -1)
                     words = [w for w, covered in zip(words, change.cumsum().tolist()) if not covered]
                 removed.append(totals[-1] - len(words))
                 kept_texts.append(b" ".join(words).decode("utf-8"))
@@ -219,12 +220,12 @@ def remove_repeats(documents: DataFrame, min_words: int = 20, text: str = "text"
         )
     )
     place = F.struct("_spot", "place")
-    start, length = F.shiftright("place", PLACE_BITS), F.col("place").bitwiseAND(2**PLACE_BITS - 1)
     spans = (
         windows.withColumn("first", F.min(place).over(Window.partitionBy("content")))
         .where((F.col("content").bitwiseAND(1) == 1) | (place > F.col("first")))
         .groupBy("_row")
-        .agg(F.collect_list(F.struct(start.alias("start"), length.alias("windows"))).alias("_spans"))
+        # As plain numbers, since lists of structs take several times the space in the exchange.
+        .agg(F.collect_list("place").alias("_spans"))
     )
     fields = StructType([*documents.schema.fields]).add("kept_text", "string").add("n_words", "long").add("n_removed", "long")
     return dealt.join(spans, "_row", "left").mapInArrow(_cut(text, min_words, documents.columns), fields)

@@ -370,3 +370,9 @@ def test_empty_tables(spark):
                      word_bpe.encode_documents, fuzzy_hash.compare_neighbours, personal_data.find_personal_data):
         assert operator(none).count() == 0
     assert Counter(toxicity.train(none.selectExpr("text", "1 AS toxic")).patterns)
+
+
+def test_covered_windows_are_gathered_as_plain_numbers(spark):
+    documents = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
+    plan = substring_dedup.remove_repeats(documents)._jdf.queryExecution().optimizedPlan().toString()
+    assert "collect_list(place" in plan and "collect_list(struct" not in plan
