@@ -111,7 +111,7 @@ def collapse_runs(candidates: DataFrame, layout: SeriesLayout, x: str = "x", hi:
     so a very long run never has to sit in one task.
     """
     runs = _run_summaries(candidates, layout, x, hi, low)
-    return _survivors(runs, candidates.columns, x)
+    return _survivors(runs, candidates.columns, layout, x)
 
 
 def _run_summaries(candidates: DataFrame, layout: SeriesLayout, x: str, hi: str, low: str) -> DataFrame:
@@ -136,9 +136,10 @@ def _survivor_column(x: str):
             .when(m.getField(x) <= n.getField(x), m).otherwise(n))
 
 
-def _survivors(runs: DataFrame, columns: list[str], x: str = "x") -> DataFrame:
-    kept = runs.select(_survivor_column(x).alias("_keep")).where(F.col("_keep").isNotNull())
-    return kept.select("_keep.*").select(*columns)
+def _survivors(runs: DataFrame, columns: list[str], layout: SeriesLayout, x: str = "x") -> DataFrame:
+    kept = runs.select(*layout.by, _survivor_column(x).alias("_keep")).where(F.col("_keep").isNotNull())
+    # The key comes from the run, not from the row it keeps, so series stay in their partition without a shuffle.
+    return kept.select(*[c if c in layout.by else f"_keep.{c}" for c in columns])
 
 
 def _outermost(candidates: DataFrame, layout: SeriesLayout, x: str, hi: str, low: str, pick) -> DataFrame:

@@ -2,7 +2,8 @@
 
 import os
 
-from ridgeline.operators.ordered import Prev, assign_buckets, scan
+from ridgeline.operators.bands import rolling_candidates
+from ridgeline.operators.ordered import Prev, SeriesLayout, assign_buckets, scan
 from ridgeline.plans import point_jobs, quote_jobs
 
 
@@ -29,3 +30,9 @@ def test_split_scan_windows_within_key_and_bucket(spark):
     out = scan(split, layout, "x", [Prev("p", "y", 1)])
     rows = {r["x"]: r["p"] for r in out.collect()}
     assert rows[0.0] is None and all(rows[float(i)] == float((i - 1) % 3) for i in range(1, 50))
+
+
+def test_collapsed_series_stay_in_their_partition(spark):
+    schema = "k string, x double, hi double, low double, extrema string"
+    candidates = spark.createDataFrame([("a", float(i), 2.0 + i % 3, 1.0 + i % 3, "maxima") for i in range(9)], schema)
+    assert _plan(rolling_candidates(candidates, SeriesLayout(("k",)), distinct=False)).count("Exchange hashpartitioning") == 1
