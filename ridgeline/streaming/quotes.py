@@ -29,7 +29,12 @@ from ridgeline.operators.ordered import split_by_size, union_parts
 from ridgeline.operators.points import annotate_series
 from ridgeline.plans.keyed_tables import KeyedHistory, KeyedTable, touched_parts
 from ridgeline.plans.lineage import checkpoint as save, scratch_tables
-from ridgeline.sources.quotes import QUOTE_SCHEMA, band_series, clean_quotes, judged_quotes, quarantined_quotes
+from ridgeline.sources.quotes import (
+    QUOTE_COLUMNS, QUOTE_SCHEMA, SERIES_COLUMNS, band_series, clean_quotes, judged_copies, judged_quotes, quarantined_quotes,
+)
+
+# The accepted quotes that turn streams keep, with the columns of ``SERIES_COLUMNS``.
+STATE_SCHEMA = "tick_id bigint, instrument string, ts timestamp, bid double, ask double"
 
 TABLE_SCHEMAS = {
     "band": "instrument string, ts timestamp, tick_id bigint, hi double, low double, extrema string",
@@ -38,11 +43,12 @@ TABLE_SCHEMAS = {
 }
 
 
-def quote_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """The quote log as a stream of landed files, oldest first, copies suppressed."""
+def quote_stream(spark: SparkSession, landing: str, files_per_batch: int = 1,
+                 columns: list[str] = QUOTE_COLUMNS) -> DataFrame:
+    """The quote log as a stream of landed files, oldest first, copies suppressed; only ``columns`` are read."""
     stream = (spark.readStream.schema(QUOTE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
               .option("latestFirst", False).parquet(landing))
-    return stream.dropDuplicates(["tick_id"])
+    return stream.select(*columns).dropDuplicates(["tick_id"])
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> str:
@@ -98,23 +104,23 @@ def read_clean(spark: SparkSession, output: str) -> DataFrame:
     return _read_batches(spark, output.rstrip("/"), "clean", QUOTE_SCHEMA)
 
 
-def _band_rows(clean: DataFrame) -> DataFrame:
-    series = band_series(clean)
+def _band_rows(series: DataFrame) -> DataFrame:
     final = band_extrema_parts(split_by_size(series, ["instrument"], "x")).extrema
     return series.join(final.select("instrument", "x", "extrema"), ["instrument", "x"])
 
 
 def turn_rows(clean: DataFrame, kind: str) -> DataFrame:
     """The turn table rows of ``kind`` ('band', 'mid' or 'latest') for the given clean quotes."""
+    # Written once, as the size check, the detection and the last join all read it.
+    series = save(band_series(clean))
     if kind == "band":
-        return _band_rows(clean).select("instrument", "ts", "tick_id", "hi", "low", "extrema")
+        return _band_rows(series).select("instrument", "ts", "tick_id", "hi", "low", "extrema")
     if kind == "mid":
-        series = band_series(clean).withColumn("mid", (F.col("hi") + F.col("low")) / 2)
+        series = series.select("instrument", "ts", "x", ((F.col("hi") + F.col("low")) / 2).alias("mid"))
         labelled = union_parts([annotate_series(df, layout, "x", "mid")
                                 for df, layout in split_by_size(series, ["instrument"], "x")])
         return labelled.where(F.col("extrema").isNotNull()).select("instrument", "ts", "mid", "extrema", "extrema_index")
-    series = band_series(clean)
-    turns = _band_rows(clean).withColumn(
+    turns = _band_rows(series).withColumn(
         "price", F.when(F.col("extrema") == "maxima", F.col("low")).otherwise(F.col("hi")))
     latest = turns.groupBy("instrument").agg(F.max(F.struct("ts", "extrema", "price")).alias("_t")).select(
         "instrument", F.col("_t.ts").alias("ts"), F.col("_t.extrema").alias("extrema"), F.col("_t.price").alias("price"))
@@ -133,26 +139,27 @@ def start_turns(spark: SparkSession, landing: str, instruments: DataFrame, outpu
     """Maintain a turn table of ``kind`` continuously as quotes arrive.
 
     Accepted quotes are appended per micro-batch to ``output/quotes`` (the
-    per-instrument state); the instruments a batch touches are relabelled over
+    per-instrument state, with the columns that detection needs); the instruments a batch touches are relabelled over
     all quotes accepted so far and replace their rows in the table at
     ``output/turns``.  Both are stored in parts by instrument, and a batch reads
     and writes only the parts it touches.  A replayed batch id is skipped.
     """
     out = output.rstrip("/")
     table = _turn_table(spark, out, kind)
-    state = KeyedHistory(spark, f"{out}/quotes", QUOTE_SCHEMA, ["instrument"])
+    state = KeyedHistory(spark, f"{out}/quotes", STATE_SCHEMA, ["instrument"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if str(batch_id) in table.applied():
             return
         with scratch_tables(spark):
-            clean = save(clean_quotes(judged_quotes(batch, instruments)))
+            # The stream has already dropped copies.
+            clean = save(clean_quotes(judged_copies(batch, instruments)))
             touched = save(clean.select("instrument").distinct())
             state.append(clean)
             so_far = state.read(touched_parts(touched, ["instrument"])).join(touched, "instrument", "left_semi")
             table.replace(touched, turn_rows(so_far, kind), str(batch_id))
 
-    writer = quote_stream(spark, landing, files_per_batch).writeStream.foreachBatch(write).option(
+    writer = quote_stream(spark, landing, files_per_batch, SERIES_COLUMNS).writeStream.foreachBatch(write).option(
         "checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

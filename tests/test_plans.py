@@ -5,6 +5,7 @@ import os
 from ridgeline.operators.bands import rolling_candidates
 from ridgeline.operators.ordered import Prev, SeriesLayout, assign_buckets, scan
 from ridgeline.plans import point_jobs, quote_jobs
+from ridgeline.streaming import quotes as streams
 
 
 def _plan(df):
@@ -36,3 +37,23 @@ def test_collapsed_series_stay_in_their_partition(spark):
     schema = "k string, x double, hi double, low double, extrema string"
     candidates = spark.createDataFrame([("a", float(i), 2.0 + i % 3, 1.0 + i % 3, "maxima") for i in range(9)], schema)
     assert _plan(rolling_candidates(candidates, SeriesLayout(("k",)), distinct=False)).count("Exchange hashpartitioning") == 1
+
+
+def test_turn_streams_keep_only_the_columns_they_need_and_build_each_series_once(spark, tmp_path, monkeypatch):
+    landing, out, built = str(tmp_path / "in"), str(tmp_path / "out"), []
+    # Quotes made up for this test.
+    prices = [5.0, 9.0, 4.0, 8.0, 3.0, 7.0]
+    values = ", ".join(f"({k}, 'AB', 'V', timestamp_seconds({k}), timestamp_seconds({k}), {p}D, {p + 0.5}D, 1, 1, null, 'f')"
+                       for k, p in enumerate(prices))
+    names = ", ".join(streams.QUOTE_COLUMNS)
+    spark.sql(f"select * from values {values} as t({names})").selectExpr(
+        *[f"cast({c.rsplit(' ', 1)[0]} as {c.rsplit(' ', 1)[1]}) {c.split()[0]}" for c in streams.QUOTE_SCHEMA.split(", ")]
+    ).coalesce(1).write.parquet(landing)
+    save = streams.save
+    monkeypatch.setattr(streams, "save", lambda df: built.append(df.columns) or save(df))
+    instruments = spark.createDataFrame([("AB",)], "instrument string")
+    streams.start_turns(spark, landing, instruments, out, str(tmp_path / "ckpt"), "mid").awaitTermination()
+    assert set(spark.read.parquet(f"{out}/quotes").columns) == {"tick_id", "instrument", "ts", "bid", "ask", "_part"}
+    assert ["instrument", "ts", "tick_id", "x", "hi", "low"] in built
+    turns = {(r["ts"].second, r["extrema"]) for r in streams.read_turns(spark, out, "mid").collect()}
+    assert turns == {(1, "maxima"), (2, "minima"), (3, "maxima"), (4, "minima")}
