@@ -15,8 +15,9 @@ totals, edge values) is scanned across buckets and joined back.  The results
 equal the global window exactly, whatever the bucket boundaries are, including
 empty and one-row buckets.  Only the summary (a few rows per bucket) is ever
 ordered per series, so the hot series is spread over as many tasks as it has
-buckets.  A split scan reads its input twice (rows and summary), so its result
-is checkpointed to keep plans linear in the number of chained scans.
+buckets.  A split scan writes its rows once, after the windows, as a table that
+is dealt by bucket: the summary comes from that table, and the next scan reads
+it without a shuffle.
 
 ``split_by_size`` routes series: moderate ones are processed whole (stacked
 windows that share one exchange), those that would hold up the others are
@@ -33,7 +34,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridgeline.functions.columns import col
-from ridgeline.plans.lineage import checkpoint
+from ridgeline.plans.lineage import checkpoint, checkpoint_by_key
 
 # Target rows per bucket when a series is split.  Large enough that moderate
 # series stay whole (one bucket), small enough that a hot series is spread
@@ -105,7 +106,12 @@ def assign_buckets(
     parts = min(MAX_BUCKETS, max(1, -(-rows // rows_per_bucket)))
     ranged = df.repartitionByRange(parts, *[F.col(c).asc_nulls_first() for c in [*by, x]])
     out = ranged.select(*df.columns, F.spark_partition_id().cast("long").alias(name))
-    return checkpoint(out), SeriesLayout(tuple(by), name)
+    return _by_bucket(out, name), SeriesLayout(tuple(by), name)
+
+
+def _by_bucket(df: DataFrame, bucket: str) -> DataFrame:
+    """Write ``df`` dealt by its bucket column, which serves windows on any series key within the buckets."""
+    return checkpoint_by_key(df, [bucket], int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def most_rows_whole(rows: int, tasks: int) -> int:
@@ -240,8 +246,7 @@ def scan(df: DataFrame, layout: SeriesLayout, order: str | Sequence[str], specs:
     if layout.bucket is None:
         out = _scan_whole(base, layout, order, specs, values)
         return out.select(*df.columns, *[s.out for s in specs])
-    out = _scan_split(base, layout, order, specs, values)
-    return checkpoint(out.select(*df.columns, *[s.out for s in specs]))
+    return _scan_split(base, layout, order, specs, values).select(*df.columns, *[s.out for s in specs])
 
 
 def _lead_ignore_nulls(name: str) -> Column:
@@ -259,7 +264,8 @@ def _scan_whole(df, layout, order, specs, values) -> DataFrame:
     w = Window.partitionBy(*by).orderBy(*order)
     w_rows = w.rowsBetween(_UNB, Window.currentRow)
     w_range = Window.partitionBy(*by).orderBy(order[0]).rangeBetween(_UNB, Window.currentRow)
-    w_all = Window.partitionBy(*by)
+    # In the order of the other frames, so that Spark computes them together.
+    w_all = w.rowsBetween(_UNB, Window.unboundedFollowing)
     first: list[Column] = []
     second: list[Column] = []
     for i, s in enumerate(specs):
@@ -295,14 +301,10 @@ def _scan_split(df, layout, order, specs, values) -> DataFrame:
     by = list(layout.by)
     keys = layout.keys
     bucket = layout.bucket
-    # One explicit exchange: the local windows, the bucket summary and the join
-    # below all start from it, so the input is computed once.
-    df = df.repartition(*keys)
     wb = Window.partitionBy(*keys).orderBy(*order)
     wb_rows = wb.rowsBetween(_UNB, Window.currentRow)
     wb_range = Window.partitionBy(*keys).orderBy(order[0]).rangeBetween(_UNB, Window.currentRow)
-    wb_all = Window.partitionBy(*keys)
-    rn, cnt = F.col("_rn"), F.col("_cnt")
+    wb_all = wb.rowsBetween(_UNB, Window.unboundedFollowing)
 
     kp = max([s.offset for s in specs if isinstance(s, Prev)], default=0)
     kn = max([s.offset for s in specs if isinstance(s, Next)], default=0)
@@ -345,27 +347,38 @@ def _scan_split(df, layout, order, specs, values) -> DataFrame:
     if second:
         local = local.select("*", *second)
 
-    # Per-bucket summary: edge rows, totals and edge values.
+    # Positions from both ends, and what only the summary needs, are kept for the edge rows alone.
     k = max(kp, kn, 1)
+    rn, rev = F.col("_rn"), F.col("_cnt") - F.col("_rn") + 1
+    edge = (rn <= k) | (rev <= k)
+    rows = [c for c in df.columns if c not in values.values()]
+    kept = [c for c in local.columns if c.startswith("_l") and c[2:].isdigit()]
+    only_edges = [c for c in local.columns if c[:2] in ("_t", "_e") and c[2:].isdigit()]
+    local = _by_bucket(local.select(
+        *rows, *kept, F.when(rn <= k, rn).alias("_rn"), F.when(rev <= k, rev).alias("_rev"),
+        *[F.when(edge, F.col(c)).alias(c) for c in only_edges]), bucket)
+    rn, rev = F.col("_rn"), F.col("_rev")
+
+    # Per-bucket summary: edge rows, totals and edge values.
     aggs: list[Column] = []
     if kp:
         aggs.append(F.sort_array(F.collect_list(F.when(
-            rn > cnt - kp, F.struct(rn.alias("_rn"), *[F.col(c) for c in prev_cols])))).alias("_tail"))
+            rev <= kp, F.struct((-rev).alias("_at"), *[F.col(c) for c in prev_cols])))).alias("_tail"))
     if kn:
         aggs.append(F.sort_array(F.collect_list(F.when(
-            rn <= kn, F.struct(rn.alias("_rn"), *[F.col(c) for c in next_cols])))).alias("_head"))
+            rn <= kn, F.struct(rn.alias("_at"), *[F.col(c) for c in next_cols])))).alias("_head"))
     for i, s in enumerate(specs):
         if isinstance(s, RunningSum):
             aggs.append(F.max(f"_t{i}").alias(f"_T{i}"))
         elif isinstance(s, FillForward):
-            aggs.append(F.first(F.when(rn == cnt, F.col(f"_e{i}")), ignorenulls=True).alias(f"_E{i}"))
+            aggs.append(F.first(F.when(rev == 1, F.col(f"_e{i}")), ignorenulls=True).alias(f"_E{i}"))
         elif isinstance(s, FillBackward):
             aggs.append(F.first(F.when(rn == 1, F.col(f"_e{i}")), ignorenulls=True).alias(f"_E{i}"))
         elif isinstance(s, ChangeCount):
             aggs.append(F.max(f"_t{i}").alias(f"_T{i}"))
             aggs.append(F.first(F.when(rn == 1, F.struct(F.col(s.col).alias("v"))), ignorenulls=True).alias(f"_A{i}"))
-            aggs.append(F.first(F.when(rn == cnt, F.struct(F.col(s.col).alias("v"))), ignorenulls=True).alias(f"_Z{i}"))
-    edges = local.where((rn <= k) | (rn > cnt - k)).groupBy(*keys).agg(*aggs)
+            aggs.append(F.first(F.when(rev == 1, F.struct(F.col(s.col).alias("v"))), ignorenulls=True).alias(f"_Z{i}"))
+    edges = local.where(rn.isNotNull() | rev.isNotNull()).groupBy(*keys).agg(*aggs)
 
     # Scan the summary across the buckets of each series.
     wk = Window.partitionBy(*by).orderBy(bucket)
@@ -397,22 +410,20 @@ def _scan_split(df, layout, order, specs, values) -> DataFrame:
         elif isinstance(s, ChangeCount):
             before = F.sum(F.col(f"_b{i}") + F.col(f"_T{i}")).over(wk.rowsBetween(_UNB, -1))
             carry.append((F.coalesce(before, F.lit(0)) + F.col(f"_b{i}")).alias(f"_C{i}"))
-    summary = edges.select(*carry)
-
-    joined = local.join(summary, keys, "left")
+    # A few rows per bucket, so the rows needn't be moved to meet them.
+    joined = local.join(F.broadcast(checkpoint(edges.select(*carry))), keys, "left")
     outs: list[Column] = []
-    rev = cnt - rn + 1
     for i, s in enumerate(specs):
         if isinstance(s, Prev):
             j = s.offset
             from_carry = F.get(F.col("_prev"), F.size("_prev") - j + rn - 1).getField(s.col)
-            outs.append(F.when(rn > j, F.col(f"_l{i}")).otherwise(from_carry).alias(s.out))
+            outs.append(F.when(rn <= j, from_carry).otherwise(F.col(f"_l{i}")).alias(s.out))
         elif isinstance(s, Next):
             j = s.offset
             from_carry = F.get(F.col("_next"), F.lit(j) - rev).getField(s.col)
-            outs.append(F.when(rev > j, F.col(f"_l{i}")).otherwise(from_carry).alias(s.out))
+            outs.append(F.when(rev <= j, from_carry).otherwise(F.col(f"_l{i}")).alias(s.out))
         elif isinstance(s, (RunningSum, ChangeCount)):
             outs.append((F.col(f"_l{i}") + F.col(f"_C{i}")).alias(s.out))
         else:
             outs.append(F.coalesce(F.col(f"_l{i}"), F.col(f"_C{i}")).alias(s.out))
-    return joined.select(*df.columns, *outs)
+    return joined.select(*rows, *outs)

@@ -2,6 +2,8 @@
 
 import os
 
+from pyspark.sql import Window, functions as F
+
 from ridgeline.operators.bands import rolling_candidates
 from ridgeline.operators.ordered import Prev, SeriesLayout, assign_buckets, scan
 from ridgeline.plans import point_jobs, quote_jobs
@@ -33,6 +35,14 @@ def test_split_scan_windows_within_key_and_bucket(spark):
     assert rows[0.0] is None and all(rows[float(i)] == float((i - 1) % 3) for i in range(1, 50))
 
 
+def test_rows_of_a_split_series_stay_in_their_bucket(spark):
+    df = spark.createDataFrame([(float(i), float(i % 3)) for i in range(50)], "x double, y double")
+    split, layout = assign_buckets(df, [], "x", 10)
+    for table in (split, scan(split, layout, "x", [Prev("p", "y", 1)])):
+        ranked = table.select("*", F.row_number().over(Window.partitionBy(layout.bucket).orderBy("x")))
+        assert "Exchange hashpartitioning" not in _plan(ranked)
+
+
 def test_collapsed_series_stay_in_their_partition(spark):
     schema = "k string, x double, hi double, low double, extrema string"
     candidates = spark.createDataFrame([("a", float(i), 2.0 + i % 3, 1.0 + i % 3, "maxima") for i in range(9)], schema)
