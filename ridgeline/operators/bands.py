@@ -16,6 +16,7 @@ from ridgeline.functions.columns import MAXIMA, MINIMA, band_value, slope as slo
 from ridgeline.operators.ordered import (
     ChangeCount, FillBackward, Next, Prev, SeriesLayout, scan,
 )
+from ridgeline.plans.lineage import checkpoint
 
 LABEL = "extrema"
 
@@ -117,10 +118,23 @@ def collapse_runs(candidates: DataFrame, layout: SeriesLayout, x: str = "x", hi:
 def _run_summaries(candidates: DataFrame, layout: SeriesLayout, x: str, hi: str, low: str) -> DataFrame:
     by = list(layout.by)
     s = scan(candidates, layout, [x, LABEL], [ChangeCount("_run", LABEL, "range")])
-    payload = F.struct(*[F.col(c) for c in candidates.columns])
+    if layout.bucket is None:
+        return _reduce_runs(s, [*by, "_run"], candidates.columns, x, hi, low)
+    # Only a bucket's first and last run can go on in another bucket; all others are reduced where they are.
+    ends = s.groupBy(*layout.keys).agg(F.array_distinct(F.array(F.min("_run"), F.max("_run"))).alias("_runs"))
+    across = ends.select(*by, F.explode("_runs").alias("_run")).groupBy(*by, "_run").count().where("count > 1")
+    across = F.broadcast(checkpoint(across.drop("count")))
+    key = [*by, "_run"]
+    within = _reduce_runs(s.join(across, key, "left_anti"), [*layout.keys, "_run"], candidates.columns, x, hi, low)
+    joined = _reduce_runs(s.join(across, key, "left_semi"), key, candidates.columns, x, hi, low)
+    return within.drop(layout.bucket).unionByName(joined)
+
+
+def _reduce_runs(s: DataFrame, key: list[str], columns: list[str], x: str, hi: str, low: str) -> DataFrame:
+    payload = F.struct(*[F.col(c) for c in columns])
     is_max, is_min = F.col(LABEL) == MAXIMA, F.col(LABEL) == MINIMA
     v = band_value(LABEL, hi, low)
-    return s.groupBy(*by, "_run").agg(
+    return s.groupBy(*key).agg(
         F.max(F.when(is_max, F.struct(F.col(low).alias("v"), (-F.col(x)).alias("o"), payload.alias("row")))).alias("_bm"),
         F.min(F.when(is_min, F.struct(F.col(hi).alias("v"), F.col(x).alias("o"), payload.alias("row")))).alias("_bn"),
         F.max(v).alias("_vmax"),
@@ -219,7 +233,7 @@ def band_candidates(slopes: DataFrame, layout: SeriesLayout, x: str = "x", hi: s
     second = second_order_candidates(first, layout, x, hi, low)
     rolling = rolling_candidates(first, layout, x, hi, low, distinct=False)
     both = second.unionByName(rolling)
-    if layout.by:
+    if layout.keys:
         # One exchange on the series key serves the dedupe and the windows after it.
         both = both.repartition(*layout.keys)
     return both.dropDuplicates([*layout.keys, x, LABEL])

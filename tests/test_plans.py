@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import Window, functions as F
 
-from ridgeline.operators.bands import rolling_candidates
+from ridgeline.operators.bands import _run_summaries, collapse_runs, rolling_candidates
 from ridgeline.operators.ordered import Prev, SeriesLayout, assign_buckets, scan
 from ridgeline.plans import point_jobs, quote_jobs
 from ridgeline.streaming import quotes as streams
@@ -43,6 +43,15 @@ def test_rows_of_a_split_series_stay_in_their_bucket(spark):
         assert "Exchange hashpartitioning" not in _plan(ranked)
 
 
+def test_only_runs_across_buckets_are_moved(spark):
+    rows = [("a", float(i), 2.0 + i % 7, 1.0 + i % 7, "maxima" if i // 9 % 2 or i % 5 == 0 else "minima") for i in range(80)]
+    df = spark.createDataFrame(rows, "k string, x double, hi double, low double, extrema string")
+    split, layout = assign_buckets(df, ["k"], "x", 4)
+    assert "Exchange hashpartitioning" not in _plan(_run_summaries(split, layout, "x", "hi", "low")).split("LeftAnti")[0]
+    whole = collapse_runs(df, SeriesLayout(("k",)))
+    assert sorted(collapse_runs(split, layout).select(df.columns).collect()) == sorted(whole.collect())
+
+
 def test_collapsed_series_stay_in_their_partition(spark):
     schema = "k string, x double, hi double, low double, extrema string"
     candidates = spark.createDataFrame([("a", float(i), 2.0 + i % 3, 1.0 + i % 3, "maxima") for i in range(9)], schema)
