@@ -1,9 +1,8 @@
 """Structured Streaming jobs over a landing folder of quote log files.
 
-Messages are validated as in the batch jobs, and redelivered copies are
-suppressed with ``dropDuplicates("tick_id")``: the seen ids live in the state
-store, so a copy is dropped however late it arrives (use the RocksDB state
-store provider for large id sets).  Each micro-batch writes into fresh folders
+Messages are validated as in the batch jobs.  Redelivered copies are suppressed,
+however late they arrive, by the ids of the quotes that earlier batches have
+written, so no executor holds all ids in memory.  Each micro-batch writes into fresh folders
 and then logs them under its batch id; readers take one logged folder per
 batch id, so a batch replayed after a restart is neither lost nor counted
 twice, nothing is overwritten, and progress resumes from the checkpoint
@@ -45,10 +44,10 @@ TABLE_SCHEMAS = {
 
 def quote_stream(spark: SparkSession, landing: str, files_per_batch: int = 1,
                  columns: list[str] = QUOTE_COLUMNS) -> DataFrame:
-    """The quote log as a stream of landed files, oldest first, copies suppressed; only ``columns`` are read."""
+    """The quote log as a stream of landed files, oldest first, with its copies; only ``columns`` are read."""
     stream = (spark.readStream.schema(QUOTE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
               .option("latestFirst", False).parquet(landing))
-    return stream.select(*columns).dropDuplicates(["tick_id"])
+    return stream.select(*columns)
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> str:
@@ -63,12 +62,13 @@ def _log_batch(spark: SparkSession, path: str, batch_id: int, folders: dict[str,
         f"{path}/_batches")
 
 
-def _read_batches(spark: SparkSession, path: str, output: str, schema: str) -> DataFrame:
-    """One logged folder per batch id of ``output``; a replayed batch wrote the same rows twice."""
+def _read_batches(spark: SparkSession, path: str, output: str, schema: str, before: int | None = None) -> DataFrame:
+    """One logged folder per batch id of ``output``, of batches ``before`` that id if given; a replayed batch wrote the same rows twice."""
     try:
         log = spark.read.parquet(f"{path}/_batches").where(F.col("output") == output)
     except AnalysisException:
         return spark.createDataFrame([], schema)
+    log = log if before is None else log.where(F.col("batch") < before)
     folders = [r["folder"] for r in log.groupBy("batch").agg(F.max("folder").alias("folder")).collect()]
     if not folders:
         return spark.createDataFrame([], schema)
@@ -81,7 +81,10 @@ def start_quarantine(spark: SparkSession, landing: str, instruments: DataFrame,
     out = output.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        judged = judged_quotes(batch, instruments).persist()
+        seen = [_read_batches(spark, out, name, "tick_id bigint", batch_id) for name in ("clean", "quarantine")]
+        seen = seen[0].union(seen[1]).withColumnRenamed("tick_id", "_seen")
+        fresh = batch.join(seen, F.col("tick_id").eqNullSafe(F.col("_seen")), "left_anti")
+        judged = judged_quotes(fresh, instruments).persist()
         folders = {"clean": _write_batch(clean_quotes(judged), f"{out}/clean", batch_id),
                    "quarantine": _write_batch(quarantined_quotes(judged), f"{out}/quarantine", batch_id)}
         _log_batch(spark, out, batch_id, folders)
@@ -152,7 +155,7 @@ def start_turns(spark: SparkSession, landing: str, instruments: DataFrame, outpu
         if str(batch_id) in table.applied():
             return
         with scratch_tables(spark):
-            # The stream has already dropped copies.
+            # Copies stay, as a series counts them once.
             clean = save(clean_quotes(judged_copies(batch, instruments)))
             touched = save(clean.select("instrument").distinct())
             state.append(clean)

@@ -76,3 +76,19 @@ def test_turn_streams_keep_only_the_columns_they_need_and_build_each_series_once
     assert ["instrument", "ts", "tick_id", "x", "hi", "low"] in built
     turns = {(r["ts"].second, r["extrema"]) for r in streams.read_turns(spark, out, "mid").collect()}
     assert turns == {(1, "maxima"), (2, "minima"), (3, "maxima"), (4, "minima")}
+
+
+def test_copies_are_suppressed_across_batches_without_a_state_store(spark, tmp_path):
+    landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    instruments = spark.createDataFrame([("AB",)], "instrument string")
+    # Made-up deliveries: ticks 1 and 3 come again, within a delivery and in later ones; tick 3 has no known instrument.
+    for ids in ([1, 2, 1], [3, 1], [3, 4, 2]):
+        quotes = spark.createDataFrame([(i, "XY" if i == 3 else "AB", 1.0) for i in ids], "tick_id long, instrument string, bid double")
+        columns = {"ts": "timestamp_seconds(tick_id)", "ask": "bid + 1"}
+        quotes.selectExpr(*[f"cast({c.split()[0] if c.split()[0] in quotes.columns else columns.get(c.split()[0], 'null')} as {c.split()[1]}) {c.split()[0]}"
+                            for c in streams.QUOTE_SCHEMA.split(", ")]).coalesce(1).write.mode("append").parquet(landing)
+        # Each delivery is a run of its own, as after a stop.
+        streams.start_quarantine(spark, landing, instruments, out, ckpt).awaitTermination()
+    assert sorted(r["tick_id"] for r in streams.read_clean(spark, out).collect()) == [1, 2, 4]
+    assert [(r["tick_id"], r["reason"]) for r in streams.read_quarantine(spark, out).collect()] == [(3, "unknown_instrument")]
+    assert not (tmp_path / "ckpt" / "state").exists()
