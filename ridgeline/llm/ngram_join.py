@@ -22,7 +22,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_hexdigest
 
 from ridgeline.llm.batches import sequence_hash, slices, texts_of
 from ridgeline.llm.components import connected_components
-from ridgeline.plans.lineage import checkpoint
+from ridgeline.plans.lineage import checkpoint, checkpoint_by_key
 
 #: N-gram hashes have 63 bits, so they sort the same way in Spark and numpy.
 HASHES = 2**63
@@ -30,6 +30,8 @@ HASHES = 2**63
 COUNTED = int(0.4 * HASHES)
 #: Characters of text that a task works on at once.  A text becomes hundreds of rows, so this stays small.
 SLICE_CHARS = 200_000
+#: Places in a bitmap of rows for each of them, and in all: at most 8 MB of words with their numbers.
+PLACES_PER_ROW, MOST_PLACES = 8, 2**25
 #: Sets in a block; two blocks meet in one task.
 BLOCK = 512
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
@@ -187,6 +189,21 @@ def _blocks(sets: DataFrame, percent: int) -> DataFrame:
     return dealt.withColumn("side", F.when(differ, (own == F.get("meets", 0)).cast("int")).otherwise(-1))
 
 
+def likely_members(texts: DataFrame, rows: DataFrame) -> DataFrame:
+    """Leave out most texts whose ``_row`` isn't among ``rows``, so that an exact join moves fewer of them.
+
+    ``_row`` is a hash, and a bitmap has several places for each of ``rows``.  The bitmap is sent to all tasks, so
+    its size is bounded; beyond that, more texts are left for the join.
+    """
+    places = min(MOST_PLACES, PLACES_PER_ROW * (rows.count() + 1))
+    place = f"pmod(_row, {places}L)"
+    words = rows.groupBy(F.expr(f"{place} div 64").alias("_word")).agg(
+        F.expr(f"bit_or(shiftleft(1L, cast({place} % 64 as int)))").alias("_bits")
+    )
+    marked = texts.withColumn("_word", F.expr(f"{place} div 64")).join(F.broadcast(words), "_word")
+    return marked.where(f"getbit(_bits, cast({place} % 64 as int)) = 1").select(texts.columns)
+
+
 def similar_groups(
     documents: DataFrame, n: int = 5, percent: int = 75, text: str = "text", doc_id: str = "doc_id"
 ) -> DataFrame:
@@ -218,17 +235,21 @@ def similar_groups(
         )
     )
     possible = sizes.where((size > 0) & (F.col("unshared") <= size - F.ceil(size * percent / 100)))
-    sets = checkpoint(
-        texts.join(possible.select("_row"), "_row")
-        .mapInArrow(_set_rows("_text", n), "_row long, same string, grams array<long>")
+    # Copies go while they are texts, which are smaller than their sets.  The sets are dealt by row once, so that
+    # the joins below move only the other side.
+    sets = checkpoint_by_key(
+        likely_members(texts, possible.select("_row"))
+        .join(possible.select("_row"), "_row")
         .dropDuplicates(["_row"])
+        .mapInArrow(_set_rows("_text", n), "_row long, same string, grams array<long>")
+        .withColumn("size", F.size("grams").cast("long")),
+        ["_row"],
+        int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")),
     )
     copies = sets.select("_row", "same").join(sizes.select("_row", "copies"), "_row")
     # Documents with equal sets are one from here on.
     first = checkpoint(copies.groupBy("same").agg(F.min("_row").alias("first"), F.sum("copies").alias("copies")))
-    unique = sets.join(first.select(F.col("first").alias("_row"), "copies"), "_row").select(
-        "_row", "grams", F.size("grams").cast("long").alias("size"), "copies"
-    )
+    unique = sets.join(first.select(F.col("first").alias("_row"), "copies"), "_row").drop("same")
     links = checkpoint(_links(unique, percent))
     similar = links.where("b is null").groupBy(F.col("a").alias("node")).agg(F.sum("similar").alias("similar"))
 
@@ -270,7 +291,9 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     )
     heads = index.groupBy("gram").agg(F.min("_row").alias("b"))
     candidates = connected_components(index.join(heads, "gram").select(F.col("_row").alias("a"), "b"))
-    grouped = sets.join(candidates.select(F.col("node").alias("_row"), F.col("component").alias("group")), "_row")
+    grouped = sets.select("_row", "size").join(
+        candidates.select(F.col("node").alias("_row"), F.col("component").alias("group")), "_row"
+    )
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
         names = frame["_row"].to_numpy()
@@ -284,7 +307,10 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
             "similar": np.concatenate([np.zeros(len(a), np.int64), similar[counted]]),
         })
 
-    dealt = _blocks(grouped, percent).select("group", "meets", "side", "_row", "grams", "copies")
+    # The n-grams join last, as they are most of the bytes.
+    dealt = _blocks(grouped, percent).select("group", "meets", "side", "_row").join(
+        sets.select("_row", "grams", "copies"), "_row"
+    )
     return dealt.groupBy("group", "meets").applyInPandas(compare, "a long, b long, similar long")
 
 

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -25,6 +26,7 @@ from ridgeline.llm import (
     word_bpe,
 )
 from ridgeline.llm.lexicon import Lexicon, compile_lexicon
+from ridgeline.plans.lineage import checkpoint_by_key
 
 
 @pytest.fixture(scope="module")
@@ -101,6 +103,28 @@ def test_links_of_repeated_rows_are_counted(spark):
     assert sorted((r.doc_id, r.n_links) for r in found) == [(1, 3), (1, 3), (2, 3), (3, 3), (4, 0), (5, 0), (6, 0)]
 
 
+def test_sets_of_ngrams_move_once_to_meet_their_partners(spark, capsys):
+    rows = [(k, 3, [7, 8, 100 + k], 1) for k in range(20)]
+    sets = spark.createDataFrame(rows, "_row long, size long, grams array<long>, copies long")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        ngram_join._links(checkpoint_by_key(sets, ["_row"], 8), 60).explain(mode="formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    steps = [step for step in capsys.readouterr().out.split("\n\n") if re.match(r"\s*\(\d+\) Exchange\b", step)]
+    assert len(steps) > 1 and sum("grams#" in step for step in steps) == 1
+
+
+def test_texts_that_cannot_be_linked_stay_out_of_the_join(spark):
+    texts = spark.range(20_000).select(F.xxhash64("id").alias("_row"), F.lit("text").alias("_text"), "id")
+    likely = ngram_join.likely_members(texts, texts.where("id % 10 = 0").select("_row"))
+    assert likely.columns == texts.columns
+    assert likely.where("id % 10 = 0").count() == 2_000
+    assert likely.count() < 6_000
+    assert ngram_join.likely_members(texts, texts.where("id < 0").select("_row")).count() == 0
+
+
 def test_one_row_of_each_group_stays(spark):
     one, two, three = (" ".join(f"{name}{k}" for k in range(40)) for name in "abc")
     rows = [(4, one), (3, one), (3, one), (None, one + " more"), (None, two), (None, two), (None, two + " more"), (5, three), (6, None)]
